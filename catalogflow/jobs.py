@@ -78,7 +78,7 @@ def key_count(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_key_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's (appid, name) key list with its 1-based position, appid ascending, missing last."""
     recs = daily_records(spark, folder).select("snapshot_date", "appid", "name")
-    return number_rows(recs, ["snapshot_date"], incremental.KEY_ORDER).select(
+    return number_rows(recs, ["snapshot_date"], incremental.key_order()).select(
         "snapshot_date", "position", "appid", "name"
     )
 
@@ -362,3 +362,229 @@ def approx_distinct_apps_by_genre(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_stats.approx_price_quantiles(_landed(spark, folder))
+
+
+# ---- flows that land and publish --------------------------------------------------------------------
+# Each writes under a fresh folder below the session's checkpoint directory and returns what it
+# reads back from there.
+
+JDBC_URL_SETTING = "spark.catalogflow.jdbc.url"
+# Spark bundles Apache Derby; its in-memory database lives inside this JVM and opens no port.
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:catalogflow;create=true"
+STATS_PUBLISH_DAY = dt.date(2026, 12, 13)
+CATALOG_PUBLISH_WEEK = dt.date(2026, 11, 30)
+
+
+def _daily_store(run: str):
+    from catalogflow.plans.daily import DailyStore
+
+    return DailyStore(pages_path=f"{run}/landing/pages", key_lists_path=f"{run}/key_lists")
+
+
+def _weekly_store(spark: SparkSession, run: str, folder: str):
+    from catalogflow.plans.ledger import Ledger
+    from catalogflow.plans.weekly import WeeklyStore
+
+    return WeeklyStore(
+        catalog_path=f"{run}/landing/catalog",
+        ledger=Ledger(spark, f"{run}/ledger", seed_folder=folder),
+        earlier_landings=(tables.catalog_batches_path(folder),),
+    )
+
+
+def _parquet_sink(spark: SparkSession, run: str):
+    from catalogflow.sources.sinks import ParquetTableSink
+
+    return ParquetTableSink(spark, f"{run}/published")
+
+
+def _days_with_kept_pages(attempts: DataFrame) -> list[dt.date]:
+    days = listing.kept_pages(attempts).select("snapshot_date").distinct().collect()
+    return sorted(r[0] for r in days)
+
+
+def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily flow for every listing date; returns the published rows with their date.
+
+    Each date is its own run; a date without kept pages is refused and publishes nothing.
+    """
+    from catalogflow.plans.daily import run_daily
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "daily_stats")
+    attempts = tables.listing_pages(spark, folder)
+    days = _days_with_kept_pages(attempts)
+    return run_daily(spark, attempts, days, _daily_store(run), _parquet_sink(spark, run))
+
+
+def land_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every good page's records per (date, page), with no cutoff, and read them back."""
+    from catalogflow.plans.daily import landed_pages
+    from catalogflow.sources import landing
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "land_pages")
+    store = _daily_store(run)
+    good = listing.select_pages(tables.listing_pages(spark, folder)).where(~F.col("failed"))
+    landing.land_pages(listing.page_landing_rows(good), store.pages_path)
+    return landed_pages(spark, store).select("snapshot_date", "page", *STATS_COLUMNS)
+
+
+def save_key_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each day's sorted key list as that day's partition and read the lists back."""
+    from catalogflow.plans.daily import key_lists
+    from catalogflow.sources import landing
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "save_key_list")
+    store = _daily_store(run)
+    landing.save_key_lists(key_lists(daily_records(spark, folder)), store.key_lists_path)
+    return spark.read.parquet(store.key_lists_path).select("snapshot_date", "position", "appid", "name")
+
+
+def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a JDBC table with the last day's stats snapshot and read it back.
+
+    The database URL comes from the ``spark.catalogflow.jdbc.url`` setting; without it, Spark's
+    bundled in-memory Derby database is used.
+    """
+    from catalogflow.sources.sinks import JdbcTableSink
+
+    url = spark.conf.get(JDBC_URL_SETTING, None) or EMBEDDED_JDBC_URL
+    attempts = tables.listing_pages(spark, folder).where(F.col("snapshot_date") == F.lit(STATS_PUBLISH_DAY))
+    rows = listing.kept_records(attempts).select(*STATS_COLUMNS)
+    sink = JdbcTableSink(spark, url)
+    name = f"stats_all_{STATS_PUBLISH_DAY.strftime('%Y_%m_%d')}"
+    sink.write(rows, name)
+    return sink.read(name).select(*STATS_COLUMNS)
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five catalogue frames suffixed with one week, then count them back."""
+    from catalogflow.sources import sinks
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "publish_tables")
+    sink = _parquet_sink(spark, run)
+    frames = unnest.normalize_catalog(_landed(spark, folder))
+    names = sinks.publish_tables(frames, CATALOG_PUBLISH_WEEK.strftime("%Y_%m_%d"), sink, prefix="catalog_")
+    return sinks.published_counts(sink, names)
+
+
+def _ledger_weeks(spark: SparkSession, folder: str) -> list[dt.date]:
+    return sorted(r[0] for r in tables.ingest_ledger(spark, folder).select("snapshot_date").distinct().collect())
+
+
+def _resume_all_weeks(spark: SparkSession, folder: str, name: str):
+    from catalogflow.plans.weekly import resume_ingest
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, name)
+    store = _weekly_store(spark, run, folder)
+    responses = tables.detail_responses(spark, folder)
+    for week in _ledger_weeks(spark, folder):
+        resume_ingest(spark, week, responses, store)
+    return store
+
+
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume every week from its latest checkpoint; returns the key rows landed."""
+    from catalogflow.plans.weekly import own_landed
+
+    store = _resume_all_weeks(spark, folder, "resume_ingest")
+    return own_landed(spark, store).select(
+        "snapshot_date", "requested_appid", "outcome",
+        F.col("resolved_appid").alias("store_appid"), F.col("resolved_name").alias("name"), "batch",
+    )
+
+
+def land_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The resumed weeks' landed batches in the landed text form."""
+    from catalogflow.plans.weekly import own_landed
+    from catalogflow.schemas import CATALOG_COLUMNS
+
+    store = _resume_all_weeks(spark, folder, "land_batches")
+    return own_landed(spark, store).select("snapshot_date", "requested_appid", "batch", *CATALOG_COLUMNS)
+
+
+def append_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume the interrupted week, then read the ledger back with each entry's list size."""
+    from catalogflow.plans.weekly import resume_ingest as resume
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "append_checkpoint")
+    store = _weekly_store(spark, run, folder)
+    resume(spark, RESUME_WEEK, tables.detail_responses(spark, folder), store)
+    entries = store.ledger.entries()
+    sizes = incremental.list_sizes(store.ledger.saved_keys())
+    out = entries.join(sizes, entries["pending_path"] == sizes["list_path"], "left")
+    return out.select("seq", "snapshot_date", "batch", F.coalesce("pending_keys", F.lit(0)).cast("bigint").alias("pending_keys"))
+
+
+def weekly_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume the interrupted week and publish its five tables over all landed weeks."""
+    from catalogflow.plans.weekly import run_weekly
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "weekly_catalog")
+    store = _weekly_store(spark, run, folder)
+    return run_weekly(
+        spark, RESUME_WEEK, tables.detail_responses(spark, folder), store, _parquet_sink(spark, run),
+        publish_with_pending=True,
+    )
+
+
+def run_both_flows(spark: SparkSession, folder: str, run_date: dt.date = RESUME_WEEK) -> DataFrame:
+    """The scheduled run for one date: daily stats, then the weekly catalogue on a Monday."""
+    from catalogflow.plans.scheduled import run_scheduled
+    from catalogflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "run_both_flows")
+    return run_scheduled(
+        spark, run_date, tables.listing_pages(spark, folder), tables.detail_responses(spark, folder),
+        _daily_store(run), _weekly_store(spark, run, folder), _parquet_sink(spark, run),
+        publish_with_pending=True,
+    )
+
+
+def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every landed week, one after another, into a current table keyed by app id."""
+    from catalogflow.plans.current import CurrentTable
+    from catalogflow.workspace import new_run_dir
+
+    current = CurrentTable(spark, new_run_dir(spark, "latest_catalog_state"))
+    landed = _landed(spark, folder)
+    weeks = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())
+    for week in weeks:
+        current.upsert(landed.where(F.col("snapshot_date") == F.lit(week)))
+    return current.read()
+
+
+# ---- streaming ------------------------------------------------------------------------------------
+
+def stream_land_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from catalogflow.streaming import jobs as sj
+    from catalogflow.workspace import new_run_dir
+
+    return sj.stream_land_pages(spark, folder, new_run_dir(spark, "stream_land_pages"), "listing_pages.parquet")
+
+
+def stream_response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    from catalogflow.streaming import jobs as sj
+    from catalogflow.workspace import new_run_dir
+
+    return sj.stream_response_outcomes(spark, folder, new_run_dir(spark, "stream_response_outcomes"), "detail_responses.parquet")
+
+
+def stream_throttle_windows(spark: SparkSession, folder: str) -> DataFrame:
+    from catalogflow.streaming import jobs as sj
+    from catalogflow.workspace import new_run_dir
+
+    return sj.stream_throttle_windows(spark, folder, new_run_dir(spark, "stream_throttle_windows"), "detail_responses.parquet")
+
+
+def stream_explode_genres(spark: SparkSession, folder: str) -> DataFrame:
+    from catalogflow.streaming import jobs as sj
+    from catalogflow.workspace import new_run_dir
+
+    return sj.stream_explode_genres(spark, folder, new_run_dir(spark, "stream_explode_genres"), "catalog_batches.parquet")

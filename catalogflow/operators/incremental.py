@@ -16,7 +16,9 @@ from catalogflow.functions.ids import id_by_value
 from catalogflow.operators.ordering import number_rows
 from catalogflow.sources.responses import DECISIVE, PENDING, decision_rank
 
-KEY_ORDER = [F.col("appid").asc_nulls_last(), F.col("name").asc_nulls_first()]
+def key_order():
+    """Key-list order: appid ascending with missing ids last, then name with missing names first."""
+    return [F.col("appid").asc_nulls_last(), F.col("name").asc_nulls_first()]
 
 
 def latest_checkpoint(ledger: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def assign_batches(keys: DataFrame, batch_size: int = 100, start_col: str = "sta
 
     ``batch = start + (position - 1) div batch_size``; positions come from a distributed sort.
     """
-    numbered = number_rows(keys, ["snapshot_date"], KEY_ORDER)
+    numbered = number_rows(keys, ["snapshot_date"], key_order())
     batch = F.col(start_col) + ((F.col("position") - 1) / F.lit(batch_size)).cast("int")
     return numbered.withColumn("batch", batch.cast("int"))
 

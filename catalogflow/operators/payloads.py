@@ -123,7 +123,11 @@ def landed_text_columns(looked_up: DataFrame) -> DataFrame:
         else:
             stub = F.lit("nan")
         cols.append(F.when(ok, rendered).otherwise(stub).alias(c))
-    return decided.select("snapshot_date", "requested_appid", "outcome", *cols)
+    return decided.select(
+        "snapshot_date", "requested_appid", "key_name", "outcome", *cols,
+        F.when(ok, variant_int(_field(m, "store_appid"), "$", "bigint")).otherwise(F.col("requested_appid")).alias("resolved_appid"),
+        F.when(ok, variant_string(_field(m, "name"), "$", numbers_as_text=False)).otherwise(F.col("key_name")).alias("resolved_name"),
+    )
 
 
 def throttle_report(classified: DataFrame, minutes: int = 5, limit: int = 200) -> DataFrame:

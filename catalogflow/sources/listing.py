@@ -66,6 +66,19 @@ def decode_records(df: DataFrame, keep: list[str], body: str = "body") -> DataFr
     return entries.select(*keep, *[F.col("_rec")[c].alias(c) for c in STATS_COLUMNS])
 
 
+def page_landing_rows(pages: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
+    """Rows to land for chosen pages: one per record, or one marker row for a page with none.
+
+    The marker (``has_record`` false) lets a page that now has no records replace an earlier
+    landing of that page under dynamic partition overwrite; readers drop it.
+    """
+    keep = keep or ["snapshot_date", "page"]
+    entries = pages.select(*keep, F.explode_outer(F.from_json(F.col(body), RECORDS_TYPE)).alias("_key", "_rec"))
+    return entries.select(
+        *keep, *[F.col("_rec")[c].alias(c) for c in STATS_COLUMNS], F.col("_key").isNotNull().alias("has_record")
+    )
+
+
 def kept_pages(attempts: DataFrame, max_failures: int = 5) -> DataFrame:
     return apply_cutoff(select_pages(attempts), max_failures).where("kept")
 
