@@ -669,3 +669,62 @@ def snapshot_labels(folder):
     for d, w in week_start(folder):
         out.append((d, d.isoformat(), d.strftime("%Y_%m_%d"), w, w.replace("-", "_"), "stats_all_" + d.strftime("%Y_%m_%d")))
     return out
+
+
+# ---- the resumed weekly lookup ---------------------------------------------------------------------
+
+def resume_rows(folder, week=WEEK):
+    """Landed key rows of resuming ``week``: (snapshot_date, requested_appid, outcome, store_appid, name, batch)."""
+    entry, looked = _lookup(folder, week)
+    if entry is None:
+        return []
+    used = [r["batch"] for r in _cat(folder) if r["snapshot_date"] == week]
+    start = max(entry["batch"], (max(used) + 1) if used else 0)
+    decided = [(k, o, p) for k, o, p in looked if o != "pending"]
+    decided.sort(key=lambda t: (t[0]["appid"] is None, t[0]["appid"] or 0, t[0]["name"] is not None, (t[0]["name"] or "").encode()))
+    out = []
+    for i, (k, o, p) in enumerate(decided):
+        if o == "ok":
+            sid = p.get("store_appid")
+            sid = sid if is_int(sid) else None
+            name = p.get("name") if isinstance(p.get("name"), str) else None
+        else:
+            sid, name = k["appid"], k["name"]
+        out.append((week, k["appid"], o, sid, name, start + i // 100))
+    return out
+
+
+def pending_after_resume(folder, week=WEEK):
+    _, looked = _lookup(folder, week)
+    return [(k["appid"], k["name"]) for k, o, _ in looked if o == "pending"]
+
+
+def legacy_text(p, field):
+    if field not in p:
+        return "nan"
+    v = p[field]
+    if v is None:
+        return "None"
+    if isinstance(v, bool):
+        return "True" if v else "False"
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def land_batch_rows(folder, week=WEEK):
+    entry, looked = _lookup(folder, week)
+    rows = {}
+    for k, o, p in looked:
+        if o == "pending":
+            continue
+        if o == "ok":
+            cols = tuple(legacy_text(p, c) for c in CATALOG)
+        else:
+            cols = tuple(
+                (k["name"] if k["name"] is not None else "None") if c == "name"
+                else (str(k["appid"]) if c == "store_appid" else "nan")
+                for c in CATALOG
+            )
+        rows.setdefault(k["appid"], []).append(cols)
+    return [(week, a, *c) for a, cs in rows.items() for c in cs]
