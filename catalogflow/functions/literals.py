@@ -59,8 +59,22 @@ def python_literal(text: Column) -> Column:
     return F.try_parse_json(python_literal_to_json(text))
 
 
+def is_object(v: Column) -> Column:
+    """True when a VARIANT holds an object. Cheap: reads no field, unlike ``schema_of_variant``."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def as_array(v: Column) -> Column:
+    """The elements of a VARIANT array, or NULL when it holds no array."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def variant_kind(v: Column) -> Column:
-    """Type name of a VARIANT value: OBJECT, ARRAY, STRING, BIGINT, DOUBLE, DECIMAL, BOOLEAN, VOID."""
+    """Type name of a scalar VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL, BOOLEAN, VOID.
+
+    Meant for scalars; for objects and arrays it walks the whole value, so test those with
+    :func:`is_object` and :func:`as_array` instead.
+    """
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions.labels import window_start_utc
-from catalogflow.functions.literals import variant_bool, variant_int, variant_kind, variant_string
+from catalogflow.functions.literals import variant_bool, variant_int, variant_string
 from catalogflow.schemas import CATALOG_COLUMNS
-from catalogflow.sources.responses import OK, PENDING, THROTTLED, payload_of, with_payload
+from catalogflow.sources.responses import OK, PENDING, THROTTLED, with_payload
 
 
 def _field(payload: Column, name: str) -> Column:
@@ -29,11 +29,12 @@ def unwrap_envelope(classified: DataFrame) -> DataFrame:
     )
 
 
-def value_text(v: Column) -> Column:
+def value_text(v: Column, json_text: Column) -> Column:
     """A JSON value as text: strings as they are, NULL for JSON null, JSON text for the rest."""
-    kind = variant_kind(v)
-    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).when(
-        ~F.is_variant_null(v), F.to_json(v)
+    return (
+        F.when(json_text == "null", F.lit(None).cast("string"))
+        .when(json_text.startswith('"'), F.try_variant_get(v, "$", "string"))
+        .otherwise(json_text)
     )
 
 
@@ -41,7 +42,10 @@ def record_to_pairs(classified: DataFrame) -> DataFrame:
     """One (field, value) row per top-level field of each ok payload."""
     p = with_payload(classified.where(F.col("outcome") == OK))
     pairs = p.select("snapshot_date", "appid", "requested_at", F.explode("payload").alias("field", "_v"))
-    return pairs.select("snapshot_date", "appid", "requested_at", "field", value_text(F.col("_v")).alias("value"))
+    texts = pairs.withColumn("_j", F.to_json(F.col("_v")))
+    return texts.select(
+        "snapshot_date", "appid", "requested_at", "field", value_text(F.col("_v"), F.col("_j")).alias("value")
+    )
 
 
 def records_to_columns(classified: DataFrame) -> DataFrame:
@@ -59,19 +63,19 @@ def records_to_columns(classified: DataFrame) -> DataFrame:
     )
 
 
-def legacy_text(v: Column) -> Column:
-    """Render one payload field the way landed batches store it.
+def legacy_text(v: Column, json_text: Column) -> Column:
+    """Render one payload field the way landed batches store it, given the field and its JSON text.
 
     Absent gives ``nan``; JSON null gives ``None``; booleans give ``True``/``False``; numbers give
     their text; strings stay unchanged; objects and arrays give JSON text.
     """
-    kind = variant_kind(v)
     return (
         F.when(v.isNull(), F.lit("nan"))
-        .when(F.is_variant_null(v), F.lit("None"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .otherwise(F.to_json(v))
+        .when(json_text == "null", F.lit("None"))
+        .when(json_text == "true", F.lit("True"))
+        .when(json_text == "false", F.lit("False"))
+        .when(json_text.startswith('"'), F.try_variant_get(v, "$", "string"))
+        .otherwise(json_text)
     )
 
 
@@ -85,11 +89,10 @@ def lookup_with_fallback(keys: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     d = decisions.select("snapshot_date", F.col("appid").alias("_dappid"), F.col("outcome").alias("_outcome"), "body")
     j = keys.join(d, (keys["snapshot_date"] == d["snapshot_date"]) & (keys["appid"] == d["_dappid"]), "left")
-    payload = F.when(F.col("_outcome") == OK, payload_of(F.col("body"), F.col("appid")))
     outcome = F.when(F.col("appid").isNull(), F.lit(PENDING)).otherwise(F.coalesce(F.col("_outcome"), F.lit(PENDING)))
-    return j.select(
-        keys["snapshot_date"], keys["appid"].alias("requested_appid"), keys["name"].alias("key_name"),
-        outcome.alias("outcome"), payload.alias("payload"),
+    looked = j.select(keys["snapshot_date"], keys["appid"], keys["name"].alias("key_name"), outcome.alias("outcome"), "body")
+    return with_payload(looked).select(
+        "snapshot_date", F.col("appid").alias("requested_appid"), "key_name", "outcome", "payload"
     )
 
 
@@ -113,9 +116,17 @@ def landed_text_columns(looked_up: DataFrame) -> DataFrame:
     decided = looked_up.where(F.col("outcome") != PENDING)
     ok = F.col("outcome") == OK
     m = F.col("payload")
+    # Stage the work: pick each field once, serialise it once, then render from those columns.
+    fields = decided.select(
+        "snapshot_date", "requested_appid", "key_name", "outcome",
+        F.when(ok, variant_int(_field(m, "store_appid"), "$", "bigint")).otherwise(F.col("requested_appid")).alias("resolved_appid"),
+        F.when(ok, variant_string(_field(m, "name"), "$", numbers_as_text=False)).otherwise(F.col("key_name")).alias("resolved_name"),
+        *[_field(m, c).alias(f"_f_{c}") for c in CATALOG_COLUMNS],
+    )
+    texts = fields.select("*", *[F.to_json(F.col(f"_f_{c}")).alias(f"_j_{c}") for c in CATALOG_COLUMNS])
     cols = []
     for c in CATALOG_COLUMNS:
-        rendered = legacy_text(_field(m, c))
+        rendered = legacy_text(F.col(f"_f_{c}"), F.col(f"_j_{c}"))
         if c == "name":
             stub = F.coalesce(F.col("key_name"), F.lit("None"))
         elif c == "store_appid":
@@ -123,10 +134,8 @@ def landed_text_columns(looked_up: DataFrame) -> DataFrame:
         else:
             stub = F.lit("nan")
         cols.append(F.when(ok, rendered).otherwise(stub).alias(c))
-    return decided.select(
-        "snapshot_date", "requested_appid", "key_name", "outcome", *cols,
-        F.when(ok, variant_int(_field(m, "store_appid"), "$", "bigint")).otherwise(F.col("requested_appid")).alias("resolved_appid"),
-        F.when(ok, variant_string(_field(m, "name"), "$", numbers_as_text=False)).otherwise(F.col("key_name")).alias("resolved_name"),
+    return texts.select(
+        "snapshot_date", "requested_appid", "key_name", "outcome", *cols, "resolved_appid", "resolved_name"
     )
 
 

@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions.literals import (
+    as_array,
+    is_object,
     python_literal,
     variant_bool,
     variant_int,
-    variant_kind,
     variant_number,
     variant_string,
 )
@@ -95,17 +96,21 @@ def dlc_links(df: DataFrame) -> DataFrame:
     return df.select("snapshot_date", "store_appid", F.explode(arr).alias("dlc_appid"))
 
 
+def _with_literal(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``_v``, the cell read as a Python literal, parsed once in its own projection."""
+    return df.select(*keep, python_literal(F.col(column)).alias("_v"))
+
+
 def _literal_rows(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
     """Rows whose ``column`` reads as a Python dict, with the parsed VARIANT in ``_v``."""
-    parsed = df.select(*keep, python_literal(F.col(column)).alias("_v"))
-    return parsed.where(variant_kind(F.col("_v")) == "OBJECT")
+    return _with_literal(df, column, keep).where(is_object(F.col("_v")))
 
 
 def unnest_price_repaired(df: DataFrame) -> DataFrame:
     """As :func:`unnest_price`, reading the cell as a Python literal; rows are never dropped."""
-    v = python_literal(F.col("price_overview"))
-    v = F.when(variant_kind(v) == "OBJECT", v)
-    return df.select(
+    parsed = _with_literal(df, "price_overview", ["name", "store_appid", "is_free"])
+    v = F.when(is_object(F.col("_v")), F.col("_v"))
+    return parsed.select(
         "name", "store_appid", "is_free",
         variant_string(v, "$.currency").alias("currency"),
         variant_int(v, "$.initial").alias("initial"),
@@ -118,9 +123,9 @@ def unnest_price_repaired(df: DataFrame) -> DataFrame:
 
 def unnest_metacritic_repaired(df: DataFrame) -> DataFrame:
     """As :func:`unnest_metacritic`, reading the cell as a Python literal; a None url keeps the score."""
-    v = python_literal(F.col("metacritic"))
-    v = F.when(variant_kind(v) == "OBJECT", v)
-    return df.select(
+    parsed = _with_literal(df, "metacritic", ["name", "store_appid"])
+    v = F.when(is_object(F.col("_v")), F.col("_v"))
+    return parsed.select(
         "name", "store_appid",
         variant_int(v, "$.score").alias("score"),
         variant_string(v, "$.url", numbers_as_text=False).alias("url"),
@@ -129,12 +134,10 @@ def unnest_metacritic_repaired(df: DataFrame) -> DataFrame:
 
 def explode_categories_repaired(df: DataFrame) -> DataFrame:
     """As :func:`explode_categories`, reading the cell as a Python literal; only dict elements count."""
-    v = python_literal(F.col("categories"))
-    elems = (
-        F.when(variant_kind(v) == "ARRAY", F.try_variant_get(v, "$", "array<variant>"))
-        .when(variant_kind(v) == "OBJECT", F.array(v))
-    )
-    rows = df.select("store_appid", F.explode(elems).alias("_e")).where(variant_kind(F.col("_e")) == "OBJECT")
+    parsed = _with_literal(df, "categories", ["store_appid"])
+    v = F.col("_v")
+    elems = F.coalesce(as_array(v), F.when(is_object(v), F.array(v)))
+    rows = parsed.select("store_appid", F.explode(elems).alias("_e")).where(is_object(F.col("_e")))
     return rows.select(
         "store_appid",
         variant_int(F.col("_e"), "$.id").alias("categories_id"),

@@ -85,7 +85,11 @@ def resume_ingest(
     done_here = own_landed(spark, store).where(F.col("snapshot_date") == week_lit).select(
         F.col("requested_appid").alias("_done")
     ).distinct()
-    keys = keys.join(done_here, keys["appid"] == done_here["_done"], "left_anti")
+    keys = keys.join(done_here, keys["appid"] == done_here["_done"], "left_anti").cache()
+    listed = keys.count()
+    if listed == 0:
+        keys.unpersist()
+        return own_landed(spark, store).limit(0).select(*_result_columns())
 
     classified = classify_responses(responses.where(F.col("snapshot_date") == week_lit))
     decisions = incremental.decide_responses(classified)
@@ -111,9 +115,11 @@ def resume_ingest(
         pending = looked.where(F.col("outcome") == PENDING).select(
             F.col("requested_appid").alias("appid"), F.col("key_name").alias("name")
         )
-        store.ledger.append(week, pending, (last + 1) if last is not None else start)
+        if last is not None or pending.count() != entry_size(store, entry["pending_path"]):
+            store.ledger.append(week, pending, (last + 1) if last is not None else start)
     finally:
         rows.unpersist()
+        keys.unpersist()
     if last is None:
         return own_landed(spark, store).limit(0).select(*_result_columns())
     return own_landed(spark, store).where(
@@ -121,6 +127,10 @@ def resume_ingest(
     ).select(*_result_columns())
 
 
+def entry_size(store: WeeklyStore, pending_path: str) -> int:
+    return store.ledger.saved_keys().where(F.col("list_path") == pending_path).count()
+
+
 def _result_columns():
     return [
         "snapshot_date", "requested_appid", "outcome",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.functions.literals import variant_kind
+from catalogflow.functions.literals import is_object
 
 OK, UNAVAILABLE, MALFORMED, THROTTLED, ERROR, PENDING = (
     "ok", "unavailable", "malformed", "throttled", "error", "pending",
@@ -26,42 +26,38 @@ OK, UNAVAILABLE, MALFORMED, THROTTLED, ERROR, PENDING = (
 DECISIVE = (OK, UNAVAILABLE, MALFORMED)
 
 
-def _envelope(body: Column, appid: Column) -> tuple[Column, Column]:
-    v = F.try_parse_json(body)
-    entry = F.try_element_at(F.try_variant_get(v, "$", "map<string,variant>"), appid.cast("string"))
-    return v, entry
+def _with_entry(responses: DataFrame) -> DataFrame:
+    """Parse each body once (``_v``) and look up the entry under the requested id (``_entry``).
 
-
-def outcome_of(body: Column, appid: Column) -> Column:
-    v, entry = _envelope(body, appid)
-    success = F.to_json(F.try_variant_get(entry, "$.success", "variant"))
-    data = F.try_variant_get(entry, "$.data", "variant")
-    return (
-        F.when(body.isNull(), F.lit(ERROR))
-        .when(v.isNull(), F.lit(MALFORMED))
-        .when(F.is_variant_null(v), F.lit(THROTTLED))
-        .when((success == "true") & (variant_kind(data) == "OBJECT"), F.lit(OK))
-        .when(success == "false", F.lit(UNAVAILABLE))
-        .otherwise(F.lit(ERROR))
-    )
-
-
-def payload_of(body: Column, appid: Column) -> Column:
-    """The ``data`` object of the entry under the requested id, as ``map<string, variant>``."""
-    _, entry = _envelope(body, appid)
-    return F.try_variant_get(entry, "$.data", "map<string,variant>")
+    The parse is its own projection so that every later test reads the parsed column instead of
+    parsing the body again.
+    """
+    parsed = responses.withColumn("_v", F.try_parse_json(F.col("body")))
+    entry = F.try_element_at(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), F.col("appid").cast("string"))
+    return parsed.withColumn("_entry", entry)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` to every response row; repeats are kept."""
-    return responses.withColumn("outcome", outcome_of(F.col("body"), F.col("appid")))
+    e = _with_entry(responses)
+    success = F.to_json(F.try_variant_get(F.col("_entry"), "$.success", "variant"))
+    data_is_object = is_object(F.try_variant_get(F.col("_entry"), "$.data", "variant"))
+    outcome = (
+        F.when(F.col("body").isNull(), F.lit(ERROR))
+        .when(F.col("_v").isNull(), F.lit(MALFORMED))
+        .when(F.is_variant_null(F.col("_v")), F.lit(THROTTLED))
+        .when((success == "true") & data_is_object, F.lit(OK))
+        .when(success == "false", F.lit(UNAVAILABLE))
+        .otherwise(F.lit(ERROR))
+    )
+    return e.withColumn("outcome", outcome).drop("_v", "_entry")
 
 
 def with_payload(classified: DataFrame) -> DataFrame:
     """Add ``payload`` (map of top-level field to VARIANT) to ok rows; NULL elsewhere."""
-    return classified.withColumn(
-        "payload", F.when(F.col("outcome") == OK, payload_of(F.col("body"), F.col("appid")))
-    )
+    e = _with_entry(classified)
+    data = F.try_variant_get(F.col("_entry"), "$.data", "map<string,variant>")
+    return e.withColumn("payload", F.when(F.col("outcome") == OK, data)).drop("_v", "_entry")
 
 
 def decision_rank(outcome: Column) -> Column:

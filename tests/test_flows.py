@@ -56,9 +56,10 @@ def test_rerun_after_resume_lands_nothing_and_keeps_history(spark):
     assert second == 0
     entries = store.ledger.entries().orderBy("seq").collect()
     seed = tables.ingest_ledger(spark, path).count()
-    assert len(entries) == seed + 2
+    # The rerun landed nothing and freed no key, so it logged nothing either.
+    assert len(entries) == seed + 1
     pending = expected.pending_after_resume(path)
-    for e in entries[-2:]:
+    for e in entries[-1:]:
         keys = store.ledger.saved_keys().where(F.col("list_path") == e["pending_path"]).select("appid", "name").collect()
         assert bag(keys) == bag(pending)
 
