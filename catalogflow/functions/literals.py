@@ -22,11 +22,36 @@ _TOKEN = r"""(?s)'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^'"]++"""
 _UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 
 
+def _hex4(n: Column) -> Column:
+    return F.lpad(F.hex(n), 4, "0")
+
+
+def _long_escapes_to_json(inner: Column) -> Column:
+    """Rewrite ``\\UXXXXXXXX`` escapes as JSON ``\\uXXXX`` escapes (a surrogate pair above U+FFFF).
+
+    The string is cut into escapes and plain runs so an escaped backslash is never mistaken for
+    the start of an escape. Only strings holding such an escape pay for this.
+    """
+    pieces = F.regexp_extract_all(inner, F.lit(r"(?s)\\U[0-9a-fA-F]{8}|\\.|[^\\]+"), F.lit(0))
+
+    def fix(p: Column) -> Column:
+        cp = F.conv(F.substring(p, 3, 8), 16, 10).cast("long")
+        off = cp - F.lit(0x10000)
+        pair = F.concat(
+            F.lit("\\u"), _hex4(F.lit(0xD800) + F.shiftright(off, 10)),
+            F.lit("\\u"), _hex4(F.lit(0xDC00) + off.bitwiseAND(F.lit(0x3FF))),
+        )
+        single = F.concat(F.lit("\\u"), _hex4(cp))
+        return F.when(p.rlike(r"^\\U[0-9a-fA-F]{8}$"), F.when(cp <= 0xFFFF, single).otherwise(pair)).otherwise(p)
+
+    return F.when(inner.contains("\\U"), F.array_join(F.transform(pieces, fix), "")).otherwise(inner)
+
+
 def _string_token_to_json(tok: Column) -> Column:
     """Rewrite one quoted Python string token as a double-quoted JSON string."""
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
     inner = F.regexp_replace(inner, F.lit(_UNESCAPED + r"\\x([0-9a-fA-F]{2})"), F.lit(r"$1\\u00$2"))
-    inner = F.regexp_replace(inner, F.lit(_UNESCAPED + r"\\U0000([0-9a-fA-F]{4})"), F.lit(r"$1\\u$2"))
+    inner = _long_escapes_to_json(inner)
     inner = F.regexp_replace(inner, F.lit(_UNESCAPED + r"\\'"), F.lit("$1'"))
     inner = F.regexp_replace(inner, F.lit(_UNESCAPED + '"'), F.lit(r'$1\\"'))
     return F.concat(F.lit('"'), inner, F.lit('"'))

@@ -67,15 +67,26 @@ def decode_records(df: DataFrame, keep: list[str], body: str = "body") -> DataFr
 
 
 def page_landing_rows(pages: DataFrame, keep: list[str] | None = None, body: str = "body") -> DataFrame:
-    """Rows to land for chosen pages: one per record, or one marker row for a page with none.
+    """Rows to land for chosen pages: one page row plus one row per record, in a single pass.
 
-    The marker (``has_record`` false) lets a page that now has no records replace an earlier
-    landing of that page under dynamic partition overwrite; readers drop it.
+    The page row (``has_record`` false) keeps the chosen attempt's ``fetched_at`` and raw body, so
+    a landing can be replayed or compared with a later attempt; record rows carry the decoded
+    fields. Every landed page therefore has at least one row, and re-landing a page that now has
+    no records still replaces its earlier landing under dynamic partition overwrite.
     """
     keep = keep or ["snapshot_date", "page"]
-    entries = pages.select(*keep, F.explode_outer(F.from_json(F.col(body), RECORDS_TYPE)).alias("_key", "_rec"))
-    return entries.select(
-        *keep, *[F.col("_rec")[c].alias(c) for c in STATS_COLUMNS], F.col("_key").isNotNull().alias("has_record")
+    recs = F.coalesce(F.map_values(F.from_json(F.col(body), RECORDS_TYPE)), F.array().cast(T.ArrayType(STATS_SCHEMA)))
+    page_row = F.struct(
+        F.lit(False).alias("has_record"), F.col("fetched_at").alias("fetched_at"), F.col(body).alias("body"),
+        F.lit(None).cast(STATS_SCHEMA).alias("rec"),
+    )
+    record_rows = F.transform(recs, lambda r: F.struct(
+        F.lit(True).alias("has_record"), F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(None).cast("string").alias("body"), r.alias("rec"),
+    ))
+    rows = pages.select(*keep, F.inline(F.concat(F.array(page_row), record_rows)))
+    return rows.select(
+        *keep, *[F.col("rec")[c].alias(c) for c in STATS_COLUMNS], "has_record", "fetched_at", "body"
     )
 
 
