@@ -20,11 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalogflow.functions.literals import (
     as_array,
     is_object,
     python_literal,
+    python_literal_to_json,
     variant_bool,
     variant_int,
     variant_number,
@@ -47,6 +49,28 @@ def flatten_struct(df: DataFrame, column: str, schema: str, keep: list[str], pre
     return parsed.select(*keep, *[F.col("_s")[f].alias(prefix + f) for f in fields])
 
 
+def _element_field(e: Column, name: str, data_type: T.DataType) -> Column:
+    """One field of a VARIANT array element, typed the way ``from_json`` types it."""
+    path = f"$.{name}"
+    if isinstance(data_type, T.StringType):
+        return variant_string(e, path)
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
+        return variant_int(e, path, data_type.simpleString())
+    return variant_number(e, path, data_type.simpleString())
+
+
+def _elementwise(column: Column, element: T.StructType) -> Column:
+    """Elements of a JSON array cell read one by one, for cells the typed parse voided.
+
+    ``from_json`` drops a whole array when one element has the wrong type; a cell that still
+    reads as an array keeps one row per element, non-objects and ill-typed fields as NULLs.
+    """
+    reads_as_array = F.from_json(column, "array<string>").isNotNull()
+    elems = as_array(F.try_parse_json(python_literal_to_json(column)))
+    typed = F.transform(elems, lambda e: F.struct(*[_element_field(e, f.name, f.dataType).alias(f.name) for f in element.fields]))
+    return F.when(reads_as_array, typed)
+
+
 def explode_structs(
     df: DataFrame,
     column: str,
@@ -59,10 +83,14 @@ def explode_structs(
 
     Rows whose cell gives no array, or an empty one, produce nothing. Equal elements give equal
     rows and no position is kept. ``casts`` maps a field to a conversion applied after parsing.
+    Cells the typed parse voids but that still read as an array are read element by element.
     """
     casts = casts or {}
-    parsed = df.select(*keep, F.explode(F.from_json(F.col(column), schema)).alias("_e"))
-    fields = parsed.schema["_e"].dataType.fieldNames()
+    array_type = T._parse_datatype_string(schema)
+    fast = F.from_json(F.col(column), schema)
+    arr = F.coalesce(fast, _elementwise(F.col(column), array_type.elementType))
+    parsed = df.select(*keep, F.explode(arr).alias("_e"))
+    fields = array_type.elementType.fieldNames()
     return parsed.select(
         *keep, *[casts.get(f, lambda c: c)(F.col("_e")[f]).alias(prefix + f) for f in fields]
     )
@@ -91,8 +119,18 @@ def explode_genres(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def dlc_links(df: DataFrame) -> DataFrame:
-    """One row per element of the dlc list: the game-to-DLC edges; non-integers give NULL ids."""
-    arr = F.when(F.trim(F.col("dlc")).startswith("["), F.from_json(F.col("dlc"), "array<bigint>"))
+    """One row per element of the dlc list: the game-to-DLC edges; non-integers give NULL ids.
+
+    Lists of integers take the typed parse; a list holding anything else is read element by element.
+    """
+    dlc = F.col("dlc")
+    is_list = F.trim(dlc).startswith("[")
+    fast = F.from_json(dlc, "array<bigint>")
+    slow = F.when(
+        F.from_json(dlc, "array<string>").isNotNull(),
+        F.transform(as_array(F.try_parse_json(python_literal_to_json(dlc))), lambda e: variant_int(e, "$", "bigint")),
+    )
+    arr = F.when(is_list, F.coalesce(fast, slow))
     return df.select("snapshot_date", "store_appid", F.explode(arr).alias("dlc_appid"))
 
 

@@ -172,3 +172,17 @@ def test_python_literal_text_reads_back_as_the_same_value(spark, values):
     got = [r[0] for r in df.select(python_literal_to_json(F.col("t"))).collect()]
     for v, j in zip(values, got):
         assert j is not None and json.loads(j) == v
+
+
+def test_arrays_with_odd_elements_keep_one_row_per_element(spark):
+    cells = ["[{'id': 1, 'description': 'A'}, 2, 'x', null]", "[{'id': '1', 'description': 5}, {'id': true}]"]
+    got = sorted((tuple(r) for r in unnest.explode_categories(_catalog(spark, "categories", cells)).collect()), key=str)
+    want = [("0", 1, "A"), ("0", None, None), ("0", None, None), ("0", None, None), ("1", None, "5"), ("1", None, None)]
+    assert got == sorted(want, key=str)
+
+
+def test_dlc_lists_keep_non_integer_elements_as_null_ids(spark):
+    cells = ["[1, '2', 3.5, 4]", "[10, 20]", "{'a': 1}", "5", "[]", "nan"]
+    df = spark.createDataFrame([(dt.date(2026, 1, 5), str(i), c) for i, c in enumerate(cells)], "snapshot_date date, store_appid string, dlc string")
+    got = sorted(((r["store_appid"], r["dlc_appid"]) for r in unnest.dlc_links(df).collect()), key=str)
+    assert got == sorted([("0", 1), ("0", None), ("0", None), ("0", 4), ("1", 10), ("1", 20)], key=str)
