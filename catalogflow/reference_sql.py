@@ -1,0 +1,214 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
+
+Each constant is the whole answer of one job, computed straight from the raw tables
+(``listing_pages``, ``detail_responses``, ``catalog_batches``, ``ingest_ledger``, ``saved_keys``).
+The tests run them in DuckDB and compare with the Spark jobs. Jobs whose rules plain SQL cannot
+state (the single-quoted nested cells, Python literals, approximate estimates) have none.
+"""
+
+from __future__ import annotations
+
+STATS_TEXT_FIELDS = ["name", "developer", "publisher", "score_rank", "owners", "price", "initialprice", "discount"]
+STATS_FIELDS = [
+    "appid", "name", "developer", "publisher", "score_rank", "positive", "negative", "userscore", "owners",
+    "average_forever", "average_2weeks", "median_forever", "median_2weeks", "price", "initialprice", "discount", "ccu",
+]
+
+
+def _field(name: str) -> str:
+    j = f"json_extract(rec, '$.{name}')"
+    if name in STATS_TEXT_FIELDS:
+        return (f"CASE json_type({j}) WHEN 'VARCHAR' THEN json_extract_string(rec, '$.{name}') "
+                f"WHEN 'BIGINT' THEN {j}::VARCHAR WHEN 'UBIGINT' THEN {j}::VARCHAR WHEN 'DOUBLE' THEN {j}::VARCHAR END AS {name}")
+    return f"CASE WHEN json_type({j}) IN ('BIGINT', 'UBIGINT') THEN try_cast({j}::VARCHAR AS BIGINT) END AS {name}"
+
+
+# Pages reduced to their latest good attempt, the cutoff applied, and the kept pages' records.
+KEPT_RECORDS_CTE = f"""
+pages AS (
+    SELECT snapshot_date, page,
+           bool_and(status IS NULL OR status >= 400) AS failed,
+           first(body ORDER BY fetched_at DESC, body ASC NULLS FIRST)
+               FILTER (WHERE NOT (status IS NULL OR status >= 400)) AS body
+    FROM listing_pages GROUP BY snapshot_date, page
+),
+cut AS (
+    SELECT *, coalesce(sum(failed::INT) OVER (PARTITION BY snapshot_date ORDER BY page
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failed_before
+    FROM pages
+),
+kept AS (SELECT snapshot_date, page, body FROM cut WHERE NOT failed AND failed_before < 5),
+entries AS (
+    SELECT snapshot_date, page, json_extract(body, '$."' || k || '"') AS rec
+    FROM (SELECT snapshot_date, page, body, unnest(json_keys(body)) AS k
+          FROM kept WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+),
+records AS (SELECT snapshot_date, page, {", ".join(_field(f) for f in STATS_FIELDS)} FROM entries)
+"""
+
+PAGE_CUTOFF = f"WITH {KEPT_RECORDS_CTE} SELECT snapshot_date, page FROM kept"
+
+DAILY_STATS = f"WITH {KEPT_RECORDS_CTE} SELECT snapshot_date, {', '.join(STATS_FIELDS)} FROM records"
+
+KEY_COUNT = f"""WITH {KEPT_RECORDS_CTE}
+SELECT d.snapshot_date, count(r.snapshot_date)::BIGINT AS records, count(r.appid)::BIGINT AS keys
+FROM (SELECT DISTINCT snapshot_date FROM listing_pages) d LEFT JOIN records r USING (snapshot_date)
+GROUP BY d.snapshot_date"""
+
+SORTED_KEY_LIST = f"""WITH {KEPT_RECORDS_CTE}
+SELECT snapshot_date,
+       row_number() OVER (PARTITION BY snapshot_date ORDER BY appid ASC NULLS LAST, name ASC NULLS FIRST)::BIGINT AS position,
+       appid, name
+FROM records"""
+
+TOP_APPS_BY_CCU = f"""WITH {KEPT_RECORDS_CTE},
+app_days AS (
+    SELECT * FROM records WHERE appid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, appid ORDER BY page) = 1
+)
+SELECT snapshot_date, rank::INT AS rank, appid, ccu FROM (
+    SELECT snapshot_date, appid, ccu,
+           row_number() OVER (PARTITION BY snapshot_date ORDER BY ccu DESC NULLS LAST, appid ASC) AS rank
+    FROM app_days)
+WHERE rank <= 100"""
+
+CLASSIFIED_CTE = """
+classified AS (
+    SELECT snapshot_date, appid, requested_at, status,
+           CASE WHEN body IS NULL THEN 'error'
+                WHEN NOT json_valid(body) THEN 'malformed'
+                WHEN json_type(body::JSON) = 'NULL' THEN 'throttled'
+                WHEN json_type(json_extract(body, '$."' || appid || '".data')) = 'OBJECT'
+                     AND json_extract(body, '$."' || appid || '".success')::VARCHAR = 'true' THEN 'ok'
+                WHEN json_extract(body, '$."' || appid || '".success')::VARCHAR = 'false' THEN 'unavailable'
+                ELSE 'error' END AS outcome
+    FROM detail_responses
+)
+"""
+
+CLASSIFY_RESPONSES = f"WITH {CLASSIFIED_CTE} SELECT snapshot_date, appid, requested_at, status, outcome FROM classified"
+
+DECISIVE_RESPONSES = f"""WITH {CLASSIFIED_CTE}
+SELECT snapshot_date, appid, count(*)::BIGINT AS responses,
+       count(*) FILTER (WHERE outcome = 'throttled')::BIGINT AS throttled,
+       coalesce(arg_max(outcome, (requested_at, CASE outcome WHEN 'ok' THEN 3 WHEN 'unavailable' THEN 2 ELSE 1 END))
+                    FILTER (WHERE outcome IN ('ok', 'unavailable', 'malformed')), 'pending') AS outcome,
+       max(requested_at) FILTER (WHERE outcome IN ('ok', 'unavailable', 'malformed')) AS decided_at
+FROM classified GROUP BY snapshot_date, appid"""
+
+THROTTLE_REPORT = f"""WITH {CLASSIFIED_CTE}
+SELECT make_timestamp((floor(epoch_us(requested_at) / 300000000) * 300000000)::BIGINT) AS window_start,
+       count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE outcome = 'throttled')::BIGINT AS throttled,
+       count(*) > 200 AS over_limit
+FROM classified GROUP BY 1"""
+
+STREAM_RESPONSE_OUTCOMES = f"""WITH {CLASSIFIED_CTE}
+SELECT snapshot_date, outcome, count(*)::BIGINT AS responses FROM classified GROUP BY ALL"""
+
+LATEST_ENTRY_CTE = """
+latest AS (
+    SELECT * FROM ingest_ledger
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date ORDER BY seq DESC) = 1
+),
+sizes AS (SELECT list_path, count(*) AS n FROM saved_keys GROUP BY list_path)
+"""
+
+LATEST_CHECKPOINT = f"""WITH {LATEST_ENTRY_CTE}
+SELECT l.snapshot_date, l.seq, l.pending_path, l.batch, coalesce(s.n, 0)::BIGINT AS pending_keys
+FROM latest l LEFT JOIN sizes s ON s.list_path = l.pending_path"""
+
+BATCH_COUNT = f"""WITH {LATEST_ENTRY_CTE}
+SELECT l.snapshot_date, coalesce(s.n, 0)::BIGINT AS pending_keys,
+       ((coalesce(s.n, 0) + 99) // 100)::BIGINT AS batches, l.batch AS start_batch
+FROM latest l LEFT JOIN sizes s ON s.list_path = l.pending_path"""
+
+ASSIGN_BATCHES = f"""WITH {LATEST_ENTRY_CTE},
+numbered AS (
+    SELECT l.snapshot_date, k.appid, k.name, l.batch AS start_batch,
+           row_number() OVER (PARTITION BY l.snapshot_date ORDER BY k.appid ASC NULLS LAST, k.name ASC NULLS FIRST) AS position
+    FROM latest l JOIN saved_keys k ON k.list_path = l.pending_path
+)
+SELECT snapshot_date, position::BIGINT AS position, appid, name, (start_batch + (position - 1) // 100)::INT AS batch
+FROM numbered"""
+
+CATALOG_COLUMNS = [
+    "type", "name", "store_appid", "required_age", "is_free", "dlc", "detailed_description", "about_the_game",
+    "short_description", "supported_languages", "reviews", "header_image", "website", "pc_requirements",
+    "mac_requirements", "linux_requirements", "developers", "publishers", "packages", "package_groups", "platforms",
+    "metacritic", "categories", "genres", "screenshots", "movies", "recommendations", "release_date",
+    "support_info", "background", "background_raw", "content_descriptors", "price_overview",
+]
+_DECLARED = ", ".join(CATALOG_COLUMNS)
+
+ROW_COUNT = "SELECT count(*)::BIGINT AS rows FROM catalog_batches"
+SCAN_DECLARED = f"SELECT {_DECLARED} FROM catalog_batches"
+SCAN_HISTORY = f"SELECT {_DECLARED}, snapshot_date FROM catalog_batches"
+SCAN_SNAPSHOT = f"SELECT {_DECLARED}, batch FROM catalog_batches WHERE snapshot_date = DATE '2026-11-30'"
+
+# An id stored as text, read by value: '980' and '980.0' are 980; other text is NULL.
+_ID_BY_VALUE = (
+    "CASE WHEN regexp_full_match(trim(store_appid), '[+-]?[0-9]+(\\.0*)?') "
+    "THEN try_cast(split_part(trim(store_appid), '.', 1) AS BIGINT) END"
+)
+
+ACCUMULATE_DONE = f"SELECT snapshot_date, batch, {_ID_BY_VALUE} AS appid FROM catalog_batches"
+
+SCHEMA_DRIFT_REPORT = """
+SELECT snapshot_date, batch, column_name FROM (
+    UNPIVOT (SELECT snapshot_date, batch, {counts} FROM catalog_batches GROUP BY snapshot_date, batch)
+    ON {names} INTO NAME column_name VALUE present)
+WHERE present = 0""".format(
+    counts=", ".join(f"count({c}) AS {c}" for c in CATALOG_COLUMNS + ["fullgame", "controller_support", "achievements", "legal_notice"]),
+    names=", ".join(CATALOG_COLUMNS + ["fullgame", "controller_support", "achievements", "legal_notice"]),
+)
+
+WEEK_START = """
+SELECT DISTINCT snapshot_date, strftime(date_trunc('week', snapshot_date), '%Y-%m-%d') AS week_start
+FROM listing_pages"""
+
+SNAPSHOT_LABELS = """
+SELECT snapshot_date, strftime(snapshot_date, '%Y-%m-%d') AS day_label, strftime(snapshot_date, '%Y_%m_%d') AS table_suffix,
+       strftime(date_trunc('week', snapshot_date), '%Y-%m-%d') AS week_label,
+       strftime(date_trunc('week', snapshot_date), '%Y_%m_%d') AS week_suffix,
+       'stats_all_' || strftime(snapshot_date, '%Y_%m_%d') AS stats_table
+FROM (SELECT DISTINCT snapshot_date FROM listing_pages)"""
+
+LANGUAGE_SUPPORT = """
+WITH parts AS (
+    SELECT snapshot_date, store_appid,
+           regexp_replace(unnest(string_split(split_part(supported_languages, '<br>', 1), ',')), '^\\s+|\\s+$', '', 'g') AS part
+    FROM catalog_batches WHERE supported_languages IS NOT NULL AND supported_languages <> 'nan'
+)
+SELECT snapshot_date, store_appid,
+       regexp_replace(replace(part, '<strong>*</strong>', ''), '^\\s+|\\s+$', '', 'g') AS language,
+       contains(part, '<strong>*</strong>') AS full_audio
+FROM parts
+WHERE regexp_replace(replace(part, '<strong>*</strong>', ''), '^\\s+|\\s+$', '', 'g') <> ''"""
+
+# Job name -> reference SQL.
+BY_QUERY = {
+    "page_cutoff": PAGE_CUTOFF,
+    "daily_stats": DAILY_STATS,
+    "key_count": KEY_COUNT,
+    "sorted_key_list": SORTED_KEY_LIST,
+    "save_key_list": SORTED_KEY_LIST,
+    "top_apps_by_ccu": TOP_APPS_BY_CCU,
+    "classify_responses": CLASSIFY_RESPONSES,
+    "decisive_responses": DECISIVE_RESPONSES,
+    "throttle_report": THROTTLE_REPORT,
+    "stream_throttle_windows": THROTTLE_REPORT,
+    "stream_response_outcomes": STREAM_RESPONSE_OUTCOMES,
+    "latest_checkpoint": LATEST_CHECKPOINT,
+    "batch_count": BATCH_COUNT,
+    "assign_batches": ASSIGN_BATCHES,
+    "row_count": ROW_COUNT,
+    "scan_declared": SCAN_DECLARED,
+    "scan_history": SCAN_HISTORY,
+    "scan_snapshot": SCAN_SNAPSHOT,
+    "accumulate_done": ACCUMULATE_DONE,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "week_start": WEEK_START,
+    "snapshot_labels": SNAPSHOT_LABELS,
+    "language_support": LANGUAGE_SUPPORT,
+}
