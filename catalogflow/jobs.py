@@ -211,9 +211,9 @@ def _resume_keys(spark: SparkSession, folder: str, week: dt.date) -> DataFrame:
     return keys.where(F.col("snapshot_date") == F.lit(week))
 
 
-def lookup_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_with_fallback(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
     """Every key of the interrupted week's resume list with its payload or stub, or still pending."""
-    keys = _resume_keys(spark, folder, RESUME_WEEK)
+    keys = _resume_keys(spark, folder, week)
     decisions = incremental.decide_responses(_classified(spark, folder))
     looked = payloads.lookup_with_fallback(keys, decisions)
     return payloads.fallback_columns(looked).select("requested_appid", "outcome", "store_appid", "name")
@@ -238,10 +238,10 @@ def accumulate_done(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.finished_ids(_landed(spark, folder))
 
 
-def pending_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys listed on the interrupted week's Monday that no landed row of that week covers yet."""
-    recs = daily_records(spark, folder).where(F.col("snapshot_date") == F.lit(RESUME_WEEK))
-    landed = _landed(spark, folder).where(F.col("snapshot_date") == F.lit(RESUME_WEEK))
+def pending_keys(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
+    """Keys listed on the week's Monday that no landed row of that week covers yet."""
+    recs = daily_records(spark, folder).where(F.col("snapshot_date") == F.lit(week))
+    landed = _landed(spark, folder).where(F.col("snapshot_date") == F.lit(week))
     return incremental.pending_keys(recs.select("appid", "name"), incremental.finished_ids(landed))
 
 
@@ -442,7 +442,7 @@ def save_key_list(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store.key_lists_path).select("snapshot_date", "position", "appid", "name")
 
 
-def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+def jdbc_overwrite(spark: SparkSession, folder: str, day: dt.date = STATS_PUBLISH_DAY) -> DataFrame:
     """Replace a JDBC table with the last day's stats snapshot and read it back.
 
     The database URL comes from the ``spark.catalogflow.jdbc.url`` setting; without it, Spark's
@@ -451,15 +451,15 @@ def jdbc_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     from catalogflow.sources.sinks import JdbcTableSink
 
     url = spark.conf.get(JDBC_URL_SETTING, None) or EMBEDDED_JDBC_URL
-    attempts = tables.listing_pages(spark, folder).where(F.col("snapshot_date") == F.lit(STATS_PUBLISH_DAY))
+    attempts = tables.listing_pages(spark, folder).where(F.col("snapshot_date") == F.lit(day))
     rows = listing.kept_records(attempts).select(*STATS_COLUMNS)
     sink = JdbcTableSink(spark, url)
-    name = f"stats_all_{STATS_PUBLISH_DAY.strftime('%Y_%m_%d')}"
+    name = f"stats_all_{day.strftime('%Y_%m_%d')}"
     sink.write(rows, name)
     return sink.read(name).select(*STATS_COLUMNS)
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+def publish_tables(spark: SparkSession, folder: str, week: dt.date = CATALOG_PUBLISH_WEEK) -> DataFrame:
     """Publish the five catalogue frames suffixed with one week, then count them back."""
     from catalogflow.sources import sinks
     from catalogflow.workspace import new_run_dir
@@ -467,7 +467,7 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "publish_tables")
     sink = _parquet_sink(spark, run)
     frames = unnest.normalize_catalog(_landed(spark, folder))
-    names = sinks.publish_tables(frames, CATALOG_PUBLISH_WEEK.strftime("%Y_%m_%d"), sink, prefix="catalog_")
+    names = sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_")
     return sinks.published_counts(sink, names)
 
 
@@ -507,21 +507,21 @@ def land_batches(spark: SparkSession, folder: str) -> DataFrame:
     return own_landed(spark, store).select("snapshot_date", "requested_appid", "batch", *CATALOG_COLUMNS)
 
 
-def append_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+def append_checkpoint(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
     """Resume the interrupted week, then read the ledger back with each entry's list size."""
     from catalogflow.plans.weekly import resume_ingest as resume
     from catalogflow.workspace import new_run_dir
 
     run = new_run_dir(spark, "append_checkpoint")
     store = _weekly_store(spark, run, folder)
-    resume(spark, RESUME_WEEK, tables.detail_responses(spark, folder), store)
+    resume(spark, week, tables.detail_responses(spark, folder), store)
     entries = store.ledger.entries()
     sizes = incremental.list_sizes(store.ledger.saved_keys())
     out = entries.join(sizes, entries["pending_path"] == sizes["list_path"], "left")
     return out.select("seq", "snapshot_date", "batch", F.coalesce("pending_keys", F.lit(0)).cast("bigint").alias("pending_keys"))
 
 
-def weekly_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_catalog(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
     """Resume the interrupted week and publish its five tables over all landed weeks."""
     from catalogflow.plans.weekly import run_weekly
     from catalogflow.workspace import new_run_dir
@@ -529,7 +529,7 @@ def weekly_catalog(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "weekly_catalog")
     store = _weekly_store(spark, run, folder)
     return run_weekly(
-        spark, RESUME_WEEK, tables.detail_responses(spark, folder), store, _parquet_sink(spark, run),
+        spark, week, tables.detail_responses(spark, folder), store, _parquet_sink(spark, run),
         publish_with_pending=True,
     )
 
