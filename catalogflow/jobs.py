@@ -198,6 +198,14 @@ def record_to_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.record_to_pairs(_classified(spark, folder))
 
 
+def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ok payload's 33 catalogue columns as text, in the form catalogue batches are landed in."""
+    from catalogflow.sources.responses import with_payload
+
+    ok = with_payload(_classified(spark, folder).where(F.col("outcome") == "ok"))
+    return payloads.stringify_columns(ok, keep=["snapshot_date", "appid", "requested_at"])
+
+
 def decisive_responses(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.decide_responses(_classified(spark, folder)).drop("body")
 

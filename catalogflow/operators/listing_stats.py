@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.owners import owners_high, owners_low
 from catalogflow.functions.text import strip_space
-from catalogflow.operators.ordering import top_k
+from catalogflow.operators.ordering import bounded_broadcast, top_k
 
 
 def _by_app():
@@ -50,8 +50,8 @@ def listing_changes(presence: DataFrame, dates: DataFrame) -> DataFrame:
     steps = dates.select("snapshot_date").distinct().withColumn(
         "prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))
     ).where(F.col("prev_date").isNotNull())
-    # One row per listing date: a bounded table of days, so it is broadcast.
-    steps = F.broadcast(steps)
+    # One row per listing date: a table of days, broadcast once its size is checked.
+    steps = bounded_broadcast(steps, 100_000)
     now = presence.join(steps, "snapshot_date")
     before = presence.select("appid", F.col("snapshot_date").alias("prev_date"))
     arrived = now.join(before, ["appid", "prev_date"], "left_anti").select(

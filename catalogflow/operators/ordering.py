@@ -38,12 +38,16 @@ def number_rows(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + order
+    # The tie-breaker lets the range partitioner split a run of equal keys (a hot app id, or the
+    # NULL ids) over several tasks; equal rows may take their consecutive places in any order.
+    sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + order + [F.col("_tie").asc()]
     tagged = (
-        df.repartitionByRange(n, *sort_exprs)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .drop("_tie")
     )
     from catalogflow.workspace import checkpoint_root
 
@@ -53,9 +57,7 @@ def number_rows(
     runs = tagged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    run_count = runs.count()
-    if run_count <= _BROADCAST_RUNS_LIMIT:
-        runs = F.broadcast(runs)
+    runs = bounded_broadcast(runs, _BROADCAST_RUNS_LIMIT)
     r = runs.alias("r")
     t = tagged.alias("t")
     cond = reduce(
@@ -68,6 +70,15 @@ def number_rows(
     return joined.select(*keep, position.alias(position_col))
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it: past ``max_rows`` it is joined by shuffle.
+
+    Meant for tables whose size is bounded by something small (days, pages of a day, tasks), so
+    the count is cheap; the check keeps a surprise from being shipped to every executor.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in the given total order, numbered from 1.
 

@@ -79,6 +79,19 @@ def legacy_text(v: Column, json_text: Column) -> Column:
     )
 
 
+def stringify_columns(with_payloads: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Every listed payload field as text in the landed form (see :func:`legacy_text`).
+
+    Each field is picked once and serialised once in its own projection, then rendered.
+    """
+    columns = columns or CATALOG_COLUMNS
+    keep = keep or [c for c in with_payloads.columns if c != "payload"]
+    m = F.col("payload")
+    fields = with_payloads.select(*keep, *[_field(m, c).alias(f"_f_{c}") for c in columns])
+    texts = fields.select("*", *[F.to_json(F.col(f"_f_{c}")).alias(f"_j_{c}") for c in columns])
+    return texts.select(*keep, *[legacy_text(F.col(f"_f_{c}"), F.col(f"_j_{c}")).alias(c) for c in columns])
+
+
 def lookup_with_fallback(keys: DataFrame, decisions: DataFrame) -> DataFrame:
     """Exactly one catalogue record per key row: the payload, or a stub from the key list.
 

@@ -728,3 +728,8 @@ def land_batch_rows(folder, week=WEEK):
             )
         rows.setdefault(k["appid"], []).append(cols)
     return [(week, a, *c) for a, cs in rows.items() for c in cs]
+
+
+def stringify_columns(folder):
+    return [(r["snapshot_date"], r["appid"], r["requested_at"], *[legacy_text(payload(r["body"], r["appid"]), c) for c in CATALOG])
+            for r in _ok(folder)]
