@@ -49,11 +49,17 @@ def select_pages(attempts: DataFrame) -> DataFrame:
 def apply_cutoff(pages: DataFrame, max_failures: int = 5) -> DataFrame:
     """Mark pages ``kept``: not failed and fewer than ``max_failures`` failed pages before them.
 
-    The window runs over page rows (one per page, not per record), one day per partition.
+    The window runs over a narrow (date, page, failed) table, one day per partition, and its flags
+    are joined back. The pages with their bodies therefore stay partitioned by (date, page): were
+    the window applied to them directly, every later per-record step would inherit a partitioning
+    by day alone and run one day per task.
     """
     before = Window.partitionBy("snapshot_date").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     failed_before = F.coalesce(F.sum(F.col("failed").cast("int")).over(before), F.lit(0))
-    return pages.withColumn("kept", ~F.col("failed") & (failed_before < max_failures))
+    flags = pages.select("snapshot_date", "page", "failed").select(
+        "snapshot_date", "page", (~F.col("failed") & (failed_before < max_failures)).alias("kept")
+    )
+    return pages.join(flags, ["snapshot_date", "page"])
 
 
 def decode_records(df: DataFrame, keep: list[str], body: str = "body") -> DataFrame:
