@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow import tables
-from catalogflow.functions.ids import id_by_value
 from catalogflow.functions.labels import day_label, table_suffix, week_start
 from catalogflow.operators import catalog_stats, incremental, listing_stats, payloads, unnest
 from catalogflow.operators.ordering import number_rows

@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogflow.workspace import checkpoint_root
+
 # The (task, group) run table stays tiny (tasks + groups rows); beyond this it is joined by shuffle.
 _BROADCAST_RUNS_LIMIT = 1_000_000
 
@@ -49,8 +51,7 @@ def number_rows(
         .withColumn("_row", F.monotonically_increasing_id())
         .drop("_tie")
     )
-    from catalogflow.workspace import checkpoint_root
-
+    # Reliable checkpoint (shared storage): the counts and the join below read the same rows.
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
 

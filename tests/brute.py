@@ -12,7 +12,7 @@ import json
 import math
 import re
 import struct
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 
