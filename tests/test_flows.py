@@ -217,3 +217,45 @@ def test_price_quantiles_are_ranks_near_the_exact_rank(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[k][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= (0.01 * n if n >= 100 else 0)
+
+
+def test_weekly_refuses_to_publish_with_keys_pending_unless_asked(spark):
+    from catalogflow.plans.weekly import KeysPending, run_weekly
+
+    path = data_folder("sf0.001")
+    assert expected.pending_after_resume(path), "the tables leave keys pending"
+    run = new_run_dir(spark, "test-weekly-refuse")
+    store = jobs._weekly_store(spark, run, path)
+    sink = sinks.ParquetTableSink(spark, f"{run}/published")
+    with pytest.raises(KeysPending):
+        run_weekly(spark, WEEK, tables.detail_responses(spark, path), store, sink)
+    with pytest.raises(Exception):
+        sink.read("catalog_raw_2026_12_07").count()
+
+
+def test_a_failed_daily_flow_stops_the_run_before_the_weekly_flow(spark):
+    from catalogflow.plans.scheduled import run_scheduled
+
+    path = data_folder("sf0.001")
+    run = new_run_dir(spark, "test-scheduled")
+    sink = sinks.ParquetTableSink(spark, f"{run}/published")
+    monday_without_listing = dt.date(2030, 1, 7)
+    with pytest.raises(NoKeptPages):
+        run_scheduled(spark, monday_without_listing, tables.listing_pages(spark, path), tables.detail_responses(spark, path),
+                      jobs._daily_store(run), jobs._weekly_store(spark, run, path), sink, publish_with_pending=True)
+    with pytest.raises(Exception):
+        sink.read("catalog_raw_2030_01_07").count()
+
+
+def test_publishing_a_week_leaves_other_weeks_tables(spark):
+    from catalogflow.plans.weekly import run_weekly
+
+    path = data_folder("sf0.001")
+    run = new_run_dir(spark, "test-two-weeks")
+    store = jobs._weekly_store(spark, run, path)
+    sink = sinks.ParquetTableSink(spark, f"{run}/published")
+    responses = tables.detail_responses(spark, path)
+    first = {r["table_name"]: r["rows"] for r in run_weekly(spark, dt.date(2026, 11, 30), responses, store, sink, True).collect()}
+    run_weekly(spark, WEEK, responses, store, sink, True).collect()
+    assert sink.read("catalog_raw_2026_11_30").count() == first["catalog_raw_2026_11_30"]
+    assert sink.read("catalog_raw_2026_12_07").count() >= first["catalog_raw_2026_11_30"]
