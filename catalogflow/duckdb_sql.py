@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
+"""SQL (DuckDB dialect) stating what some jobs return, over the raw tables as views.
 
 Each constant is the whole answer of one job, computed straight from the raw tables
 (``listing_pages``, ``detail_responses``, ``catalog_batches``, ``ingest_ledger``, ``saved_keys``).
@@ -186,7 +186,7 @@ SELECT snapshot_date, store_appid,
 FROM parts
 WHERE regexp_replace(replace(part, '<strong>*</strong>', ''), '^\\s+|\\s+$', '', 'g') <> ''"""
 
-# Job name -> reference SQL.
+# Job name -> the SQL stating its result.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
     "daily_stats": DAILY_STATS,

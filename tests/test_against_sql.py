@@ -1,4 +1,4 @@
-"""The jobs against the reference SQL in catalogflow.reference_sql, run by DuckDB on the same tables."""
+"""The jobs against the SQL in catalogflow.duckdb_sql, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from catalogflow import jobs
-from catalogflow.reference_sql import BY_QUERY
+from catalogflow.duckdb_sql import BY_QUERY
 from tests.compare import assert_same_bag
 from tests.conftest import data_folder
 
@@ -31,7 +31,7 @@ def _plain(row):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     path = data_folder(folder)
     want = [_plain(r) for r in _duck(path).sql(BY_QUERY[name]).fetchall()]
     assert_same_bag(JOB_FOR[name](spark, path).collect(), want)
