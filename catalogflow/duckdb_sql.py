@@ -186,6 +186,177 @@ SELECT snapshot_date, store_appid,
 FROM parts
 WHERE regexp_replace(replace(part, '<strong>*</strong>', ''), '^\\s+|\\s+$', '', 'g') <> ''"""
 
+
+# Every attempt's body as records, whatever its status (no page choice, no cutoff).
+_ALL_ENTRIES = """
+entries AS (
+    SELECT snapshot_date, page, fetched_at, json_extract(body, '$."' || k || '"') AS rec
+    FROM (SELECT *, unnest(json_keys(body)) AS k FROM listing_pages
+          WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+)"""
+
+KEYED_JSON_ROWS = f"""WITH {_ALL_ENTRIES}
+SELECT snapshot_date, page, fetched_at, {", ".join(_field(f) for f in STATS_FIELDS)} FROM entries"""
+
+COERCE_MIXED_COLUMN = f"""WITH {_ALL_ENTRIES}
+SELECT snapshot_date, page, {_field("appid")}, {_field("score_rank")} FROM entries"""
+
+LAND_PAGES = f"""WITH {KEPT_RECORDS_CTE},
+good_entries AS (
+    SELECT snapshot_date, page, json_extract(body, '$."' || k || '"') AS rec
+    FROM (SELECT snapshot_date, page, body, unnest(json_keys(body)) AS k FROM pages
+          WHERE NOT failed AND json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+)
+SELECT snapshot_date, page, {", ".join(_field(f) for f in STATS_FIELDS)} FROM good_entries"""
+
+# Surrounding white space, Unicode spaces included.
+_STRIP = "regexp_replace({x}, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')"
+_OWNERS = "^\\s*([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+)\\s*\\.\\.\\s*([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+)\\s*$"
+
+
+def _owners_bound(col: str, idx: int) -> str:
+    pattern = _OWNERS.format()
+    return (f"CASE WHEN regexp_matches({col}, '{pattern}') "
+            f"THEN replace(regexp_extract({col}, '{pattern}', {idx}), ',', '')::BIGINT END")
+
+
+OWNERS_BOUNDS = f"""WITH {KEPT_RECORDS_CTE}
+SELECT snapshot_date, appid, owners, {_owners_bound("owners", 1)} AS owners_low, {_owners_bound("owners", 2)} AS owners_high
+FROM records"""
+
+APP_DAYS_CTE = KEPT_RECORDS_CTE + """,
+app_days AS (
+    SELECT * FROM records WHERE appid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, appid ORDER BY page) = 1
+)"""
+
+TOP_APPS_BY_OWNERS = f"""WITH {APP_DAYS_CTE},
+ranked AS (
+    SELECT snapshot_date, appid, positive, {_owners_bound("owners", 1)} AS owners_low FROM app_days
+)
+SELECT snapshot_date, rank::INT AS rank, appid, owners_low, positive FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_date
+                                 ORDER BY owners_low DESC NULLS LAST, positive DESC NULLS LAST, appid ASC NULLS LAST) AS rank
+    FROM ranked)
+WHERE rank <= 100"""
+
+PUBLISHER_APP_COUNTS = f"""WITH {APP_DAYS_CTE},
+named AS (SELECT snapshot_date, appid, ccu, {_STRIP.format(x="publisher")} AS publisher FROM app_days)
+SELECT snapshot_date, publisher, count(DISTINCT appid)::BIGINT AS apps, sum(ccu)::BIGINT AS ccu
+FROM named WHERE publisher IS NOT NULL AND publisher <> '' GROUP BY snapshot_date, publisher"""
+
+STATS_DAILY_CHANGES = f"""WITH {APP_DAYS_CTE},
+lagged AS (
+    SELECT appid, snapshot_date, positive, negative, ccu,
+           lag(snapshot_date) OVER w AS prev_date, lag(positive) OVER w AS pp, lag(negative) OVER w AS pn, lag(ccu) OVER w AS pc
+    FROM app_days WINDOW w AS (PARTITION BY appid ORDER BY snapshot_date)
+)
+SELECT appid, snapshot_date, prev_date, positive, ccu,
+       positive - pp AS positive_delta, negative - pn AS negative_delta, ccu - pc AS ccu_delta
+FROM lagged"""
+
+_INT_TEXT = "CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN try_cast({s} AS BIGINT) END"
+
+PRICE_CHANGE_EVENTS = f"""WITH {APP_DAYS_CTE},
+priced AS (
+    SELECT appid, snapshot_date,
+           {_INT_TEXT.format(s=_STRIP.format(x="price"))} AS new_price,
+           {_INT_TEXT.format(s=_STRIP.format(x="discount"))} AS new_discount
+    FROM app_days
+),
+lagged AS (
+    SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(new_price) OVER w AS old_price, lag(new_discount) OVER w AS old_discount
+    FROM priced WINDOW w AS (PARTITION BY appid ORDER BY snapshot_date)
+)
+SELECT appid, snapshot_date, prev_date, old_price, new_price, old_discount, new_discount FROM lagged
+WHERE prev_date IS NOT NULL AND (new_price IS DISTINCT FROM old_price OR new_discount IS DISTINCT FROM old_discount)"""
+
+APP_DIMENSION_HISTORY = f"""WITH {APP_DAYS_CTE},
+marked AS (
+    SELECT appid, snapshot_date, name, developer, publisher,
+           CASE WHEN lag(snapshot_date) OVER w IS NULL
+                  OR name IS DISTINCT FROM lag(name) OVER w
+                  OR developer IS DISTINCT FROM lag(developer) OVER w
+                  OR publisher IS DISTINCT FROM lag(publisher) OVER w THEN 1 ELSE 0 END AS starts
+    FROM app_days WINDOW w AS (PARTITION BY appid ORDER BY snapshot_date)
+),
+versioned AS (
+    SELECT *, sum(starts) OVER (PARTITION BY appid ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING) AS version FROM marked
+),
+versions AS (
+    SELECT appid, version, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
+           arg_min(name, snapshot_date) AS name, arg_min(developer, snapshot_date) AS developer,
+           arg_min(publisher, snapshot_date) AS publisher
+    FROM versioned GROUP BY appid, version
+)
+SELECT appid, valid_from, valid_to, name, developer, publisher,
+       version = max(version) OVER (PARTITION BY appid) AS is_current
+FROM versions"""
+
+LISTING_ARRIVALS_DEPARTURES = f"""WITH {KEPT_RECORDS_CTE},
+presence AS (SELECT DISTINCT snapshot_date, appid FROM records WHERE appid IS NOT NULL),
+steps AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+    FROM (SELECT DISTINCT snapshot_date FROM listing_pages)
+)
+SELECT s.snapshot_date, p.appid, 'arrived' AS change
+FROM steps s JOIN presence p ON p.snapshot_date = s.snapshot_date
+WHERE s.prev_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM presence q WHERE q.snapshot_date = s.prev_date AND q.appid = p.appid)
+UNION ALL
+SELECT s.snapshot_date, p.appid, 'departed' AS change
+FROM steps s JOIN presence p ON p.snapshot_date = s.prev_date
+WHERE NOT EXISTS (SELECT 1 FROM presence q WHERE q.snapshot_date = s.snapshot_date AND q.appid = p.appid)"""
+
+PAGE_FETCH_SUMMARY = f"""WITH {KEPT_RECORDS_CTE},
+per_page AS (
+    SELECT snapshot_date, page, count(*) AS attempts,
+           count(DISTINCT (status, fetched_at, body)) AS distinct_rows,
+           count(*) FILTER (WHERE NOT (status IS NULL OR status >= 400)) AS good,
+           count(*) FILTER (WHERE CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) > snapshot_date) AS late
+    FROM listing_pages GROUP BY snapshot_date, page
+),
+day AS (
+    SELECT snapshot_date, sum(attempts)::BIGINT AS attempts, count(*)::BIGINT AS pages,
+           count(*) FILTER (WHERE distinct_rows >= 2)::BIGINT AS refetched,
+           count(*) FILTER (WHERE good = 0)::BIGINT AS failed, sum(late)::BIGINT AS late
+    FROM per_page GROUP BY snapshot_date
+)
+SELECT d.snapshot_date, d.attempts, d.pages, d.refetched, d.failed, d.late,
+       (SELECT count(*) FROM kept k WHERE k.snapshot_date = d.snapshot_date)::BIGINT AS kept,
+       (SELECT count(*) FROM records r WHERE r.snapshot_date = d.snapshot_date)::BIGINT AS records
+FROM day d"""
+
+UNWRAP_ENVELOPE = """
+WITH ok AS (
+    SELECT snapshot_date, appid, requested_at, json_extract(body, '$."' || appid || '".data') AS data
+    FROM detail_responses
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+      AND json_type(json_extract(body, '$."' || appid || '".data')) = 'OBJECT'
+      AND json_extract(body, '$."' || appid || '".success')::VARCHAR = 'true'
+)
+SELECT snapshot_date, appid, requested_at,
+       CASE WHEN json_type(data, '$.store_appid') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(data, '$.store_appid')::VARCHAR AS BIGINT) END AS store_appid,
+       CASE WHEN json_type(data, '$.name') = 'VARCHAR' THEN json_extract_string(data, '$.name') END AS name,
+       CASE WHEN json_type(data, '$.type') = 'VARCHAR' THEN json_extract_string(data, '$.type') END AS type,
+       CASE WHEN json_type(data, '$.is_free') = 'BOOLEAN' THEN json_extract(data, '$.is_free')::VARCHAR = 'true' END AS is_free,
+       len(json_keys(data))::INT AS fields
+FROM ok"""
+
+RECORDS_TO_COLUMNS = """
+WITH ok AS (
+    SELECT snapshot_date, json_extract(body, '$."' || appid || '".data') AS data
+    FROM detail_responses
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+      AND json_type(json_extract(body, '$."' || appid || '".data')) = 'OBJECT'
+      AND json_extract(body, '$."' || appid || '".success')::VARCHAR = 'true'
+),
+totals AS (SELECT snapshot_date, count(*) AS n FROM ok GROUP BY snapshot_date),
+fields AS (SELECT snapshot_date, unnest(json_keys(data)) AS field FROM ok)
+SELECT f.snapshot_date, f.field, count(*)::BIGINT AS payloads, count(*) / any_value(t.n) AS share
+FROM fields f JOIN totals t USING (snapshot_date) GROUP BY f.snapshot_date, f.field"""
+
+
 # Job name -> the SQL stating its result.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
@@ -211,4 +382,18 @@ BY_QUERY = {
     "week_start": WEEK_START,
     "snapshot_labels": SNAPSHOT_LABELS,
     "language_support": LANGUAGE_SUPPORT,
+    "keyed_json_rows": KEYED_JSON_ROWS,
+    "coerce_mixed_column": COERCE_MIXED_COLUMN,
+    "land_pages": LAND_PAGES,
+    "stream_land_pages": LAND_PAGES,
+    "owners_bounds": OWNERS_BOUNDS,
+    "top_apps_by_owners": TOP_APPS_BY_OWNERS,
+    "publisher_app_counts": PUBLISHER_APP_COUNTS,
+    "stats_daily_changes": STATS_DAILY_CHANGES,
+    "price_change_events": PRICE_CHANGE_EVENTS,
+    "app_dimension_history": APP_DIMENSION_HISTORY,
+    "listing_arrivals_departures": LISTING_ARRIVALS_DEPARTURES,
+    "page_fetch_summary": PAGE_FETCH_SUMMARY,
+    "unwrap_envelope": UNWRAP_ENVELOPE,
+    "records_to_columns": RECORDS_TO_COLUMNS,
 }
