@@ -14,12 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow import tables
-from catalogflow.functions.labels import day_label, table_suffix, week_start
+from catalogflow.functions.labels import day_label, table_suffix, utc_date, week_start
 from catalogflow.operators import catalog_stats, incremental, listing_stats, payloads, unnest
 from catalogflow.operators.ordering import number_rows
-from catalogflow.schemas import STATS_COLUMNS
-from catalogflow.sources import listing, scans
-from catalogflow.sources.responses import classify_responses
+from catalogflow.plans import weekly
+from catalogflow.plans.current import CurrentTable
+from catalogflow.plans.daily import DailyStore, key_lists, landed_pages, run_daily
+from catalogflow.plans.ledger import Ledger
+from catalogflow.plans.scheduled import run_scheduled
+from catalogflow.schemas import CATALOG_COLUMNS, STATS_COLUMNS
+from catalogflow.sources import landing, listing, scans, sinks
+from catalogflow.sources.responses import classify_responses, with_payload
+from catalogflow.sources.sinks import JdbcTableSink, ParquetTableSink
+from catalogflow.streaming import jobs as streams
+from catalogflow.workspace import new_run_dir
 
 # The week the weekly lookup was interrupted in, as the tables describe it.
 RESUME_WEEK = dt.date(2026, 12, 7)
@@ -84,8 +92,6 @@ def sorted_key_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing day: attempts, pages, refetched and failed pages, late arrivals, kept pages, records."""
-    from catalogflow.functions.labels import utc_date
-
     attempts = tables.listing_pages(spark, folder)
     per_page = attempts.groupBy("snapshot_date", "page").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -199,8 +205,6 @@ def record_to_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every ok payload's 33 catalogue columns as text, in the form catalogue batches are landed in."""
-    from catalogflow.sources.responses import with_payload
-
     ok = with_payload(_classified(spark, folder).where(F.col("outcome") == "ok"))
     return payloads.stringify_columns(ok, keep=["snapshot_date", "appid", "requested_at"])
 
@@ -383,16 +387,11 @@ CATALOG_PUBLISH_WEEK = dt.date(2026, 11, 30)
 
 
 def _daily_store(run: str):
-    from catalogflow.plans.daily import DailyStore
-
     return DailyStore(pages_path=f"{run}/landing/pages", key_lists_path=f"{run}/key_lists")
 
 
 def _weekly_store(spark: SparkSession, run: str, folder: str):
-    from catalogflow.plans.ledger import Ledger
-    from catalogflow.plans.weekly import WeeklyStore
-
-    return WeeklyStore(
+    return weekly.WeeklyStore(
         catalog_path=f"{run}/landing/catalog",
         ledger=Ledger(spark, f"{run}/ledger", seed_folder=folder),
         earlier_landings=(tables.catalog_batches_path(folder),),
@@ -400,8 +399,6 @@ def _weekly_store(spark: SparkSession, run: str, folder: str):
 
 
 def _parquet_sink(spark: SparkSession, run: str):
-    from catalogflow.sources.sinks import ParquetTableSink
-
     return ParquetTableSink(spark, f"{run}/published")
 
 
@@ -415,9 +412,6 @@ def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     Each date is its own run; a date without kept pages is refused and publishes nothing.
     """
-    from catalogflow.plans.daily import run_daily
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "daily_stats")
     attempts = tables.listing_pages(spark, folder)
     days = _days_with_kept_pages(attempts)
@@ -426,10 +420,6 @@ def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Land every good page's records per (date, page), with no cutoff, and read them back."""
-    from catalogflow.plans.daily import landed_pages
-    from catalogflow.sources import landing
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "land_pages")
     store = _daily_store(run)
     good = listing.select_pages(tables.listing_pages(spark, folder)).where(~F.col("failed"))
@@ -439,10 +429,6 @@ def land_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_key_list(spark: SparkSession, folder: str) -> DataFrame:
     """Save each day's sorted key list as that day's partition and read the lists back."""
-    from catalogflow.plans.daily import key_lists
-    from catalogflow.sources import landing
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "save_key_list")
     store = _daily_store(run)
     landing.save_key_lists(key_lists(daily_records(spark, folder)), store.key_lists_path)
@@ -455,8 +441,6 @@ def jdbc_overwrite(spark: SparkSession, folder: str, day: dt.date = STATS_PUBLIS
     The database URL comes from the ``spark.catalogflow.jdbc.url`` setting; without it, Spark's
     bundled in-memory Derby database is used.
     """
-    from catalogflow.sources.sinks import JdbcTableSink
-
     url = spark.conf.get(JDBC_URL_SETTING, None) or EMBEDDED_JDBC_URL
     attempts = tables.listing_pages(spark, folder).where(F.col("snapshot_date") == F.lit(day))
     rows = listing.kept_records(attempts).select(*STATS_COLUMNS)
@@ -468,9 +452,6 @@ def jdbc_overwrite(spark: SparkSession, folder: str, day: dt.date = STATS_PUBLIS
 
 def publish_tables(spark: SparkSession, folder: str, week: dt.date = CATALOG_PUBLISH_WEEK) -> DataFrame:
     """Publish the five catalogue frames suffixed with one week, then count them back."""
-    from catalogflow.sources import sinks
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "publish_tables")
     sink = _parquet_sink(spark, run)
     frames = unnest.normalize_catalog(_landed(spark, folder))
@@ -483,23 +464,18 @@ def _ledger_weeks(spark: SparkSession, folder: str) -> list[dt.date]:
 
 
 def _resume_all_weeks(spark: SparkSession, folder: str, name: str):
-    from catalogflow.plans.weekly import resume_ingest
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, name)
     store = _weekly_store(spark, run, folder)
     responses = tables.detail_responses(spark, folder)
     for week in _ledger_weeks(spark, folder):
-        resume_ingest(spark, week, responses, store)
+        weekly.resume_ingest(spark, week, responses, store)
     return store
 
 
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Resume every week from its latest checkpoint; returns the key rows landed."""
-    from catalogflow.plans.weekly import own_landed
-
     store = _resume_all_weeks(spark, folder, "resume_ingest")
-    return own_landed(spark, store).select(
+    return weekly.own_landed(spark, store).select(
         "snapshot_date", "requested_appid", "outcome",
         F.col("resolved_appid").alias("store_appid"), F.col("resolved_name").alias("name"), "batch",
     )
@@ -507,21 +483,15 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The resumed weeks' landed batches in the landed text form."""
-    from catalogflow.plans.weekly import own_landed
-    from catalogflow.schemas import CATALOG_COLUMNS
-
     store = _resume_all_weeks(spark, folder, "land_batches")
-    return own_landed(spark, store).select("snapshot_date", "requested_appid", "batch", *CATALOG_COLUMNS)
+    return weekly.own_landed(spark, store).select("snapshot_date", "requested_appid", "batch", *CATALOG_COLUMNS)
 
 
 def append_checkpoint(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
     """Resume the interrupted week, then read the ledger back with each entry's list size."""
-    from catalogflow.plans.weekly import resume_ingest as resume
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "append_checkpoint")
     store = _weekly_store(spark, run, folder)
-    resume(spark, week, tables.detail_responses(spark, folder), store)
+    weekly.resume_ingest(spark, week, tables.detail_responses(spark, folder), store)
     entries = store.ledger.entries()
     sizes = incremental.list_sizes(store.ledger.saved_keys())
     out = entries.join(sizes, entries["pending_path"] == sizes["list_path"], "left")
@@ -530,12 +500,9 @@ def append_checkpoint(spark: SparkSession, folder: str, week: dt.date = RESUME_W
 
 def weekly_catalog(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
     """Resume the interrupted week and publish its five tables over all landed weeks."""
-    from catalogflow.plans.weekly import run_weekly
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "weekly_catalog")
     store = _weekly_store(spark, run, folder)
-    return run_weekly(
+    return weekly.run_weekly(
         spark, week, tables.detail_responses(spark, folder), store, _parquet_sink(spark, run),
         publish_with_pending=True,
     )
@@ -543,9 +510,6 @@ def weekly_catalog(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK
 
 def run_both_flows(spark: SparkSession, folder: str, run_date: dt.date = RESUME_WEEK) -> DataFrame:
     """The scheduled run for one date: daily stats, then the weekly catalogue on a Monday."""
-    from catalogflow.plans.scheduled import run_scheduled
-    from catalogflow.workspace import new_run_dir
-
     run = new_run_dir(spark, "run_both_flows")
     return run_scheduled(
         spark, run_date, tables.listing_pages(spark, folder), tables.detail_responses(spark, folder),
@@ -556,9 +520,6 @@ def run_both_flows(spark: SparkSession, folder: str, run_date: dt.date = RESUME_
 
 def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every landed week, one after another, into a current table keyed by app id."""
-    from catalogflow.plans.current import CurrentTable
-    from catalogflow.workspace import new_run_dir
-
     current = CurrentTable(spark, new_run_dir(spark, "latest_catalog_state"))
     landed = _landed(spark, folder)
     weeks = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())
@@ -570,28 +531,16 @@ def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streaming ------------------------------------------------------------------------------------
 
 def stream_land_pages(spark: SparkSession, folder: str) -> DataFrame:
-    from catalogflow.streaming import jobs as sj
-    from catalogflow.workspace import new_run_dir
-
-    return sj.stream_land_pages(spark, folder, new_run_dir(spark, "stream_land_pages"), "listing_pages.parquet")
+    return streams.stream_land_pages(spark, folder, new_run_dir(spark, "stream_land_pages"), "listing_pages.parquet")
 
 
 def stream_response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    from catalogflow.streaming import jobs as sj
-    from catalogflow.workspace import new_run_dir
-
-    return sj.stream_response_outcomes(spark, folder, new_run_dir(spark, "stream_response_outcomes"), "detail_responses.parquet")
+    return streams.stream_response_outcomes(spark, folder, new_run_dir(spark, "stream_response_outcomes"), "detail_responses.parquet")
 
 
 def stream_throttle_windows(spark: SparkSession, folder: str) -> DataFrame:
-    from catalogflow.streaming import jobs as sj
-    from catalogflow.workspace import new_run_dir
-
-    return sj.stream_throttle_windows(spark, folder, new_run_dir(spark, "stream_throttle_windows"), "detail_responses.parquet")
+    return streams.stream_throttle_windows(spark, folder, new_run_dir(spark, "stream_throttle_windows"), "detail_responses.parquet")
 
 
 def stream_explode_genres(spark: SparkSession, folder: str) -> DataFrame:
-    from catalogflow.streaming import jobs as sj
-    from catalogflow.workspace import new_run_dir
-
-    return sj.stream_explode_genres(spark, folder, new_run_dir(spark, "stream_explode_genres"), "catalog_batches.parquet")
+    return streams.stream_explode_genres(spark, folder, new_run_dir(spark, "stream_explode_genres"), "catalog_batches.parquet")
