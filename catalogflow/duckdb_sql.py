@@ -357,6 +357,57 @@ SELECT f.snapshot_date, f.field, count(*)::BIGINT AS payloads, count(*) / any_va
 FROM fields f JOIN totals t USING (snapshot_date) GROUP BY f.snapshot_date, f.field"""
 
 
+LOOKUP_WITH_FALLBACK = f"""WITH {CLASSIFIED_CTE.rstrip()},
+{LATEST_ENTRY_CTE.strip()},
+keys AS (
+    SELECT k.appid, k.name FROM latest l JOIN saved_keys k ON k.list_path = l.pending_path
+    WHERE l.snapshot_date = DATE '2026-12-07'
+),
+decided AS (
+    SELECT c.appid,
+           arg_max(struct_pack(outcome := c.outcome, body := r.body),
+                   (c.requested_at, CASE c.outcome WHEN 'ok' THEN 3 WHEN 'unavailable' THEN 2 ELSE 1 END)) AS d
+    FROM classified c JOIN detail_responses r
+      ON r.snapshot_date = c.snapshot_date AND r.appid = c.appid AND r.requested_at = c.requested_at
+     AND r.status IS NOT DISTINCT FROM c.status
+    WHERE c.snapshot_date = DATE '2026-12-07' AND c.outcome IN ('ok', 'unavailable', 'malformed')
+    GROUP BY c.appid
+),
+joined AS (
+    SELECT k.appid, k.name, d.d.outcome AS outcome,
+           CASE WHEN d.d.outcome = 'ok' THEN json_extract(d.d.body, '$."' || k.appid || '".data') END AS data
+    FROM keys k LEFT JOIN decided d ON d.appid = k.appid
+)
+SELECT appid AS requested_appid, coalesce(outcome, 'pending') AS outcome,
+       CASE WHEN outcome = 'ok' THEN CASE WHEN json_type(data, '$.store_appid') IN ('BIGINT', 'UBIGINT')
+                                          THEN try_cast(json_extract(data, '$.store_appid')::VARCHAR AS BIGINT) END
+            ELSE appid END AS store_appid,
+       CASE WHEN outcome = 'ok' THEN CASE WHEN json_type(data, '$.name') = 'VARCHAR' THEN json_extract_string(data, '$.name') END
+            ELSE name END AS name
+FROM joined"""
+
+PENDING_KEYS = f"""WITH {KEPT_RECORDS_CTE},
+finished AS (SELECT DISTINCT {_ID_BY_VALUE} AS appid FROM catalog_batches WHERE snapshot_date = DATE '2026-12-07')
+SELECT r.appid, r.name FROM records r
+WHERE r.snapshot_date = DATE '2026-12-07'
+  AND NOT EXISTS (SELECT 1 FROM finished f WHERE f.appid IS NOT DISTINCT FROM r.appid)"""
+
+INGEST_COVERAGE = f"""WITH {KEPT_RECORDS_CTE},
+{LATEST_ENTRY_CTE.strip()},
+weeks AS (SELECT snapshot_date FROM catalog_batches UNION SELECT snapshot_date FROM ingest_ledger),
+landed AS (
+    SELECT snapshot_date, count(*) AS landed_rows, count(*) FILTER (WHERE type IS NULL OR type = 'nan') AS stub_rows
+    FROM catalog_batches GROUP BY snapshot_date
+),
+keyed AS (SELECT snapshot_date, count(*) AS key_rows FROM records GROUP BY snapshot_date),
+pending AS (
+    SELECT l.snapshot_date, coalesce(s.n, 0) AS pending_keys FROM latest l LEFT JOIN sizes s ON s.list_path = l.pending_path
+)
+SELECT w.snapshot_date, coalesce(k.key_rows, 0)::BIGINT AS key_rows, coalesce(d.landed_rows, 0)::BIGINT AS landed_rows,
+       coalesce(d.stub_rows, 0)::BIGINT AS stub_rows, coalesce(p.pending_keys, 0)::BIGINT AS pending_keys
+FROM weeks w LEFT JOIN landed d USING (snapshot_date) LEFT JOIN keyed k USING (snapshot_date) LEFT JOIN pending p USING (snapshot_date)"""
+
+
 # Job name -> the SQL stating its result.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
@@ -396,4 +447,7 @@ BY_QUERY = {
     "page_fetch_summary": PAGE_FETCH_SUMMARY,
     "unwrap_envelope": UNWRAP_ENVELOPE,
     "records_to_columns": RECORDS_TO_COLUMNS,
+    "lookup_with_fallback": LOOKUP_WITH_FALLBACK,
+    "pending_keys": PENDING_KEYS,
+    "ingest_coverage": INGEST_COVERAGE,
 }
