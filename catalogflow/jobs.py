@@ -519,12 +519,13 @@ def run_both_flows(spark: SparkSession, folder: str, run_date: dt.date = RESUME_
 
 
 def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert every landed week, one after another, into a current table keyed by app id."""
+    """Upsert every landed week into a current table keyed by app id and read it back.
+
+    The merge keeps, per app, the newest real record, so one upsert of all weeks equals upserting
+    them one by one, in any order.
+    """
     current = CurrentTable(spark, new_run_dir(spark, "latest_catalog_state"))
-    landed = _landed(spark, folder)
-    weeks = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())
-    for week in weeks:
-        current.upsert(landed.where(F.col("snapshot_date") == F.lit(week)))
+    current.upsert(_landed(spark, folder))
     return current.read()
 
 

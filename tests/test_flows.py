@@ -259,3 +259,16 @@ def test_publishing_a_week_leaves_other_weeks_tables(spark):
     run_weekly(spark, WEEK, responses, store, sink, True).collect()
     assert sink.read("catalog_raw_2026_11_30").count() == first["catalog_raw_2026_11_30"]
     assert sink.read("catalog_raw_2026_12_07").count() >= first["catalog_raw_2026_11_30"]
+
+
+def test_current_table_upserts_are_idempotent_and_order_free(spark):
+    from catalogflow.plans.current import CurrentTable
+
+    path = data_folder("odd")
+    landed = jobs._landed(spark, path)
+    weeks = sorted(r[0] for r in landed.select("snapshot_date").distinct().collect())
+    one_by_one = CurrentTable(spark, new_run_dir(spark, "test-current"))
+    for week in reversed(weeks):
+        one_by_one.upsert(landed.where(F.col("snapshot_date") == week))
+    one_by_one.upsert(landed.where(F.col("snapshot_date") == weeks[0]))
+    assert_same_bag(one_by_one.read().collect(), expected.latest_catalog_state(path))
