@@ -272,3 +272,18 @@ def test_current_table_upserts_are_idempotent_and_order_free(spark):
         one_by_one.upsert(landed.where(F.col("snapshot_date") == week))
     one_by_one.upsert(landed.where(F.col("snapshot_date") == weeks[0]))
     assert_same_bag(one_by_one.read().collect(), expected.latest_catalog_state(path))
+
+
+def test_a_stop_between_saving_the_list_and_logging_the_entry_keeps_one_list(spark):
+    from catalogflow.plans.ledger import Ledger
+
+    path = data_folder("sf0.001")
+    root = new_run_dir(spark, "test-ledger")
+    pending = spark.createDataFrame([(1, "a"), (2, "b")], "appid bigint, name string")
+    first = Ledger(spark, root, seed_folder=path).append(WEEK, pending, 3)
+    # Simulate the stop: a ledger holding that saved list but not the entry naming it.
+    retry = Ledger(spark, root + "-retry", seed_folder=path)
+    spark.read.parquet(f"{root}/saved_keys").write.partitionBy("list_seq").parquet(retry.lists_path)
+    second = retry.append(WEEK, pending, 3)
+    assert second["seq"] == first["seq"]
+    assert retry.saved_keys().where(F.col("list_path") == second["pending_path"]).count() == 2
