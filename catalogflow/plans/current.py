@@ -22,7 +22,15 @@ class CurrentTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.version = 0
+        self.version = self._stored_version()
+
+    def _stored_version(self) -> int:
+        """The newest version already written under the root, 0 when there is none."""
+        try:
+            newest = self.spark.read.parquet(self.root).agg(F.max("version")).collect()[0][0]
+        except AnalysisException:
+            return 0
+        return int(newest or 0)
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"

@@ -287,3 +287,16 @@ def test_a_stop_between_saving_the_list_and_logging_the_entry_keeps_one_list(spa
     second = retry.append(WEEK, pending, 3)
     assert second["seq"] == first["seq"]
     assert retry.saved_keys().where(F.col("list_path") == second["pending_path"]).count() == 2
+
+
+def test_current_table_continues_from_its_stored_version(spark):
+    from catalogflow.plans.current import CurrentTable
+
+    path = data_folder("sf0.001")
+    root = new_run_dir(spark, "test-current-reopen")
+    landed = jobs._landed(spark, path)
+    CurrentTable(spark, root).upsert(landed.where(F.col("snapshot_date") == dt.date(2026, 11, 16)))
+    reopened = CurrentTable(spark, root)
+    assert reopened.version == 1
+    reopened.upsert(landed.where(F.col("snapshot_date") != dt.date(2026, 11, 16)))
+    assert_same_bag(CurrentTable(spark, root).read().collect(), expected.latest_catalog_state(path))
