@@ -123,33 +123,26 @@ def fallback_columns(looked_up: DataFrame) -> DataFrame:
 def landed_text_columns(looked_up: DataFrame) -> DataFrame:
     """The 33 declared catalogue columns in landed text form, for every decided key row.
 
-    ok rows render their payload fields; stubs carry the key's name (``None`` when missing) and id,
-    every other column ``nan``. Pending rows are dropped: they land nothing.
+    ok rows render their payload fields (:func:`stringify_columns`); stubs carry the key's name
+    (``None`` when missing) and id, every other column ``nan``. Pending rows are dropped: they
+    land nothing. ``resolved_appid`` and ``resolved_name`` keep the typed id and name landed.
     """
-    decided = looked_up.where(F.col("outcome") != PENDING)
-    ok = F.col("outcome") == OK
+    base = looked_up.where(F.col("outcome") != PENDING)
     m = F.col("payload")
-    # Stage the work: pick each field once, serialise it once, then render from those columns.
-    fields = decided.select(
-        "snapshot_date", "requested_appid", "key_name", "outcome",
+    ok = F.col("outcome") == OK
+    with_resolved = base.select(
+        "snapshot_date", "requested_appid", "key_name", "outcome", "payload",
         F.when(ok, variant_int(_field(m, "store_appid"), "$", "bigint")).otherwise(F.col("requested_appid")).alias("resolved_appid"),
         F.when(ok, variant_string(_field(m, "name"), "$", numbers_as_text=False)).otherwise(F.col("key_name")).alias("resolved_name"),
-        *[_field(m, c).alias(f"_f_{c}") for c in CATALOG_COLUMNS],
-    )
-    texts = fields.select("*", *[F.to_json(F.col(f"_f_{c}")).alias(f"_j_{c}") for c in CATALOG_COLUMNS])
-    cols = []
-    for c in CATALOG_COLUMNS:
-        rendered = legacy_text(F.col(f"_f_{c}"), F.col(f"_j_{c}"))
-        if c == "name":
-            stub = F.coalesce(F.col("key_name"), F.lit("None"))
-        elif c == "store_appid":
-            stub = F.col("requested_appid").cast("string")
-        else:
-            stub = F.lit("nan")
-        cols.append(F.when(ok, rendered).otherwise(stub).alias(c))
-    return texts.select(
-        "snapshot_date", "requested_appid", "key_name", "outcome", *cols, "resolved_appid", "resolved_name"
     )
+    keep = ["snapshot_date", "requested_appid", "key_name", "outcome", "resolved_appid", "resolved_name"]
+    rendered = stringify_columns(with_resolved, keep=keep)
+    stubs = {
+        "name": F.coalesce(F.col("key_name"), F.lit("None")),
+        "store_appid": F.col("requested_appid").cast("string"),
+    }
+    cols = [F.when(ok, F.col(c)).otherwise(stubs.get(c, F.lit("nan"))).alias(c) for c in CATALOG_COLUMNS]
+    return rendered.select("snapshot_date", "requested_appid", "key_name", "outcome", *cols, "resolved_appid", "resolved_name")
 
 
 def throttle_report(classified: DataFrame, minutes: int = 5, limit: int = 200) -> DataFrame:
