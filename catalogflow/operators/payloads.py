@@ -63,15 +63,18 @@ def records_to_columns(classified: DataFrame) -> DataFrame:
     )
 
 
-def legacy_text(v: Column, json_text: Column) -> Column:
+def legacy_text(v: Column, json_text: Column, text_nulls: bool = True) -> Column:
     """Render one payload field the way landed batches store it, given the field and its JSON text.
 
     Absent gives ``nan``; JSON null gives ``None``; booleans give ``True``/``False``; numbers give
-    their text; strings stay unchanged; objects and arrays give JSON text.
+    their text; strings stay unchanged; objects and arrays give JSON text. With ``text_nulls``
+    off, absent fields and JSON nulls are SQL NULL instead.
     """
+    missing = F.lit("nan") if text_nulls else F.lit(None).cast("string")
+    null = F.lit("None") if text_nulls else F.lit(None).cast("string")
     return (
-        F.when(v.isNull(), F.lit("nan"))
-        .when(json_text == "null", F.lit("None"))
+        F.when(v.isNull(), missing)
+        .when(json_text == "null", null)
         .when(json_text == "true", F.lit("True"))
         .when(json_text == "false", F.lit("False"))
         .when(json_text.startswith('"'), F.try_variant_get(v, "$", "string"))
@@ -79,7 +82,9 @@ def legacy_text(v: Column, json_text: Column) -> Column:
     )
 
 
-def stringify_columns(with_payloads: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+def stringify_columns(
+    with_payloads: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None, text_nulls: bool = True
+) -> DataFrame:
     """Every listed payload field as text in the landed form (see :func:`legacy_text`).
 
     Each field is picked once and serialised once in its own projection, then rendered.
@@ -89,7 +94,7 @@ def stringify_columns(with_payloads: DataFrame, columns: list[str] | None = None
     m = F.col("payload")
     fields = with_payloads.select(*keep, *[_field(m, c).alias(f"_f_{c}") for c in columns])
     texts = fields.select("*", *[F.to_json(F.col(f"_f_{c}")).alias(f"_j_{c}") for c in columns])
-    return texts.select(*keep, *[legacy_text(F.col(f"_f_{c}"), F.col(f"_j_{c}")).alias(c) for c in columns])
+    return texts.select(*keep, *[legacy_text(F.col(f"_f_{c}"), F.col(f"_j_{c}"), text_nulls).alias(c) for c in columns])
 
 
 def lookup_with_fallback(keys: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -151,14 +151,20 @@ def run_weekly(
     store: WeeklyStore,
     sink,
     publish_with_pending: bool = False,
+    only_this_week: bool = False,
 ) -> DataFrame:
     """Resume and land the week, then publish ``catalog_{raw,price,metacritic,categories,genres}``.
 
-    Returns one row per published table with its row count, read back from the sink.
+    The tables hold every landed week, as one bag, unless ``only_this_week`` asks for the week
+    alone (its partition is then the only one read). Returns one row per published table with its
+    row count, read back from the sink.
     """
     resume_ingest(spark, week, responses, store)
     if not publish_with_pending and pending_after(spark, week, store) > 0:
         raise KeysPending(f"keys still pending for week {week.isoformat()}; pass publish_with_pending to publish anyway")
-    frames = unnest.normalize_catalog(all_landed(spark, store))
+    landed = all_landed(spark, store)
+    if only_this_week:
+        landed = landed.where(F.col("snapshot_date") == F.lit(week))
+    frames = unnest.normalize_catalog(landed)
     names = sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_")
     return sinks.published_counts(sink, names)

@@ -300,3 +300,27 @@ def test_current_table_continues_from_its_stored_version(spark):
     assert reopened.version == 1
     reopened.upsert(landed.where(F.col("snapshot_date") != dt.date(2026, 11, 16)))
     assert_same_bag(CurrentTable(spark, root).read().collect(), expected.latest_catalog_state(path))
+
+
+def test_weekly_can_publish_its_week_alone(spark):
+    from catalogflow.plans.weekly import run_weekly
+
+    path = data_folder("sf0.001")
+    run = new_run_dir(spark, "test-one-week")
+    store = jobs._weekly_store(spark, run, path)
+    sink = sinks.ParquetTableSink(spark, f"{run}/published")
+    got = {r["table_name"]: r["rows"] for r in run_weekly(
+        spark, dt.date(2026, 11, 30), tables.detail_responses(spark, path), store, sink, True, only_this_week=True).collect()}
+    assert got["catalog_raw_2026_11_30"] == len(expected.scan_snapshot(path))
+
+
+def test_stringified_payloads_can_keep_real_nulls(spark):
+    from catalogflow.operators.payloads import stringify_columns
+
+    # A made-up payload: one field null, one boolean, most absent.
+    df = spark.createDataFrame([('{"type": null, "is_free": true}',)], "b string").selectExpr(
+        "try_variant_get(parse_json(b), '$', 'map<string,variant>') AS payload")
+    legacy = stringify_columns(df, ["type", "is_free", "name"]).collect()[0]
+    plain = stringify_columns(df, ["type", "is_free", "name"], text_nulls=False).collect()[0]
+    assert tuple(legacy) == ("None", "True", "nan")
+    assert tuple(plain) == (None, "True", None)
