@@ -64,6 +64,7 @@ def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of each day's kept pages: the rows of the daily stats snapshot, with date and page."""
     return listing.kept_records(tables.listing_pages(spark, folder))
 
 
@@ -141,40 +142,49 @@ def snapshot_labels(spark: SparkSession, folder: str) -> DataFrame:
 # ---- listing analytics ------------------------------------------------------------------------
 
 def stats_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and day: review and player counts and their change since the app's previous listed day."""
     return listing_stats.stats_daily_changes(_app_days(spark, folder))
 
 
 def listing_arrivals_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps that arrive in or drop out of the listing from one listing date to the next."""
     attempts = tables.listing_pages(spark, folder)
     presence = listing.kept_records(attempts).where(F.col("appid").isNotNull()).select("snapshot_date", "appid").distinct()
     return listing_stats.listing_changes(presence, attempts.select("snapshot_date"))
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app and day, a row when price or discount differs from the app's previous listed day."""
     return listing_stats.price_change_events(_app_days(spark, folder))
 
 
 def owners_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The owners range text of every kept record as numeric lower and upper bounds."""
     return listing_stats.owners_bounds(daily_records(spark, folder))
 
 
 def top_apps_by_ccu(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 100 apps with the most concurrent players."""
     return listing_stats.top_apps_by_ccu(_app_days(spark, folder))
 
 
 def top_apps_by_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 100 most-owned apps, by the lower bound of their owners range."""
     return listing_stats.top_apps_by_owners(_app_days(spark, folder))
 
 
 def publisher_app_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and publisher: distinct listed apps and the sum of their concurrent players."""
     return listing_stats.publisher_app_counts(_app_days(spark, folder))
 
 
 def app_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A slowly changing history of each app's name, developer and publisher, one row per version."""
     return listing_stats.app_dimension_history(_app_days(spark, folder))
 
 
 def approx_distinct_publishers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing day, an estimate of the distinct publishers listed (0 without kept pages)."""
     attempts = tables.listing_pages(spark, folder)
     kept = listing.kept_pages(attempts)
     recs = listing.decode_records(kept, ["snapshot_date"])
@@ -188,18 +198,22 @@ def approx_distinct_publishers(spark: SparkSession, folder: str) -> DataFrame:
 # ---- store responses --------------------------------------------------------------------------
 
 def classify_responses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every store response with its outcome: ok, unavailable, malformed, throttled or error."""
     return _classified(spark, folder).select("snapshot_date", "appid", "requested_at", "status", "outcome")
 
 
 def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """The payload of each ok store response, with its key fields typed."""
     return payloads.unwrap_envelope(_classified(spark, folder))
 
 
 def records_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, every top-level payload field name with how many ok payloads carry it."""
     return payloads.records_to_columns(_classified(spark, folder))
 
 
 def record_to_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ok payload transposed into one (field, value) row per top-level field."""
     return payloads.record_to_pairs(_classified(spark, folder))
 
 
@@ -210,10 +224,12 @@ def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decisive_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and requested id: responses, rate-limit replies and the decisive outcome with its time."""
     return incremental.decide_responses(_classified(spark, folder)).drop("body")
 
 
 def throttle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and rate-limit replies per five-minute window, flagged above 200 requests."""
     return payloads.throttle_report(_classified(spark, folder))
 
 
@@ -233,19 +249,23 @@ def lookup_with_fallback(spark: SparkSession, folder: str, week: dt.date = RESUM
 # ---- checkpoints and batches --------------------------------------------------------------------
 
 def latest_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the last ledger entry written and the size of the key list it names."""
     return incremental.latest_checkpoint_with_size(tables.ingest_ledger(spark, folder), tables.saved_keys(spark, folder))
 
 
 def batch_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the pending keys of the latest checkpoint and the batches of 100 they need."""
     return incremental.batch_count(tables.ingest_ledger(spark, folder), tables.saved_keys(spark, folder))
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's pending keys in key order, numbered and cut into batches from the checkpoint's batch."""
     keys = incremental.resume_lists(tables.ingest_ledger(spark, folder), tables.saved_keys(spark, folder))
     return incremental.assign_batches(keys).select("snapshot_date", "position", "appid", "name", "batch")
 
 
 def accumulate_done(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row's week, batch and app id: the keys each batch finished, stubs included."""
     return incremental.finished_ids(_landed(spark, folder))
 
 
@@ -257,6 +277,7 @@ def pending_keys(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK)
 
 
 def ingest_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: listed keys, landed rows, stub rows and keys still pending."""
     recs = daily_records(spark, folder)
     key_rows = recs.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("key_rows"))
     latest = incremental.latest_checkpoint_with_size(tables.ingest_ledger(spark, folder), tables.saved_keys(spark, folder))
@@ -266,69 +287,85 @@ def ingest_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---- catalogue scans and counts -------------------------------------------------------------------
 
 def scan_declared(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed catalogue by its 33 declared text columns, values unchanged."""
     return scans.scan_declared(spark, tables.catalog_batches_path(folder))
 
 
 def scan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed week of the catalogue as one bag, each row with its week."""
     return scans.scan_history(spark, tables.catalog_batches_path(folder))
 
 
 def scan_snapshot(spark: SparkSession, folder: str, week: dt.date = dt.date(2026, 11, 30)) -> DataFrame:
+    """One landed week of the catalogue with its batch numbers; other weeks are pruned at the scan."""
     return scans.scan_snapshot(spark, week, tables.catalog_batches_path(folder))
 
 
 def scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed catalogue's stored schema, merged over all files: one row per column."""
     df = scans.scan_inferred(spark, tables.catalog_batches_path(folder))
     return scans.schema_report(spark, df)
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of landed catalogue rows over all weeks."""
     return scans.scan_history(spark, tables.catalog_batches_path(folder)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 # ---- catalogue unnesting and analytics -------------------------------------------------------------
 
 def unnest_price(spark: SparkSession, folder: str) -> DataFrame:
+    """One price row per landed row: price_overview as six typed columns."""
     return unnest.unnest_price(_landed(spark, folder))
 
 
 def unnest_metacritic(spark: SparkSession, folder: str) -> DataFrame:
+    """One review-score row per landed row: metacritic as score and url."""
     return unnest.unnest_metacritic(_landed(spark, folder))
 
 
 def explode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per category element of each landed row."""
     return unnest.explode_categories(_landed(spark, folder))
 
 
 def explode_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per genre element of each landed row, the genre id converted to an integer."""
     return unnest.explode_genres(_landed(spark, folder))
 
 
 def unnest_price_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """As unnest_price, reading each cell as the Python literal it was printed from."""
     return unnest.unnest_price_repaired(_landed(spark, folder))
 
 
 def unnest_metacritic_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """As unnest_metacritic, reading each cell as the Python literal it was printed from."""
     return unnest.unnest_metacritic_repaired(_landed(spark, folder))
 
 
 def explode_categories_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """As explode_categories, reading each cell as the Python literal it was printed from."""
     return unnest.explode_categories_repaired(_landed(spark, folder))
 
 
 def dlc_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed app's downloadable-content ids, one row per link."""
     return unnest.dlc_links(_landed(spark, folder))
 
 
 def release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed app's release_date as a coming-soon flag, the date text and a real date."""
     return unnest.release_dates(_landed(spark, folder))
 
 
 def platform_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed app's platforms as three operating-system support flags."""
     return unnest.platform_flags(_landed(spark, folder))
 
 
 def language_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed app's supported languages, one row per language, with full audio flagged."""
     return unnest.language_support(_landed(spark, folder))
 
 
@@ -340,38 +377,47 @@ def normalize_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_app_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and genre: distinct apps and genre elements."""
     return catalog_stats.genre_app_counts(_landed(spark, folder))
 
 
 def category_app_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and category: distinct apps and category elements."""
     return catalog_stats.category_app_counts(_landed(spark, folder))
 
 
 def dlc_counts_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and game: distinct DLC ids, ranked within the week."""
     return catalog_stats.dlc_counts_by_game(_landed(spark, folder))
 
 
 def catalog_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, week and tracked field: a row when the field changed since the app's previous week."""
     return catalog_stats.catalog_field_changes(_landed(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed batch, the columns missing from its file (SQL NULL in every row)."""
     return catalog_stats.schema_drift_report(scans.scan_inferred(spark, tables.catalog_batches_path(folder)))
 
 
 def legacy_literal_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and nested column: non-empty cells and those the plain JSON reading voids."""
     return catalog_stats.legacy_literal_audit(_landed(spark, folder))
 
 
 def metacritic_vs_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's critic scores beside the same Monday's user review counts."""
     return catalog_stats.metacritic_vs_reviews(_landed(spark, folder), _app_days(spark, folder))
 
 
 def approx_distinct_apps_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and genre, an estimate of the distinct apps carrying the genre."""
     return catalog_stats.approx_distinct_apps_by_genre(_landed(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and currency: rows and approximate median and 90th percentile of final prices."""
     return catalog_stats.approx_price_quantiles(_landed(spark, folder))
 
 
@@ -532,16 +578,20 @@ def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streaming ------------------------------------------------------------------------------------
 
 def stream_land_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing read as a stream and landed page by page; returns the landed records."""
     return streams.stream_land_pages(spark, folder, new_run_dir(spark, "stream_land_pages"), "listing_pages.parquet")
 
 
 def stream_response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store responses read as a stream, counted per week and outcome."""
     return streams.stream_response_outcomes(spark, folder, new_run_dir(spark, "stream_response_outcomes"), "detail_responses.parquet")
 
 
 def stream_throttle_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Store responses read as a stream, counted per five-minute window."""
     return streams.stream_throttle_windows(spark, folder, new_run_dir(spark, "stream_throttle_windows"), "detail_responses.parquet")
 
 
 def stream_explode_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue batches read as a stream, their genre rows appended."""
     return streams.stream_explode_genres(spark, folder, new_run_dir(spark, "stream_explode_genres"), "catalog_batches.parquet")
