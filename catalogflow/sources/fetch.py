@@ -38,7 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[str, dict], "tuple[int | None, str | None]"]
 
-PAGE_ROWS = "page int, status int, fetched_at timestamp, body string"
+PAGE_ROWS = "snapshot_date date, page int, status int, fetched_at timestamp, body string"
 DETAIL_ROWS = "appid bigint, requested_at timestamp, status int, body string"
 
 
@@ -74,59 +74,73 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _page_fetcher(transport: Transport, url: str, params: dict, interval_s: float):
+def _page_fetcher(transport: Transport, url: str, params: dict, interval_s: float, day_param: str | None):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
         for batch in batches:
             out = []
-            for page in batch["id"].tolist():
+            for day, page in zip(batch["snapshot_date"].tolist(), batch["page"].tolist()):
                 wait = last + interval_s - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 last = time.monotonic()
-                status, body = transport(url, {**params, "page": int(page)})
-                out.append((int(page), status, _utc_now(), body))
-            yield pd.DataFrame(out, columns=["page", "status", "fetched_at", "body"]).astype({"status": "Int32"})
+                request = {**params, "page": int(page)}
+                if day_param:
+                    request[day_param] = day.isoformat()
+                status, body = transport(url, request)
+                out.append((day, int(page), status, _utc_now(), body))
+            yield pd.DataFrame(out, columns=["snapshot_date", "page", "status", "fetched_at", "body"]).astype({"status": "Int32"})
 
     return fetch
 
 
 def fetch_pages(
-    spark: SparkSession, transport: Transport, url: str, pages: list[int], day: dt.date,
+    spark: SparkSession, transport: Transport, url: str, requests: list[tuple[dt.date, int]],
     params: dict | None = None, partitions: int = 8, requests_per_window: int = 0, window_s: float = 300.0,
+    day_param: str | None = None,
 ) -> DataFrame:
-    """Fetch the given pages once each, spread over ``partitions`` tasks; one row per attempt."""
+    """Fetch the given (day, page) pairs once each, spread over ``partitions`` tasks; one row per attempt.
+
+    ``day_param`` names a request parameter carrying the day, for sources that serve past days;
+    a live listing serves only the current day and needs none.
+    """
     params = {"request": "all", **(params or {})}
-    tasks = max(1, min(partitions, len(pages)))
-    ids = spark.createDataFrame([(p,) for p in pages], "id long").repartition(tasks)
-    fetched = ids.mapInPandas(_page_fetcher(transport, url, params, _min_interval(requests_per_window, window_s, tasks)), PAGE_ROWS)
-    return fetched.select(F.lit(day).alias("snapshot_date"), "page", "status", "fetched_at", "body")
+    tasks = max(1, min(partitions, len(requests)))
+    ids = spark.createDataFrame(requests, "snapshot_date date, page int").repartition(tasks)
+    interval = _min_interval(requests_per_window, window_s, tasks)
+    return ids.mapInPandas(_page_fetcher(transport, url, params, interval, day_param), PAGE_ROWS)
 
 
 def fetch_listing_pages(
-    spark: SparkSession, transport: Transport, url: str, day: dt.date, out_path: str,
+    spark: SparkSession, transport: Transport, url: str, days, out_path: str,
     page_start: int = 0, page_end: int = 1000, wave_pages: int = 64, max_failures: int = 5, **fetch_options,
 ) -> DataFrame:
-    """Fetch a day's listing in waves of pages, landing each wave, until the failure cutoff.
+    """Fetch listing days in waves of pages, landing each wave, until each day's failure cutoff.
 
-    Pages ``page_start..page_end`` (inclusive) are fetched in order, a wave at a time; each wave is
-    appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts, and the
-    fetch stops once ``max_failures`` pages have failed in total, as the cutoff then keeps no later
-    page. Returns the attempts landed for ``day``.
+    Pages ``page_start..page_end`` (inclusive) are fetched in order, a wave at a time, for every
+    day in ``days`` (one date or several) that is still running: one Spark job per wave. Each wave
+    is appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts; a day
+    stops once ``max_failures`` of its pages have failed in total, as the cutoff then keeps no later
+    page. Returns the attempts landed for ``days``.
     """
-    failures = 0
+    days = [days] if isinstance(days, dt.date) else sorted(set(days))
+    failures = dict.fromkeys(days, 0)
     page = page_start
-    while page <= page_end and failures < max_failures:
+    while page <= page_end:
+        active = [d for d in days if failures[d] < max_failures]
+        if not active:
+            break
         wave = list(range(page, min(page + wave_pages, page_end + 1)))
-        rows = fetch_pages(spark, transport, url, wave, day, **fetch_options)
+        rows = fetch_pages(spark, transport, url, [(d, p) for d in active for p in wave], **fetch_options)
         rows.write.mode("append").partitionBy("snapshot_date").parquet(out_path)
-        landed = spark.read.parquet(out_path).where(F.col("snapshot_date") == F.lit(day))
-        statuses = landed.where(F.col("page").isin(wave)).groupBy("page").agg(
+        landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(active) & F.col("page").isin(wave))
+        failed_pages = landed.groupBy("snapshot_date", "page").agg(
             F.count_if(~listing.attempt_failed(F.col("status"))).alias("good")
-        )
-        failures += statuses.where("good = 0").count()
+        ).where("good = 0").groupBy("snapshot_date").count().collect()
+        for r in failed_pages:
+            failures[r["snapshot_date"]] += r["count"]
         page = wave[-1] + 1
-    return spark.read.parquet(out_path).where(F.col("snapshot_date") == F.lit(day))
+    return spark.read.parquet(out_path).where(F.col("snapshot_date").isin(days))
 
 
 def _is_throttled(body: str | None) -> bool:

@@ -55,6 +55,28 @@ def test_listing_fetch_stops_after_the_wave_reaching_the_cutoff(spark):
     assert {r["page"] for r in rows if r["status"] == 500} == {2, 5, 6, 8, 9, 10}
 
 
+class FakeDays:
+    """Day 1 fails from page 0 on; day 2 answers pages 0-9 and then 404."""
+
+    def __call__(self, url, params):
+        page = int(params["page"])
+        if params["date"] == "2026-01-05" or page > 9:
+            return 404, ""
+        return 200, '{"%d": {"appid": %d}}' % (page, page)
+
+
+def test_listing_fetch_runs_each_day_to_its_own_cutoff(spark):
+    out = tempfile.mkdtemp(prefix="fetch-days-")
+    days = [dt.date(2026, 1, 5), dt.date(2026, 1, 6)]
+    rows = fetch.fetch_listing_pages(spark, FakeDays(), "fake://listing", days, out, 0, 1000, wave_pages=4,
+                                     day_param="date").collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["snapshot_date"], []).append(r["page"])
+    assert sorted(by_day[days[0]]) == list(range(8))
+    assert sorted(by_day[days[1]]) == list(range(16))
+
+
 def test_store_fetch_retries_rate_limits_a_bounded_number_of_times(spark):
     scratch = tempfile.mkdtemp(prefix="fetch-store-")
     keys = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "appid bigint")
