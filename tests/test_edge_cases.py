@@ -186,3 +186,13 @@ def test_dlc_lists_keep_non_integer_elements_as_null_ids(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 5), str(i), c) for i, c in enumerate(cells)], "snapshot_date date, store_appid string, dlc string")
     got = sorted(((r["store_appid"], r["dlc_appid"]) for r in unnest.dlc_links(df).collect()), key=str)
     assert got == sorted([("0", 1), ("0", None), ("0", None), ("0", 4), ("1", 10), ("1", 20)], key=str)
+
+
+def test_numbering_stays_dense_when_one_key_holds_most_rows(spark):
+    # 600 identical hot rows among 1,000: the tie-breaker lets them span several range tasks.
+    rows = [(1, 7, "hot")] * 600 + [(1, k, f"n{k}") for k in range(400)]
+    df = spark.createDataFrame(rows, "day int, appid bigint, name string")
+    got = sorted(number_rows(df, ["day"], incremental.key_order(), partitions=8).collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in got] == list(range(1, 1001))
+    keys = [(r["appid"], r["name"]) for r in got]
+    assert keys == sorted(keys)
