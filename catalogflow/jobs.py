@@ -501,7 +501,7 @@ def publish_tables(spark: SparkSession, folder: str, week: dt.date = CATALOG_PUB
     run = new_run_dir(spark, "publish_tables")
     sink = _parquet_sink(spark, run)
     frames = unnest.normalize_catalog(_landed(spark, folder))
-    names = sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_")
+    names = list(sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_"))
     return sinks.published_counts(sink, names)
 
 

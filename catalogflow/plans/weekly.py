@@ -156,8 +156,8 @@ def run_weekly(
     """Resume and land the week, then publish ``catalog_{raw,price,metacritic,categories,genres}``.
 
     The tables hold every landed week, as one bag, unless ``only_this_week`` asks for the week
-    alone (its partition is then the only one read). Returns one row per published table with its
-    row count, read back from the sink.
+    alone (its partition is then the only one read). Returns one row per published table with the
+    rows written, counted while writing.
     """
     resume_ingest(spark, week, responses, store)
     if not publish_with_pending and pending_after(spark, week, store) > 0:
@@ -166,5 +166,5 @@ def run_weekly(
     if only_this_week:
         landed = landed.where(F.col("snapshot_date") == F.lit(week))
     frames = unnest.normalize_catalog(landed)
-    names = sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_")
-    return sinks.published_counts(sink, names)
+    counts = sinks.publish_tables(frames, week.strftime("%Y_%m_%d"), sink, prefix="catalog_")
+    return sinks.counts_frame(spark, counts)

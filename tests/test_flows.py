@@ -153,7 +153,8 @@ def test_publish_tables_leaves_other_dates_alone(spark):
     other = spark.createDataFrame([(1,)], "x int")
     sink.write(other, "catalog_raw_2026_11_23")
     frames = {"raw": spark.createDataFrame([(1,), (2,)], "x int")}
-    sinks.publish_tables(frames, "2026_11_30", sink, prefix="catalog_")
+    counts = sinks.publish_tables(frames, "2026_11_30", sink, prefix="catalog_")
+    assert counts == {"catalog_raw_2026_11_30": 2}
     assert sink.read("catalog_raw_2026_11_23").count() == 1
     assert sink.read("catalog_raw_2026_11_30").count() == 2
     got = {r["table_name"]: r["rows"] for r in jobs.publish_tables(spark, path).collect()}
