@@ -5,10 +5,11 @@ keeps them in the order of the text. Two texts share a sketch only where they ag
 order. Texts that share one of their sketches are candidates:
 
 1. Copies of one text are handled once, by a representative.
-2. In each group of texts with one sketch, all are compared with a leader. Each sketch chooses its
-   own leaders, so a large family is soon one component.
-3. Where a group still holds several components, the texts outside its largest one are compared with
-   all texts of other components. So every pair of candidates is either compared or already joined.
+2. In each group of texts with one sketch, all are compared with the most central one: the text whose
+   sketches are shared most, which in a family of edited copies is the one with the fewest edits.
+3. Where a small group still holds several components, all pairs of texts from different components
+   are compared. In a large group, the texts outside its largest component are compared with the
+   most central of themselves. The work so grows with the texts, not with the pairs of a family.
 
 A pair is similar if its runs of five words have a Jaccard similarity of at least 0.8, and the words
 align in order to the same degree.
@@ -156,6 +157,7 @@ def mark_near_copies(
     similarity: float = 0.8,
     sketches: int = 26,
     runs_each: int = 5,
+    small_group: int = 32,
 ) -> DataFrame:
     """One row per row: id, ``class_id``, ``class_size``, ``kept`` and the text's ``digest``.
 
@@ -163,7 +165,8 @@ def mark_near_copies(
     kept; of repeated rows with one id and text exactly one. Words are compared without case and
     ASCII punctuation. A text without words is alone in its class. Rows without id are kept only if
     their whole class has none. A pair at the limit shares no sketch, and is missed, about three
-    times in 100,000.
+    times in 100,000. In groups of more than ``small_group`` texts, one that is similar only to texts
+    far from the centre can be missed.
     """
     rows = written(_profiles(docs, id_col, text_col, size, sketches, runs_each), "text-profiles")
     best = F.struct(F.col("id").isNull().alias("unknown"), "id", "row")
@@ -174,28 +177,35 @@ def mark_near_copies(
     # The texts of each sketch that several share.
     entries = rows.join(texts.select(F.col("text").alias("row")), "row")
     entries = entries.select(F.col("row").alias("text"), F.posexplode("sketches").alias("place", "sketch"))
-    # A leader is the text with the lowest hash for this sketch.
-    rank = F.struct(F.xxhash64("text", "sketch").alias("order"), "text")
-    shared = entries.groupBy("place", "sketch").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("leader")).where("n > 1")
-    groups = written(entries.join(shared.select("place", "sketch", F.col("leader.text").alias("leader")), ["place", "sketch"]), "sketch-groups")
+    shared = entries.groupBy("place", "sketch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = written(entries.join(shared, ["place", "sketch"]), "sketch-groups")
+    central = groups.groupBy("text").agg(F.sum("n").alias("central"))
+    groups = groups.join(central, "text")
+    by_centre = F.max(F.struct("central", F.xxhash64("text").alias("order"), "text"))
+    leaders = groups.groupBy("place", "sketch").agg(by_centre.alias("leader"))
+    with_leader = groups.join(leaders, ["place", "sketch"]).withColumn("leader", F.col("leader.text"))
     involved = groups.select(F.col("text").alias("row")).distinct()
     words = written(rows.select("row", "words").join(involved, "row"), "compared-texts")
 
-    pairs = groups.where("text != leader").select(F.least("text", "leader").alias("a"), F.greatest("text", "leader").alias("b")).distinct()
+    pairs = with_leader.where("text != leader").select(F.least("text", "leader").alias("a"), F.greatest("text", "leader").alias("b")).distinct()
     links = written(_similar_pairs(pairs, words, size, similarity), "similar-texts")
     joined = connected_components(links)
 
-    # What leaders did not join: texts outside the largest component of their group.
+    # What the centres did not join.
     members = groups.join(joined.withColumnRenamed("node", "text"), "text", "left")
-    members = members.select("place", "sketch", "text", F.coalesce("component", "text").alias("component"))
-    sizes = members.groupBy("place", "sketch", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("place", "sketch").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
-    open_groups = largest.where("components > 1").select("place", "sketch", F.col("most.component").alias("main"))
-    open_members = written(members.join(open_groups, ["place", "sketch"]), "open-groups")
-    outside = open_members.where("component != main").select("place", "sketch", F.col("text").alias("a"), F.col("component").alias("component_a"))
-    others = open_members.select("place", "sketch", F.col("text").alias("b"), F.col("component").alias("component_b"), "main")
+    members = members.withColumn("component", F.coalesce("component", "text"))
+    sizes = members.groupBy("place", "sketch", "component").agg(F.count(F.lit(1)).alias("size"))
+    open_groups = sizes.groupBy("place", "sketch").agg(F.max(F.struct("size", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
+    open_groups = open_groups.where("components > 1").select("place", "sketch", F.col("most.component").alias("main"))
+    members = written(members.join(open_groups, ["place", "sketch"]), "open-groups")
+    small = members.where(F.col("n") <= small_group)
+    one = small.where("component != main").select("place", "sketch", F.col("text").alias("a"), F.col("component").alias("component_a"))
+    other = small.select("place", "sketch", F.col("text").alias("b"), F.col("component").alias("component_b"), "main")
     differ = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    rest = outside.join(others, ["place", "sketch"]).where(differ)
+    rest = one.join(other, ["place", "sketch"]).where(differ).select("a", "b")
+    outside = members.where((F.col("n") > small_group) & (F.col("component") != F.col("main")))
+    centres = outside.groupBy("place", "sketch").agg(by_centre.alias("leader"))
+    rest = rest.unionAll(outside.join(centres, ["place", "sketch"]).where("text != leader.text").select(F.col("text").alias("a"), F.col("leader.text").alias("b")))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # Pairs that were compared with a leader before were not similar.
     more = written(_similar_pairs(rest.join(pairs, ["a", "b"], "left_anti"), words, size, similarity), "similar-texts")
