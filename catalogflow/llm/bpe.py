@@ -20,21 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.inputs import documents, tokenizer_json
-from catalogflow.llm.token_units import UnitEncoder, batches_by_size, cut_at_spaces
+from catalogflow.llm.token_units import UnitEncoder, batches_by_size, byte_characters, cut_at_spaces
 
 _NO_MERGE = np.int32(2**31 - 1)
 # White space as the tokenizer file's patterns mean it.
 _PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: printable bytes stand for
-    themselves, the others for characters from 256 on."""
-    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 class WordBpe:
     """A byte-level tokenizer with word ends that lower-cases and drops white space."""
 

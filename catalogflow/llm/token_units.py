@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Hashable, Sequence
 
 import numpy as np
+import regex
 
 # A space after white space can stand inside a token; any other space starts a new one.
 _INNER_SPACE = re.compile(r"\s ")
@@ -89,21 +91,66 @@ class UnitEncoder:
         return ids, np.diff(text_ends, prepend=0)
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable bytes stand for
+    themselves, the others for characters from 256 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+# In a unit of these characters alone, both tokenizers split words, numbers and signs alike.
+_PLAIN = regex.compile(r"[\p{L}\p{N}!-&(-;=-~]*")
+_RUNS = regex.compile(r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+")
+_RUNS_AND_DIGITS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+
+
 def library_encoder(tokenizer_json: str, keeps_spaces: bool) -> UnitEncoder:
-    """A unit encoder on the tokenizers library."""
+    """A unit encoder on the tokenizers library.
+
+    Most time in the library goes into splitting texts into words. Units of letters, digits and plain
+    signs are split here, and the library's model encodes each distinct word once. All other units go
+    through the whole library.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, characters = tokenizer.model, dict(enumerate(byte_characters()))
+    words: dict[str, list[int]] = {}
+
+    def encode_word(word: str) -> list[int]:
+        ids = words.get(word)
+        if ids is None:
+            if len(words) >= 500_000:
+                words.clear()
+            in_bytes = word.encode().decode("latin-1").translate(characters)
+            ids = words[word] = [t.id for t in model.tokenize(in_bytes)]
+        return ids
 
     def encode_new(units: list[Hashable]) -> list[Sequence[int]]:
-        texts = [u[0] if isinstance(u, tuple) else " " + u for u in units] if keeps_spaces else units
-        ids: list[Sequence[int]] = []
-        for i in range(0, len(texts), 20_000):
-            ids += [e.ids for e in tokenizer.encode_batch_fast(texts[i : i + 20_000], add_special_tokens=False)]
-        return ids
+        found: list[Sequence[int]] = []
+        others: dict[int, str] = {}
+        for place, unit in enumerate(units):
+            first = isinstance(unit, tuple)
+            text = unit[0] if first else unit
+            if not text or not _PLAIN.fullmatch(text):
+                others[place] = text if first or not keeps_spaces else " " + text
+                found.append(())
+                continue
+            if keeps_spaces:
+                pieces = _RUNS.findall(text)
+                if not first:
+                    pieces[0] = " " + pieces[0]
+            else:
+                pieces = _RUNS_AND_DIGITS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            found.append(encode_word(pieces[0]) if len(pieces) == 1 else [i for p in pieces for i in encode_word(p)])
+        encoded = tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)
+        for place, result in zip(others, encoded, strict=True):
+            found[place] = result.ids
+        return found
 
     return UnitEncoder(cut_before_spaces if keeps_spaces else cut_at_spaces, encode_new)
 
