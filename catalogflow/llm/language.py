@@ -115,11 +115,14 @@ class _WordScores(dict):
 
 def _predict(texts: Sequence[str | None], scores: _WordScores) -> Iterator[tuple[str, float]]:
     languages = scores.model.languages
+    if not languages:
+        yield from [(UNDETERMINED, 0.0)] * len(texts)
+        return
     known = scores.model.word_scores
     rows = [list(map(scores.__getitem__, _LETTERS.findall((t or "").lower()))) for t in texts]
-    unseen = np.array(scores.unseen).reshape(-1, known.shape[1])
+    unseen = np.array(scores.unseen).reshape(-1, len(languages))
     for found in rows:
-        if not found or not languages:
+        if not found:
             yield UNDETERMINED, 0.0
             continue
         at = np.array(found)

@@ -71,7 +71,7 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     The band of diagonals around the main one grows by one for each inserted or deleted word, and
     stops at the number of those that the similarity allows.
     """
-    most = int((1 - similarity) * (len(a) + len(b)))
+    most = int((1 - similarity) * (len(a) + len(b)) + 1e-9)
     goal = len(a) - len(b)
     differences: dict[int, list[int]] = {}
 

@@ -64,7 +64,7 @@ def fit(
     text_col: str = "text",
     most_rows: int = 10_000,
     features: int = 1 << 20,
-    steps: int = 600,
+    steps: int = 300,
 ) -> np.ndarray:
     """Weights of a logistic regression for each target, learned from about ``most_rows`` documents.
 
@@ -106,7 +106,7 @@ def fit(
     return np.stack([_logistic(row, column, form, targets[:, i], features, steps) for i in range(len(TARGETS))])
 
 
-def _logistic(row: np.ndarray, column: np.ndarray, form: np.ndarray, target: np.ndarray, features: int, steps: int, penalty: float = 2e-3) -> np.ndarray:
+def _logistic(row: np.ndarray, column: np.ndarray, form: np.ndarray, target: np.ndarray, features: int, steps: int, penalty: float = 5e-3) -> np.ndarray:
     """Logistic regression on the form and on words that tell the classes apart.
 
     Only words whose chi-squared statistic over the texts is above 20 take part. Rare words, which
@@ -127,15 +127,20 @@ def _logistic(row: np.ndarray, column: np.ndarray, form: np.ndarray, target: np.
     form = (form - mean) / spread
     k = len(used)
     found, seen = np.zeros(k + _FORM), np.full(k + _FORM, 1e-8)
-    for _ in range(steps):
+    for step in range(2 * steps):
+        if step == steps:  # what has been selected is fitted again, unpenalised
+            chosen, seen = found[:k] != 0, np.full(k + _FORM, 1e-8)
         odds = form @ found[k:] + np.bincount(row, found[column], n)
         error = 1 / (1 + np.exp(-odds)) - target
         slope = np.concatenate([np.bincount(column, error[row], k), form.T @ error]) / n
         seen += slope**2
         pace = 0.3 / np.sqrt(seen)
         found -= pace * slope
-        # An absolute penalty leaves weight only to words that explain texts of their own.
-        found[:k] = np.sign(found[:k]) * np.maximum(0, np.abs(found[:k]) - pace[:k] * penalty)
+        if step < steps:
+            # An absolute penalty leaves weight only to words that explain texts of their own.
+            found[:k] = np.sign(found[:k]) * np.maximum(0, np.abs(found[:k]) - pace[:k] * penalty)
+        else:
+            found[:k] *= chosen
     weights = np.zeros(features + _FORM)
     weights[used], weights[features:] = found[:k], found[k:] / spread
     weights[-1] -= (found[k:] / spread) @ mean
