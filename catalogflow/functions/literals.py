@@ -79,9 +79,33 @@ def python_literal_to_json(text: Column) -> Column:
     return F.when(covered, F.array_join(fixed, ""))
 
 
+def whole_json(text: Column) -> Column:
+    """JSON text parsed into a VARIANT; NULL unless the text is one value and nothing else.
+
+    Spark's parser stops after the first value. Inside brackets, text after it breaks the array.
+    """
+    return only_item(as_array(F.try_parse_json(in_brackets(text))))
+
+
+def in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def only_item(items: Column) -> Column:
+    """The item of an array of one, else NULL. ``items`` is evaluated once."""
+    alone = F.filter(F.array(items), lambda a: F.size(a) == 1)
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
+
+
+def is_whole(text: Column) -> Column:
+    """True when the lenient reader (single quotes allowed) finds one JSON value and nothing else."""
+    items = F.from_json(in_brackets(text), "array<string>")
+    return F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def python_literal(text: Column) -> Column:
     """The Python literal text parsed into a VARIANT; NULL when it is not a readable literal."""
-    return F.try_parse_json(python_literal_to_json(text))
+    return whole_json(python_literal_to_json(text))
 
 
 def is_object(v: Column) -> Column:
@@ -136,11 +160,4 @@ def reads_as_json(text: Column) -> Column:
     This is the test the plain nested-column reading applies: a cell failing it is voided.
     NULL cells give NULL.
     """
-    t = F.trim(text)
-    as_object = F.from_json(t, "map<string,string>")
-    as_array = F.from_json(t, "array<string>")
-    return (
-        F.when(t.startswith("{"), as_object.isNotNull())
-        .when(t.startswith("["), as_array.isNotNull())
-        .when(text.isNotNull(), F.lit(False))
-    )
+    return F.when(text.isNotNull(), is_whole(text))

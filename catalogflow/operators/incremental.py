@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions.ids import id_by_value
-from catalogflow.operators.ordering import bounded_broadcast, number_rows
+from catalogflow.operators.ordering import number_rows
 from catalogflow.sources.responses import DECISIVE, PENDING, decision_rank
 
 def key_order():
@@ -48,9 +48,7 @@ def latest_checkpoint_with_size(ledger: DataFrame, saved_keys: DataFrame) -> Dat
 def resume_lists(ledger: DataFrame, saved_keys: DataFrame) -> DataFrame:
     """Key rows of each week's latest list, repeats kept: ``snapshot_date, appid, name, start_batch``."""
     latest = latest_checkpoint(ledger).select("snapshot_date", "pending_path", F.col("batch").alias("start_batch"))
-    # One row per week. A single list may hold most saved keys, so the lists are never shuffled
-    # by name: the latest entries go to every task instead (their size checked first).
-    latest = bounded_broadcast(latest, 1_000_000)
+    # One row per week; adaptive execution sends it to every task, or splits a list of most keys.
     keys = saved_keys.join(latest, saved_keys["list_path"] == latest["pending_path"])
     return keys.select("snapshot_date", "appid", "name", "start_batch")
 

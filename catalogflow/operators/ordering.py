@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from catalogflow.workspace import checkpoint_root
 
-# The (task, group) run table stays tiny (tasks + groups rows); beyond this it is joined by shuffle.
-_BROADCAST_RUNS_LIMIT = 1_000_000
-
 
 def number_rows(
     df: DataFrame,
@@ -58,7 +55,6 @@ def number_rows(
     runs = tagged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    runs = bounded_broadcast(runs, _BROADCAST_RUNS_LIMIT)
     r = runs.alias("r")
     t = tagged.alias("t")
     cond = reduce(
@@ -71,15 +67,6 @@ def number_rows(
     return joined.select(*keep, position.alias(position_col))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only after counting it: past ``max_rows`` it is joined by shuffle.
-
-    Meant for tables whose size is bounded by something small (days, pages of a day, tasks), so
-    the count is cheap; the check keeps a surprise from being shipped to every executor.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in the given total order, numbered from 1.
 

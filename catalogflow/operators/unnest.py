@@ -24,7 +24,10 @@ from pyspark.sql import types as T
 
 from catalogflow.functions.literals import (
     as_array,
+    in_brackets,
     is_object,
+    is_whole,
+    only_item,
     python_literal,
     python_literal_to_json,
     variant_bool,
@@ -44,7 +47,7 @@ from catalogflow.schemas import (
 
 def flatten_struct(df: DataFrame, column: str, schema: str, keep: list[str], prefix: str = "") -> DataFrame:
     """Keep ``keep`` and expand ``column``, parsed by the struct ``schema``, into its fields."""
-    parsed = df.select(*keep, F.from_json(F.col(column), schema).alias("_s"))
+    parsed = df.select(*keep, only_item(F.from_json(in_brackets(F.col(column)), f"array<{schema}>")).alias("_s"))
     fields = parsed.schema["_s"].dataType.fieldNames()
     return parsed.select(*keep, *[F.col("_s")[f].alias(prefix + f) for f in fields])
 
@@ -65,10 +68,9 @@ def _elementwise(column: Column, element: T.StructType) -> Column:
     ``from_json`` drops a whole array when one element has the wrong type; a cell that still
     reads as an array keeps one row per element, non-objects and ill-typed fields as NULLs.
     """
-    reads_as_array = F.from_json(column, "array<string>").isNotNull()
     elems = as_array(F.try_parse_json(python_literal_to_json(column)))
     typed = F.transform(elems, lambda e: F.struct(*[_element_field(e, f.name, f.dataType).alias(f.name) for f in element.fields]))
-    return F.when(reads_as_array, typed)
+    return F.when(is_whole(column), typed)
 
 
 def explode_structs(
@@ -87,7 +89,11 @@ def explode_structs(
     """
     casts = casts or {}
     array_type = T._parse_datatype_string(schema)
-    fast = F.from_json(F.col(column), schema)
+    # A lone object is put in brackets of its own, so that it reads as an array of one.
+    lone = F.ltrim(F.col(column)).startswith("{")
+    cell = F.when(lone, in_brackets(F.col(column))).otherwise(F.col(column))
+    typed = only_item(F.from_json(in_brackets(cell), f"array<{schema}>"))
+    fast = F.get(F.filter(F.array(typed), lambda a: ~lone | (F.size(a) == 1)), F.lit(0))
     arr = F.coalesce(fast, _elementwise(F.col(column), array_type.elementType))
     parsed = df.select(*keep, F.explode(arr).alias("_e"))
     fields = array_type.elementType.fieldNames()
@@ -130,7 +136,7 @@ def dlc_links(df: DataFrame) -> DataFrame:
         F.from_json(dlc, "array<string>").isNotNull(),
         F.transform(as_array(F.try_parse_json(python_literal_to_json(dlc))), lambda e: variant_int(e, "$", "bigint")),
     )
-    arr = F.when(is_list, F.coalesce(fast, slow))
+    arr = F.when(is_list & is_whole(dlc), F.coalesce(fast, slow))
     return df.select("snapshot_date", "store_appid", F.explode(arr).alias("dlc_appid"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalogflow.plans.daily import DailyStore, run_daily, stats_table_name
 from catalogflow.plans.weekly import WeeklyStore, run_weekly
@@ -24,11 +25,13 @@ def run_scheduled(
     """Run the flows due on ``run_date``; returns every table published with its row count.
 
     The daily flow runs first; if it fails the exception stops the run before the weekly flow.
-    ``run_date`` is passed in, so reruns and backfills never depend on the host clock.
+    A week that has not begun starts from the day's key list. ``run_date`` is passed in, so reruns and backfills never depend on the host clock.
     """
     run_daily(spark, attempts, [run_date], daily_store, sink)
     out = published_counts(sink, [stats_table_name(run_date)])
     if run_date.weekday() == 0:
-        weekly = run_weekly(spark, run_date, responses, weekly_store, sink, publish_with_pending)
+        lists = spark.read.parquet(daily_store.key_lists_path)
+        todays = lists.where(F.col("snapshot_date") == F.lit(run_date)).select("appid", "name")
+        weekly = run_weekly(spark, run_date, responses, weekly_store, sink, publish_with_pending, key_list=todays)
         out = out.unionByName(weekly)
     return out

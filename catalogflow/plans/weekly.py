@@ -47,6 +47,10 @@ class KeysPending(RuntimeError):
     """Raised instead of publishing while keys stay pending, unless publishing is allowed."""
 
 
+class NoKeyList(ValueError):
+    """Raised for a week that has neither a ledger entry nor a key list to start from."""
+
+
 @dataclass
 class WeeklyStore:
     """Where the weekly flow lands batches, keeps its ledger, and which landed tables it builds on."""
@@ -71,14 +75,26 @@ def all_landed(spark: SparkSession, store: WeeklyStore) -> DataFrame:
 
 
 def resume_ingest(
-    spark: SparkSession, week: dt.date, responses: DataFrame, store: WeeklyStore, batch_size: int = 100
+    spark: SparkSession,
+    week: dt.date,
+    responses: DataFrame,
+    store: WeeklyStore,
+    batch_size: int = 100,
+    key_list: DataFrame | None = None,
 ) -> DataFrame:
-    """Land the week's decided pending keys and log what stays pending; returns the landed rows."""
+    """Land the week's decided pending keys and log what stays pending; returns the landed rows.
+
+    A week without ledger entry starts from ``key_list`` (appid, name), usually the day's saved list;
+    without one it raises :class:`NoKeyList`.
+    """
     week_lit = F.lit(week)
     latest = incremental.latest_checkpoint(store.ledger.entries()).where(F.col("snapshot_date") == week_lit).collect()
     if not latest:
-        return own_landed(spark, store).limit(0).select(*_result_columns())
-    entry = latest[0]
+        if key_list is None:
+            raise NoKeyList(f"week {week.isoformat()} has no ledger entry; pass the key list to start it from")
+        entry = store.ledger.append(week, key_list, 1)
+    else:
+        entry = latest[0]
     keys = store.ledger.saved_keys().where(F.col("list_path") == entry["pending_path"]).select(
         week_lit.alias("snapshot_date"), "appid", "name"
     )
@@ -89,6 +105,10 @@ def resume_ingest(
     listed = keys.count()
     if listed == 0:
         keys.unpersist()
+        if entry_size(store, entry["pending_path"]):
+            # An earlier run landed the last keys and stopped before it logged them.
+            landed = own_landed(spark, store).where(F.col("snapshot_date") == week_lit).agg(F.max("batch")).collect()[0][0]
+            store.ledger.append(week, keys.select("appid", "name").limit(0), max(int(entry["batch"]), (landed or 0) + 1))
         return own_landed(spark, store).limit(0).select(*_result_columns())
 
     classified = classify_responses(responses.where(F.col("snapshot_date") == week_lit))
@@ -152,6 +172,7 @@ def run_weekly(
     sink,
     publish_with_pending: bool = False,
     only_this_week: bool = False,
+    key_list: DataFrame | None = None,
 ) -> DataFrame:
     """Resume and land the week, then publish ``catalog_{raw,price,metacritic,categories,genres}``.
 
@@ -159,7 +180,7 @@ def run_weekly(
     alone (its partition is then the only one read). Returns one row per published table with the
     rows written, counted while writing.
     """
-    resume_ingest(spark, week, responses, store)
+    resume_ingest(spark, week, responses, store, key_list=key_list)
     if not publish_with_pending and pending_after(spark, week, store) > 0:
         raise KeysPending(f"keys still pending for week {week.isoformat()}; pass publish_with_pending to publish anyway")
     landed = all_landed(spark, store)

@@ -113,11 +113,11 @@ def fetch_pages(
 
 def fetch_listing_pages(
     spark: SparkSession, transport: Transport, url: str, days, out_path: str,
-    page_start: int = 0, page_end: int = 1000, wave_pages: int = 64, max_failures: int = 5, **fetch_options,
+    page_start: int = 0, page_end: int | None = None, wave_pages: int = 64, max_failures: int = 5, **fetch_options,
 ) -> DataFrame:
     """Fetch listing days in waves of pages, landing each wave, until each day's failure cutoff.
 
-    Pages ``page_start..page_end`` (inclusive) are fetched in order, a wave at a time, for every
+    Pages from ``page_start`` on, up to ``page_end`` (inclusive) if it is given, are fetched in order, a wave at a time, for every
     day in ``days`` (one date or several) that is still running: one Spark job per wave. Each wave
     is appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts; a day
     stops once ``max_failures`` of its pages have failed in total, as the cutoff then keeps no later
@@ -126,11 +126,12 @@ def fetch_listing_pages(
     days = [days] if isinstance(days, dt.date) else sorted(set(days))
     failures = dict.fromkeys(days, 0)
     page = page_start
-    while page <= page_end:
+    while page_end is None or page <= page_end:
         active = [d for d in days if failures[d] < max_failures]
         if not active:
             break
-        wave = list(range(page, min(page + wave_pages, page_end + 1)))
+        stop = page + wave_pages if page_end is None else min(page + wave_pages, page_end + 1)
+        wave = list(range(page, stop))
         rows = fetch_pages(spark, transport, url, [(d, p) for d in active for p in wave], **fetch_options)
         rows.write.mode("append").partitionBy("snapshot_date").parquet(out_path)
         landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(active) & F.col("page").isin(wave))

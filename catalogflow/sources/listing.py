@@ -62,13 +62,25 @@ def apply_cutoff(pages: DataFrame, max_failures: int = 5) -> DataFrame:
     return pages.join(flags, ["snapshot_date", "page"])
 
 
+def body_records(body: Column) -> Column:
+    """The records of a JSON-object body, or NULL.
+
+    One entry that is no object voids the typed parse of its whole page. Such a page is read entry
+    by entry: the others keep their values, and that entry is a record of NULLs.
+    """
+    no_record = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in STATS_SCHEMA.fields])
+    entries = F.map_values(F.from_json(body, "map<string,string>"))
+    one_by_one = F.transform(entries, lambda e: F.coalesce(F.from_json(e, STATS_SCHEMA), no_record))
+    return F.coalesce(F.map_values(F.from_json(body, RECORDS_TYPE)), one_by_one)
+
+
 def decode_records(df: DataFrame, keep: list[str], body: str = "body") -> DataFrame:
     """One row per entry of each JSON-object body, outer key dropped, typed by the stats schema.
 
     Counters take JSON integers only; text fields take strings, a number giving its text. Missing
     fields are NULL and extra ones ignored. NULL, empty, HTML and ``null`` bodies give no rows.
     """
-    entries = df.select(*keep, F.explode(F.from_json(F.col(body), RECORDS_TYPE)).alias("_key", "_rec"))
+    entries = df.select(*keep, F.explode(body_records(F.col(body))).alias("_rec"))
     return entries.select(*keep, *[F.col("_rec")[c].alias(c) for c in STATS_COLUMNS])
 
 
@@ -81,7 +93,7 @@ def page_landing_rows(pages: DataFrame, keep: list[str] | None = None, body: str
     no records still replaces its earlier landing under dynamic partition overwrite.
     """
     keep = keep or ["snapshot_date", "page"]
-    recs = F.coalesce(F.map_values(F.from_json(F.col(body), RECORDS_TYPE)), F.array().cast(T.ArrayType(STATS_SCHEMA)))
+    recs = F.coalesce(body_records(F.col(body)), F.array().cast(T.ArrayType(STATS_SCHEMA)))
     page_row = F.struct(
         F.lit(False).alias("has_record"), F.col("fetched_at").alias("fetched_at"), F.col(body).alias("body"),
         F.lit(None).cast(STATS_SCHEMA).alias("rec"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.functions.literals import is_object
+from catalogflow.functions.literals import is_object, whole_json
 
 OK, UNAVAILABLE, MALFORMED, THROTTLED, ERROR, PENDING = (
     "ok", "unavailable", "malformed", "throttled", "error", "pending",
@@ -32,7 +32,7 @@ def _with_entry(responses: DataFrame) -> DataFrame:
     The parse is its own projection so that every later test reads the parsed column instead of
     parsing the body again.
     """
-    parsed = responses.withColumn("_v", F.try_parse_json(F.col("body")))
+    parsed = responses.withColumn("_v", whole_json(F.col("body")))
     entry = F.try_element_at(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), F.col("appid").cast("string"))
     return parsed.withColumn("_entry", entry)
 
