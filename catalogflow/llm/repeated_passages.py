@@ -112,7 +112,7 @@ def remove_repeats(
             high, low = high[places], low[places]
             order = np.lexsort((low, high))  # keeps equal windows in order
             new = np.concatenate([[True], (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])])
-            first = order[new]
+            first = np.sort(order[new])  # by document, so that its id and key compress well
             places, high, low = places[first], high[first], low[first]
         document = found.document[places]
         return pa.table(
@@ -126,7 +126,8 @@ def remove_repeats(
         )
 
     windows = rows.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(find, f"high long, low long, id {id_type}, key long, place long")
-    earliest = windows.groupBy("high", "low").agg(F.min(F.struct("id", "key", "place")).alias("first")).select("first.key", "first.place")
+    # Each block has a window once already, so it is dealt out without another aggregation before.
+    earliest = windows.repartition("high").groupBy("high", "low").agg(F.min(F.struct("id", "key", "place")).alias("first")).select("first.key", "first.place")
     no_long = F.lit(None).cast("long")
     marks = earliest.select(block_of("key").alias("block"), no_long.alias("cell"), "key", "place")
     marks = marks.unionAll(repeated.select("block", "cell", no_long.alias("key"), no_long.alias("place")))
