@@ -11,6 +11,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Hashable, Sequence
+from itertools import chain
 
 import numpy as np
 import regex
@@ -68,7 +69,7 @@ class UnitEncoder:
             return
         encoded = self.encode_new(self.new)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, flat])
@@ -126,7 +127,8 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool) -> UnitEncoder:
         if ids is None:
             if len(words) >= 500_000:
                 words.clear()
-            in_bytes = word.encode().decode("latin-1").translate(characters)
+            plain = word.isascii() and word.isalpha()  # letters stand for themselves
+            in_bytes = word if plain else word.encode().decode("latin-1").translate(characters)
             ids = words[word] = [t.id for t in model.tokenize(in_bytes)]
         return ids
 
@@ -136,16 +138,19 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool) -> UnitEncoder:
         for place, unit in enumerate(units):
             first = isinstance(unit, tuple)
             text = unit[0] if first else unit
-            if not text or not _PLAIN.fullmatch(text):
+            if not text or not (text.isalpha() or _PLAIN.fullmatch(text)):
                 others[place] = text if first or not keeps_spaces else " " + text
                 found.append(())
                 continue
             if keeps_spaces:
-                pieces = _RUNS.findall(text)
+                pieces = [text] if text.isalpha() else _RUNS.findall(text)
                 if not first:
                     pieces[0] = " " + pieces[0]
             else:
-                pieces = _RUNS_AND_DIGITS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+                if not text.isascii():
+                    text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+                text = text.lower()
+                pieces = [text] if text.isalpha() else _RUNS_AND_DIGITS.findall(text)
             found.append(encode_word(pieces[0]) if len(pieces) == 1 else [i for p in pieces for i in encode_word(p)])
         encoded = tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)
         for place, result in zip(others, encoded, strict=True):
