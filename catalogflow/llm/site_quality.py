@@ -106,7 +106,7 @@ def fit(
     return np.stack([_logistic(row, column, form, targets[:, i], features, steps) for i in range(len(TARGETS))])
 
 
-def _logistic(row: np.ndarray, column: np.ndarray, form: np.ndarray, target: np.ndarray, features: int, steps: int, penalty: float = 3e-3) -> np.ndarray:
+def _logistic(row: np.ndarray, column: np.ndarray, form: np.ndarray, target: np.ndarray, features: int, steps: int, penalty: float = 3e-4) -> np.ndarray:
     """Logistic regression on the form and on words that tell the classes apart.
 
     Only words whose chi-squared statistic over the texts is above 20 take part. Rare words, which
