@@ -24,7 +24,7 @@ from catalogflow.plans.ledger import Ledger
 from catalogflow.plans.scheduled import run_scheduled
 from catalogflow.schemas import CATALOG_COLUMNS, STATS_COLUMNS
 from catalogflow.sources import landing, listing, scans, sinks
-from catalogflow.sources.responses import classify_responses, with_payload
+from catalogflow.sources.responses import classify_responses, ok_payloads
 from catalogflow.sources.sinks import JdbcTableSink, ParquetTableSink
 from catalogflow.streaming import jobs as streams
 from catalogflow.workspace import new_run_dir
@@ -96,7 +96,7 @@ def page_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     attempts = tables.listing_pages(spark, folder)
     per_page = attempts.groupBy("snapshot_date", "page").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct(F.struct("status", "fetched_at", "body")).alias("_distinct"),
+        F.count_distinct(F.struct("status", "fetched_at", F.sha2("body", 256))).alias("_distinct"),
         F.count_if(~listing.attempt_failed(F.col("status"))).alias("_good"),
         F.count_if(utc_date(F.col("fetched_at")) > F.col("snapshot_date")).alias("_late"),
     )
@@ -178,6 +178,11 @@ def publisher_app_counts(spark: SparkSession, folder: str) -> DataFrame:
     return listing_stats.publisher_app_counts(_app_days(spark, folder))
 
 
+def sale_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app's discount periods with the concurrent players before and during them."""
+    return listing_stats.sale_effect(daily_records(spark, folder))
+
+
 def app_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """A slowly changing history of each app's name, developer and publisher, one row per version."""
     return listing_stats.app_dimension_history(_app_days(spark, folder))
@@ -204,28 +209,28 @@ def classify_responses_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """The payload of each ok store response, with its key fields typed."""
-    return payloads.unwrap_envelope(_classified(spark, folder))
+    return payloads.unwrap_envelope(tables.detail_responses(spark, folder))
 
 
 def records_to_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per week, every top-level payload field name with how many ok payloads carry it."""
-    return payloads.records_to_columns(_classified(spark, folder))
+    return payloads.records_to_columns(tables.detail_responses(spark, folder))
 
 
 def record_to_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every ok payload transposed into one (field, value) row per top-level field."""
-    return payloads.record_to_pairs(_classified(spark, folder))
+    return payloads.record_to_pairs(tables.detail_responses(spark, folder))
 
 
 def stringify_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every ok payload's 33 catalogue columns as text, in the form catalogue batches are landed in."""
-    ok = with_payload(_classified(spark, folder).where(F.col("outcome") == "ok"))
+    ok = ok_payloads(tables.detail_responses(spark, folder))
     return payloads.stringify_columns(ok, keep=["snapshot_date", "appid", "requested_at"])
 
 
 def decisive_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Per week and requested id: responses, rate-limit replies and the decisive outcome with its time."""
-    return incremental.decide_responses(_classified(spark, folder)).drop("body")
+    return incremental.decide_responses(_classified(spark, folder), bodies=False).drop("body")
 
 
 def throttle_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,6 +396,16 @@ def dlc_counts_by_game(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_stats.dlc_counts_by_game(_landed(spark, folder))
 
 
+def product_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Every app in a downloadable-content link of any week, with its family and the family's size."""
+    return catalog_stats.product_families(unnest.dlc_links(_landed(spark, folder)))
+
+
+def app_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard table: one row per app, its current store record beside its latest listing stats."""
+    return catalog_stats.app_overview(_landed(spark, folder), daily_records(spark, folder))
+
+
 def catalog_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, week and tracked field: a row when the field changed since the app's previous week."""
     return catalog_stats.catalog_field_changes(_landed(spark, folder))
@@ -527,6 +542,15 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def start_week(spark: SparkSession, folder: str, week: dt.date = RESUME_WEEK) -> DataFrame:
+    """Start a week without checkpoint from its Monday's key list; returns the key rows landed."""
+    run = new_run_dir(spark, "start_week")
+    store = weekly.WeeklyStore(f"{run}/landing/catalog", Ledger(spark, f"{run}/ledger"))
+    keys = daily_records(spark, folder).where(F.col("snapshot_date") == F.lit(week)).select("appid", "name")
+    landed = weekly.resume_ingest(spark, week, tables.detail_responses(spark, folder), store, key_list=keys)
+    return landed.drop("snapshot_date")
+
+
 def land_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The resumed weeks' landed batches in the landed text form."""
     store = _resume_all_weeks(spark, folder, "land_batches")

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.ids import id_by_value, is_stub
-from catalogflow.functions.literals import reads_as_json
+from catalogflow.functions.literals import python_literal, reads_as_json, variant_int, variant_string
+from catalogflow.functions.owners import owners_low
+from catalogflow.operators.components import connected_components
+from catalogflow.operators.listing_stats import latest_app_records
 from catalogflow.operators.ordering import number_rows
-from catalogflow.operators.unnest import dlc_links, explode_categories, explode_genres, flatten_struct
-from catalogflow.schemas import CATALOG_COLUMNS, CATALOG_EXTRA_COLUMNS, METACRITIC_SCHEMA, PRICE_SCHEMA
+from catalogflow.operators.unnest import array_elements, dlc_links, explode_categories, explode_genres, flatten_struct
+from catalogflow.schemas import CATALOG_COLUMNS, CATALOG_EXTRA_COLUMNS, GENRE_SCHEMA, METACRITIC_SCHEMA, PRICE_SCHEMA
 
 NESTED_COLUMNS = ["price_overview", "metacritic", "categories", "genres"]
 
@@ -82,7 +85,7 @@ TRACKED_FIELDS = ["name", "type", "is_free", "short_description", "price_overvie
 
 def catalog_field_changes(landed: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Per app, week and tracked field: a row when the field's set of texts differs from the app's
-    previous landed week. Sets are compared exactly, by two anti-joins on distinct values.
+    previous landed week. Sets are compared by two anti-joins on digests of the distinct values.
     """
     fields = fields or TRACKED_FIELDS
     real = landed.where(~is_stub(F.col("type"))).select(
@@ -93,8 +96,8 @@ def catalog_field_changes(landed: DataFrame, fields: list[str] | None = None) ->
     )
     values = real.selectExpr("appid", "snapshot_date", stack).select(
         "appid", "snapshot_date", "field",
-        # NULL is a value of its own: mark it so it takes part in equality.
-        F.coalesce(F.concat(F.lit("v:"), F.col("value")), F.lit("null")).alias("value"),
+        # Digests, as descriptions are long. NULL is a value of its own and takes part in equality.
+        F.coalesce(F.sha2("value", 256), F.lit("null")).alias("value"),
     ).distinct()
     weeks = real.select("appid", "snapshot_date").distinct().withColumn(
         "prev_date", F.lag("snapshot_date").over(Window.partitionBy("appid").orderBy("snapshot_date"))
@@ -115,18 +118,18 @@ def catalog_field_changes(landed: DataFrame, fields: list[str] | None = None) ->
     return new_values.unionByName(gone_values).distinct()
 
 
-def current_state_candidates(landed: DataFrame) -> DataFrame:
+def current_state_candidates(landed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Landed rows keyed by app id, ready for :func:`merge_current_state`."""
     return landed.select(
         id_by_value(F.col("store_appid")).alias("appid"),
-        "snapshot_date", "batch", "name", "type", is_stub(F.col("type")).alias("is_stub"),
+        "snapshot_date", "batch", "name", "type", is_stub(F.col("type")).alias("is_stub"), *more,
     ).where(F.col("appid").isNotNull())
 
 
-def merge_current_state(rows: DataFrame) -> DataFrame:
+def merge_current_state(rows: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per app: its non-stub row of the latest week and highest batch, else its latest stub.
 
-    Ties go to the smallest name, then type. The winner is a minimum of one ordering key, so
+    Ties go to the smallest name, then type, then the columns ``more``, which are kept. The winner is a minimum of one ordering key, so
     merging weeks in any order, or the same week twice, gives the same table: an idempotent
     upsert. The minimum is combined map-side before the shuffle by app id.
     """
@@ -136,11 +139,54 @@ def merge_current_state(rows: DataFrame) -> DataFrame:
         (-F.col("batch")).alias("batch_desc"),
         F.col("name").alias("name"),
         F.col("type").alias("type"),
+        *more,
         F.col("snapshot_date").alias("snapshot_date"),
         F.col("batch").alias("batch"),
     )
     best = rows.groupBy("appid").agg(F.min(key).alias("_w"))
-    return best.select("appid", "_w.snapshot_date", "_w.batch", "_w.name", "_w.type", F.col("_w.stub").alias("is_stub"))
+    return best.select("appid", "_w.snapshot_date", "_w.batch", "_w.name", "_w.type", F.col("_w.stub").alias("is_stub"), *[f"_w.{c}" for c in more])
+
+
+def app_overview(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """One typed row per app: its current store record beside its latest listing record.
+
+    ``records`` are those of kept listing pages. An app known to one side only has NULLs for the other.
+    """
+    nested = ("price_overview", "metacritic", "genres")
+    store = merge_current_state(current_state_candidates(landed, nested), nested).select(
+        "appid",
+        F.col("name").alias("_store_name"),
+        F.when(~F.col("is_stub"), F.col("type")).alias("type"),
+        F.col("snapshot_date").alias("catalog_date"),
+        python_literal(F.col("price_overview")).alias("_price"),
+        python_literal(F.col("metacritic")).alias("_metacritic"),
+        F.coalesce(array_elements("genres", GENRE_SCHEMA)["description"], F.array().cast("array<string>")).alias("_genres"),
+    )
+    store = store.select(
+        "appid", "_store_name", "type", "catalog_date",
+        variant_string(F.col("_price"), "$.currency").alias("currency"),
+        variant_int(F.col("_price"), "$.final").alias("final_price"),
+        variant_int(F.col("_metacritic"), "$.score").alias("score"),
+        F.array_sort(F.array_distinct(F.array_compact("_genres"))).alias("genres"),
+    )
+    listed = latest_app_records(records).withColumnsRenamed({"name": "_listed_name", "snapshot_date": "stats_date"})
+    name = F.when(F.col("catalog_date").isNull(), F.col("_listed_name")).otherwise(F.col("_store_name"))
+    return store.join(listed, "appid", "full").select(
+        "appid", name.alias("name"), "type", "catalog_date", "currency", "final_price", "score", "genres",
+        "stats_date", "positive", "negative", "ccu", owners_low(F.col("owners")).alias("owners_low"),
+    )
+
+
+def product_families(links: DataFrame) -> DataFrame:
+    """Families of apps that downloadable-content links join, however long the chain.
+
+    One row per app id in a link (``store_appid`` as text, ``dlc_appid``): its ``family``, the smallest
+    app id of it, and the number of its ``apps``.
+    """
+    edges = links.select(id_by_value(F.col("store_appid")).alias("a"), F.col("dlc_appid").alias("b")).dropna()
+    members = connected_components(edges)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("apps"))
+    return members.join(sizes, "component").select(F.col("node").alias("appid"), F.col("component").alias("family"), "apps")
 
 
 def schema_drift_report(landed_all_columns: DataFrame) -> DataFrame:

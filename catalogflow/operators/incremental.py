@@ -89,18 +89,20 @@ def pending_keys(keys: DataFrame, finished: DataFrame) -> DataFrame:
     return keys.join(done, keys["appid"].eqNullSafe(done["_done"]), "left_anti")
 
 
-def decide_responses(classified: DataFrame) -> DataFrame:
+def decide_responses(classified: DataFrame, bodies: bool = True) -> DataFrame:
     """One row per (snapshot_date, appid): counts and the decisive response, if any.
 
     The decision is the latest decisive response by ``requested_at``, ties going to ok, then
-    unavailable. It carries the winning body so its payload can be read afterwards.
+    unavailable. It carries the winning body so its payload can be read afterwards, unless
+    ``bodies`` is off, which keeps them out of the shuffle.
     """
+    body = F.col("body") if bodies else F.lit(None).cast("string").alias("body")
     rank = decision_rank(F.col("outcome"))
     order = F.when(F.col("outcome").isin(*DECISIVE), F.struct(F.col("requested_at"), rank))
     agg = classified.groupBy("snapshot_date", "appid").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("outcome") == "throttled").alias("throttled"),
-        F.max_by(F.struct("outcome", "requested_at", "body"), order).alias("_d"),
+        F.max_by(F.struct("outcome", "requested_at", body), order).alias("_d"),
     )
     return agg.select(
         "snapshot_date", "appid", "responses", "throttled",

@@ -45,22 +45,28 @@ def listing_changes(presence: DataFrame, dates: DataFrame) -> DataFrame:
     """Apps that arrive in or depart from the listing between consecutive listing dates.
 
     ``presence`` holds distinct (snapshot_date, appid); ``dates`` every listing date. Each date is
-    compared with the latest earlier date; the first date has nothing to compare with.
+    compared with the latest earlier date; the first date has nothing to compare with. One pass over
+    each app's dates finds both: an app arrives where its own earlier date is not the listing's, and
+    departs on the next listing date where its own next date is another.
     """
-    steps = dates.select("snapshot_date").distinct().withColumn(
-        "prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))
-    ).where(F.col("prev_date").isNotNull())
-    now = presence.join(steps, "snapshot_date")
-    before = presence.select("appid", F.col("snapshot_date").alias("prev_date"))
-    arrived = now.join(before, ["appid", "prev_date"], "left_anti").select(
-        "snapshot_date", "appid", F.lit("arrived").alias("change")
+    by_date, by_app = Window.orderBy("snapshot_date"), _by_app()
+    # One row per listing date.
+    days = dates.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(by_date).alias("_before"),
+        F.lead("snapshot_date").over(by_date).alias("_after"),
     )
-    was = presence.join(steps.select(F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("next_date")), "snapshot_date")
-    after = presence.select("appid", F.col("snapshot_date").alias("next_date"))
-    departed = was.join(after, ["appid", "next_date"], "left_anti").select(
-        F.col("next_date").alias("snapshot_date"), "appid", F.lit("departed").alias("change")
+    seen = presence.join(days, "snapshot_date").select(
+        "*", F.lag("snapshot_date").over(by_app).alias("_seen"), F.lead("snapshot_date").over(by_app).alias("_next")
     )
-    return arrived.unionByName(departed)
+    change = lambda day, listed, own, what: F.when(
+        F.col(listed).isNotNull() & ~F.col(own).eqNullSafe(F.col(listed)),
+        F.struct(F.col(day).alias("snapshot_date"), F.lit(what).alias("change")),
+    )
+    changes = F.array_compact(
+        F.array(change("snapshot_date", "_before", "_seen", "arrived"), change("_after", "_after", "_next", "departed"))
+    )
+    return seen.select("appid", F.explode(changes).alias("_c")).select("_c.snapshot_date", "appid", "_c.change")
 
 
 def _int_text(c: str):
@@ -85,6 +91,42 @@ def price_change_events(records: DataFrame) -> DataFrame:
     )
 
 
+def sale_effect(records: DataFrame, days_before: int = 7) -> DataFrame:
+    """Each app's discount periods and the concurrent players before and during them.
+
+    ``records`` are those of kept pages. An app's record of a day is its copy on the lowest page,
+    of several there the one with the smallest discount, then ccu. A sale is a run of the app's
+    successive records with a discount above 0; days without a record do not end it. ``ccu_before``
+    is the mean over the ``days_before`` days before the sale, and ``lift`` the ratio of both means.
+    """
+    first = F.min(F.struct("page", _int_text("discount").alias("discount"), "ccu")).alias("_r")
+    daily = records.where(F.col("appid").isNotNull()).groupBy("appid", "snapshot_date").agg(first)
+    by_day = Window.partitionBy("appid").orderBy(F.unix_date("snapshot_date"))
+    discount, on_sale = F.col("_r.discount"), F.coalesce(F.col("_r.discount") > 0, F.lit(False))
+    runs = daily.select(
+        "appid", "snapshot_date", discount.alias("discount"), F.col("_r.ccu").alias("ccu"), on_sale.alias("_on_sale"),
+        # Constant during a sale.
+        F.count_if(~on_sale).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+        F.avg("_r.ccu").over(by_day.rangeBetween(-days_before, -1)).alias("_before"),
+    )
+    sales = runs.where("_on_sale").groupBy("appid", "_run").agg(
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
+        F.max("discount").alias("max_discount"),
+        F.min_by("_before", "snapshot_date").alias("ccu_before"),
+        F.avg("ccu").alias("ccu_during"),
+    )
+    lift = F.when(F.col("ccu_before") != 0, F.col("ccu_during") / F.col("ccu_before"))
+    return sales.drop("_run").withColumn("lift", lift)
+
+
+def latest_app_records(records: DataFrame) -> DataFrame:
+    """Each app's record on its latest date, from the lowest page there; ties by value."""
+    fields = ["name", "positive", "negative", "ccu", "owners"]
+    latest = F.min(F.struct((-F.unix_date("snapshot_date")).alias("age"), "page", *fields, "snapshot_date")).alias("_r")
+    return records.where(F.col("appid").isNotNull()).groupBy("appid").agg(latest).select("appid", "_r.*").drop("age", "page")
+
+
 def owners_bounds(records: DataFrame) -> DataFrame:
     o = F.col("owners")
     return records.select(

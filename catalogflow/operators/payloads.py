@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.labels import window_start_utc
 from catalogflow.functions.literals import variant_bool, variant_int, variant_string
 from catalogflow.schemas import CATALOG_COLUMNS
-from catalogflow.sources.responses import OK, PENDING, THROTTLED, with_payload
+from catalogflow.sources.responses import OK, PENDING, THROTTLED, ok_payloads, with_payload
 
 
 def _field(payload: Column, name: str) -> Column:
     return F.try_element_at(payload, F.lit(name))
 
 
-def unwrap_envelope(classified: DataFrame) -> DataFrame:
+def unwrap_envelope(responses: DataFrame) -> DataFrame:
     """The payload of each ok response under the requested id, with its key fields typed."""
-    p = with_payload(classified.where(F.col("outcome") == OK))
     m = F.col("payload")
-    return p.select(
+    return ok_payloads(responses).select(
         "snapshot_date", "appid", "requested_at",
         variant_int(_field(m, "store_appid"), "$", "bigint").alias("store_appid"),
         variant_string(_field(m, "name"), "$", numbers_as_text=False).alias("name"),
@@ -29,36 +28,27 @@ def unwrap_envelope(classified: DataFrame) -> DataFrame:
     )
 
 
-def value_text(v: Column, json_text: Column) -> Column:
-    """A JSON value as text: strings as they are, NULL for JSON null, JSON text for the rest."""
-    return (
-        F.when(json_text == "null", F.lit(None).cast("string"))
-        .when(json_text.startswith('"'), F.try_variant_get(v, "$", "string"))
-        .otherwise(json_text)
-    )
+def record_to_pairs(responses: DataFrame) -> DataFrame:
+    """One (field, value) row per top-level field of each ok payload.
 
-
-def record_to_pairs(classified: DataFrame) -> DataFrame:
-    """One (field, value) row per top-level field of each ok payload."""
-    p = with_payload(classified.where(F.col("outcome") == OK))
-    pairs = p.select("snapshot_date", "appid", "requested_at", F.explode("payload").alias("field", "_v"))
-    texts = pairs.withColumn("_j", F.to_json(F.col("_v")))
-    return texts.select(
-        "snapshot_date", "appid", "requested_at", "field", value_text(F.col("_v"), F.col("_j")).alias("value")
-    )
+    A string gives its content, JSON null gives NULL, and any other value its JSON text.
+    """
+    fields = ok_payloads(responses, "string")
+    return fields.select("snapshot_date", "appid", "requested_at", F.explode("payload").alias("field", "value"))
 
 
-def records_to_columns(classified: DataFrame) -> DataFrame:
+def records_to_columns(responses: DataFrame) -> DataFrame:
     """Per week, the union of the ok payloads' field names, with how many payloads carry each.
 
-    A JSON null counts as present. ``share`` divides by the week's ok responses.
+    A JSON null counts as present. ``share`` divides by the week's ok responses, which are counted
+    as one more entry of each payload.
     """
-    ok = with_payload(classified.where(F.col("outcome") == OK)).select("snapshot_date", "payload")
-    totals = ok.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("_ok"))
-    fields = ok.select("snapshot_date", F.explode(F.map_keys("payload")).alias("field"))
-    counts = fields.groupBy("snapshot_date", "field").agg(F.count(F.lit(1)).alias("payloads"))
-    # One row per week: a table of weeks, broadcast by Spark's size estimate or AQE.
-    return counts.join(totals, "snapshot_date").select(
+    names = F.concat(F.map_keys("payload"), F.array(F.lit(None).cast("string")))
+    rows = ok_payloads(responses, "string").select("snapshot_date", F.explode(names).alias("field"))
+    counts = rows.groupBy("snapshot_date", "field").agg(F.count(F.lit(1)).alias("payloads"))
+    # The counts are one row per week and field name.
+    total = F.max(F.when(F.col("field").isNull(), F.col("payloads"))).over(Window.partitionBy("snapshot_date"))
+    return counts.withColumn("_ok", total).where(F.col("field").isNotNull()).select(
         "snapshot_date", "field", "payloads", (F.col("payloads") / F.col("_ok")).alias("share")
     )
 
@@ -100,7 +90,8 @@ def stringify_columns(
 def lookup_with_fallback(keys: DataFrame, decisions: DataFrame) -> DataFrame:
     """Exactly one catalogue record per key row: the payload, or a stub from the key list.
 
-    ``keys`` holds ``snapshot_date, appid, name`` (repeats kept); ``decisions`` one row per
+    ``keys`` holds ``snapshot_date, appid, name`` and any further columns, which are kept (repeats,
+    too); ``decisions`` one row per
     (snapshot_date, appid) from :func:`catalogflow.operators.incremental.decide_responses`. On ok
     the payload's id and name win even when they differ from the key; unavailable and malformed
     give a stub; no decision, or a NULL key, stays pending.
@@ -108,9 +99,12 @@ def lookup_with_fallback(keys: DataFrame, decisions: DataFrame) -> DataFrame:
     d = decisions.select("snapshot_date", F.col("appid").alias("_dappid"), F.col("outcome").alias("_outcome"), "body")
     j = keys.join(d, (keys["snapshot_date"] == d["snapshot_date"]) & (keys["appid"] == d["_dappid"]), "left")
     outcome = F.when(F.col("appid").isNull(), F.lit(PENDING)).otherwise(F.coalesce(F.col("_outcome"), F.lit(PENDING)))
-    looked = j.select(keys["snapshot_date"], keys["appid"], keys["name"].alias("key_name"), outcome.alias("outcome"), "body")
+    more = [c for c in keys.columns if c not in ("snapshot_date", "appid", "name")]
+    looked = j.select(
+        keys["snapshot_date"], keys["appid"], keys["name"].alias("key_name"), outcome.alias("outcome"), "body", *more
+    )
     return with_payload(looked).select(
-        "snapshot_date", F.col("appid").alias("requested_appid"), "key_name", "outcome", "payload"
+        "snapshot_date", F.col("appid").alias("requested_appid"), "key_name", "outcome", "payload", *more
     )
 
 
@@ -132,22 +126,21 @@ def landed_text_columns(looked_up: DataFrame) -> DataFrame:
     (``None`` when missing) and id, every other column ``nan``. Pending rows are dropped: they
     land nothing. ``resolved_appid`` and ``resolved_name`` keep the typed id and name landed.
     """
-    base = looked_up.where(F.col("outcome") != PENDING)
     m = F.col("payload")
     ok = F.col("outcome") == OK
-    with_resolved = base.select(
-        "snapshot_date", "requested_appid", "key_name", "outcome", "payload",
+    with_resolved = looked_up.where(F.col("outcome") != PENDING).select(
+        "*",
         F.when(ok, variant_int(_field(m, "store_appid"), "$", "bigint")).otherwise(F.col("requested_appid")).alias("resolved_appid"),
         F.when(ok, variant_string(_field(m, "name"), "$", numbers_as_text=False)).otherwise(F.col("key_name")).alias("resolved_name"),
     )
-    keep = ["snapshot_date", "requested_appid", "key_name", "outcome", "resolved_appid", "resolved_name"]
+    keep = [c for c in with_resolved.columns if c != "payload"]
     rendered = stringify_columns(with_resolved, keep=keep)
     stubs = {
         "name": F.coalesce(F.col("key_name"), F.lit("None")),
         "store_appid": F.col("requested_appid").cast("string"),
     }
     cols = [F.when(ok, F.col(c)).otherwise(stubs.get(c, F.lit("nan"))).alias(c) for c in CATALOG_COLUMNS]
-    return rendered.select("snapshot_date", "requested_appid", "key_name", "outcome", *cols, "resolved_appid", "resolved_name")
+    return rendered.select(*keep, *cols)
 
 
 def throttle_report(classified: DataFrame, minutes: int = 5, limit: int = 200) -> DataFrame:

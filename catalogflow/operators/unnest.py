@@ -73,6 +73,20 @@ def _elementwise(column: Column, element: T.StructType) -> Column:
     return F.when(is_whole(column), typed)
 
 
+def array_elements(column: str, schema: str) -> Column:
+    """The elements of a cell parsed as an array of structs; a lone object is one element.
+
+    Cells the typed parse voids but that still read as an array are read element by element. A cell
+    that gives no array is NULL.
+    """
+    # A lone object is put in brackets of its own, so that it reads as an array of one.
+    lone = F.ltrim(F.col(column)).startswith("{")
+    cell = F.when(lone, in_brackets(F.col(column))).otherwise(F.col(column))
+    typed = only_item(F.from_json(in_brackets(cell), f"array<{schema}>"))
+    fast = F.get(F.filter(F.array(typed), lambda a: ~lone | (F.size(a) == 1)), F.lit(0))
+    return F.coalesce(fast, _elementwise(F.col(column), T._parse_datatype_string(schema).elementType))
+
+
 def explode_structs(
     df: DataFrame,
     column: str,
@@ -81,22 +95,14 @@ def explode_structs(
     prefix: str = "",
     casts: dict[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
-    """One row per element of ``column`` parsed as an array of structs; a lone object is one element.
+    """One row per element of ``column`` (see :func:`array_elements`).
 
     Rows whose cell gives no array, or an empty one, produce nothing. Equal elements give equal
     rows and no position is kept. ``casts`` maps a field to a conversion applied after parsing.
-    Cells the typed parse voids but that still read as an array are read element by element.
     """
     casts = casts or {}
-    array_type = T._parse_datatype_string(schema)
-    # A lone object is put in brackets of its own, so that it reads as an array of one.
-    lone = F.ltrim(F.col(column)).startswith("{")
-    cell = F.when(lone, in_brackets(F.col(column))).otherwise(F.col(column))
-    typed = only_item(F.from_json(in_brackets(cell), f"array<{schema}>"))
-    fast = F.get(F.filter(F.array(typed), lambda a: ~lone | (F.size(a) == 1)), F.lit(0))
-    arr = F.coalesce(fast, _elementwise(F.col(column), array_type.elementType))
-    parsed = df.select(*keep, F.explode(arr).alias("_e"))
-    fields = array_type.elementType.fieldNames()
+    parsed = df.select(*keep, F.explode(array_elements(column, schema)).alias("_e"))
+    fields = T._parse_datatype_string(schema).elementType.fieldNames()
     return parsed.select(
         *keep, *[casts.get(f, lambda c: c)(F.col("_e")[f]).alias(prefix + f) for f in fields]
     )
@@ -146,8 +152,11 @@ def _with_literal(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
 
 
 def _literal_rows(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
-    """Rows whose ``column`` reads as a Python dict, with the parsed VARIANT in ``_v``."""
-    return _with_literal(df, column, keep).where(is_object(F.col("_v")))
+    """Rows whose ``column`` reads as a Python dict, with the parsed VARIANT in ``_v``.
+
+    The test sits inside the explode, so the cell is not parsed again for a filter.
+    """
+    return df.select(*keep, F.explode(F.filter(F.array(python_literal(F.col(column))), is_object)).alias("_v"))
 
 
 def unnest_price_repaired(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from catalogflow import tables
 from catalogflow.schemas import LEDGER_SCHEMA, SAVED_KEYS_SCHEMA
-from catalogflow.sources.landing import overwrite_partitions, read_or_empty
+from catalogflow.sources.landing import read_or_empty
 
 
 class Ledger:
@@ -54,11 +54,11 @@ class Ledger:
         top = self.entries().agg(F.max("seq")).collect()[0][0]
         seq = (top or 0) + 1
         path = f"checkpoints/{week.isoformat()}/remaining_{seq:07d}.parquet"
-        # Lists are stored per entry number and written by partition overwrite: if a run stopped
-        # after saving its list but before logging the entry, the rerun (which takes the same
-        # number) replaces that list instead of adding to it.
-        keys = pending.select(F.lit(path).alias("list_path"), "appid", "name", F.lit(seq).alias("list_seq"))
-        overwrite_partitions(keys, self.lists_path, ["list_seq"])
+        # Lists are stored per entry number, each in a folder that its write replaces: if a run stopped
+        # after saving its list but before logging the entry, the rerun (which takes the same number)
+        # replaces that list instead of adding to it.
+        keys = pending.select(F.lit(path).alias("list_path"), "appid", "name")
+        keys.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.lists_path}/list_seq={seq}")
         entry = self.spark.createDataFrame(
             [(seq, week, path, int(next_batch))], "seq bigint, snapshot_date date, pending_path string, batch int"
         ).select("seq", "snapshot_date", F.current_timestamp().alias("written_at"), "pending_path", "batch")

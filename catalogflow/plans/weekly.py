@@ -2,13 +2,15 @@
 
 :func:`resume_ingest` continues an interrupted week from its latest checkpoint:
 
-1. the resume list is the saved list named by the week's latest ledger entry;
+1. the resume list is the saved list named by the week's latest ledger entry; a week that has no
+   entry yet starts from a key list passed in, usually the day's;
 2. keys already landed by an earlier run of this flow are dropped, so a rerun after a stop
    never lands a key twice;
 3. each key takes its decisive response (latest ok / unavailable / malformed) and lands the
    payload, or a stub; keys without one stay pending;
 4. decided keys are cut into batches of at most 100 in key order, numbered upward from the
-   entry's batch and after every batch the week already has, and landed per (week, batch);
+   entry's batch and after every batch the week already has, and landed per (week, batch). In a week
+   that starts, a key's batch follows from its place in the whole list, pending keys included;
 5. only then is a new ledger entry appended, naming a saved list of the keys still pending.
 
 :func:`run_weekly` then reads every landed row of every week as one bag by the declared schema and
@@ -31,6 +33,7 @@ from catalogflow.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
 from catalogflow.sources import landing, scans, sinks
 from catalogflow.sources.landing import read_or_empty
 from catalogflow.sources.responses import PENDING, classify_responses
+from catalogflow.workspace import written
 
 LANDED_EXTRA = [
     T.StructField("requested_appid", T.LongType()),
@@ -85,77 +88,50 @@ def resume_ingest(
     """Land the week's decided pending keys and log what stays pending; returns the landed rows.
 
     A week without ledger entry starts from ``key_list`` (appid, name), usually the day's saved list;
-    without one it raises :class:`NoKeyList`.
+    without one it raises :class:`NoKeyList`. Its first entry is written after its rows are landed.
     """
-    week_lit = F.lit(week)
-    latest = incremental.latest_checkpoint(store.ledger.entries()).where(F.col("snapshot_date") == week_lit).collect()
-    if not latest:
-        if key_list is None:
-            raise NoKeyList(f"week {week.isoformat()} has no ledger entry; pass the key list to start it from")
-        entry = store.ledger.append(week, key_list, 1)
-    else:
-        entry = latest[0]
-    keys = store.ledger.saved_keys().where(F.col("list_path") == entry["pending_path"]).select(
-        week_lit.alias("snapshot_date"), "appid", "name"
-    )
-    done_here = own_landed(spark, store).where(F.col("snapshot_date") == week_lit).select(
-        F.col("requested_appid").alias("_done")
-    ).distinct()
-    keys = keys.join(done_here, keys["appid"] == done_here["_done"], "left_anti").cache()
-    listed = keys.count()
-    if listed == 0:
-        keys.unpersist()
-        if entry_size(store, entry["pending_path"]):
-            # An earlier run landed the last keys and stopped before it logged them.
-            landed = own_landed(spark, store).where(F.col("snapshot_date") == week_lit).agg(F.max("batch")).collect()[0][0]
-            store.ledger.append(week, keys.select("appid", "name").limit(0), max(int(entry["batch"]), (landed or 0) + 1))
-        return own_landed(spark, store).limit(0).select(*_result_columns())
-
-    classified = classify_responses(responses.where(F.col("snapshot_date") == week_lit))
-    decisions = incremental.decide_responses(classified)
-    looked = payloads.lookup_with_fallback(keys, decisions)
-    text = payloads.landed_text_columns(looked)
-
-    used = all_landed(spark, store).where(F.col("snapshot_date") == week_lit).agg(F.max("batch")).collect()[0][0]
-    start = max(int(entry["batch"]), (used or 0) + 1)
-
-    # Batches follow key order; equal keys take consecutive places either way.
-    ordered = number_rows(
-        text, ["snapshot_date"], [F.col("requested_appid").asc_nulls_last(), F.col("key_name").asc_nulls_first()]
+    of_week = F.col("snapshot_date") == F.lit(week)
+    latest = incremental.latest_checkpoint(store.ledger.entries()).where(of_week).collect()
+    entry = latest[0] if latest else None
+    if entry is None and key_list is None:
+        raise NoKeyList(f"week {week.isoformat()} has no ledger entry; pass the key list to start it from")
+    keys = key_list if entry is None else store.ledger.saved_keys().where(F.col("list_path") == entry["pending_path"])
+    keys = _not_landed(spark, week, store, keys.select(F.lit(week).alias("snapshot_date"), "appid", "name"))
+
+    used = all_landed(spark, store).where(of_week).agg(F.max("batch")).collect()[0][0]
+    start = max(int(entry["batch"]) if entry else 1, (used or 0) + 1)
+    if not keys.isEmpty():
+        classified = classify_responses(responses.where(of_week))
+        decisions = written(incremental.decide_responses(classified), "decisions")
+        decided = decisions.where(F.col("outcome") != PENDING).select("appid")
+        # Only ids and names are sorted; payloads join the numbered keys.
+        placed = keys if entry is None else keys.join(decided, "appid", "left_semi")
+        numbered = number_rows(placed, ["snapshot_date"], incremental.key_order())
+        batch = F.lit(start) + ((F.col("position") - 1) / F.lit(batch_size)).cast("int")
+        numbered = numbered.select("snapshot_date", "appid", "name", batch.cast("int").alias("batch"))
+        text = payloads.landed_text_columns(payloads.lookup_with_fallback(numbered, decisions))
+        landing.land_batches(text.select(*LANDED_SCHEMA.fieldNames()), store.catalog_path)
+
+    pending = _not_landed(spark, week, store, keys).select("appid", "name")
+    # Fewer than were listed also after a run that landed keys and stopped before it logged them.
+    if entry is None or pending.count() != entry_size(store, entry["pending_path"]):
+        last = own_landed(spark, store).where(of_week).agg(F.max("batch")).collect()[0][0]
+        store.ledger.append(week, pending, max(start, (last or 0) + 1))
+    return own_landed(spark, store).where(of_week & (F.col("batch") >= start)).select(
+        "snapshot_date", "requested_appid", "outcome",
+        F.col("resolved_appid").alias("store_appid"), F.col("resolved_name").alias("name"), "batch",
     )
-    batch = F.lit(start) + ((F.col("position") - 1) / F.lit(batch_size)).cast("int")
-    rows = ordered.select(
-        *CATALOG_COLUMNS, "requested_appid", "outcome", "resolved_appid", "resolved_name", "snapshot_date",
-        batch.cast("int").alias("batch"),
-    ).cache()
-    try:
-        last = rows.agg(F.max("batch")).collect()[0][0]
-        if last is not None:
-            landing.land_batches(rows, store.catalog_path)
-        pending = looked.where(F.col("outcome") == PENDING).select(
-            F.col("requested_appid").alias("appid"), F.col("key_name").alias("name")
-        )
-        if last is not None or pending.count() != entry_size(store, entry["pending_path"]):
-            store.ledger.append(week, pending, (last + 1) if last is not None else start)
-    finally:
-        rows.unpersist()
-        keys.unpersist()
-    if last is None:
-        return own_landed(spark, store).limit(0).select(*_result_columns())
-    return own_landed(spark, store).where(
-        (F.col("snapshot_date") == week_lit) & F.col("batch").between(start, last)
-    ).select(*_result_columns())
 
 
-def entry_size(store: WeeklyStore, pending_path: str) -> int:
-    return store.ledger.saved_keys().where(F.col("list_path") == pending_path).count()
+def _not_landed(spark: SparkSession, week: dt.date, store: WeeklyStore, keys: DataFrame) -> DataFrame:
+    """The key rows that this flow has landed nothing for in the week; those without id always."""
+    landed = own_landed(spark, store).where(F.col("snapshot_date") == F.lit(week))
+    done = landed.select(F.col("requested_appid").alias("appid")).distinct()
+    return keys.join(done, "appid", "left_anti")
 
 
-def _result_columns():
-    return [
-        "snapshot_date", "requested_appid", "outcome",
-        F.col("resolved_appid").alias("store_appid"), F.col("resolved_name").alias("name"), "batch",
-    ]
+def entry_size(store: WeeklyStore, pending_path: str) -> int:
+    return store.ledger.saved_keys().where(F.col("list_path") == pending_path).count()
 
 
 def pending_after(spark: SparkSession, week: dt.date, store: WeeklyStore) -> int:

@@ -1,8 +1,8 @@
 """Classifying store lookups by their response body.
 
 Each lookup is one row ``(snapshot_date, appid, requested_at, status, body)``. The HTTP status
-never decides; only the body does. The body is parsed once into a VARIANT and the entry under the
-requested id's decimal text is looked up, giving one of five outcomes:
+never decides; only the body does. The body is parsed once and the entry under the requested id's
+decimal text is looked up, giving one of five outcomes:
 
 * ``ok``: the entry is an object with ``success`` true and an object ``data``, the payload;
 * ``unavailable``: ``success`` is false, so the store has no such app;
@@ -18,46 +18,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.functions.literals import is_object, whole_json
+from catalogflow.functions.literals import in_brackets, only_item
 
 OK, UNAVAILABLE, MALFORMED, THROTTLED, ERROR, PENDING = (
     "ok", "unavailable", "malformed", "throttled", "error", "pending",
 )
 DECISIVE = (OK, UNAVAILABLE, MALFORMED)
 
+# Bodies are real JSON; only landed text has single quotes.
+_STRICT = {"allowSingleQuotes": "false"}
 
-def _with_entry(responses: DataFrame) -> DataFrame:
-    """Parse each body once (``_v``) and look up the entry under the requested id (``_entry``).
 
-    The parse is its own projection so that every later test reads the parsed column instead of
-    parsing the body again.
+def _entry(data_type: str) -> Column:
+    """The ``success`` and ``data`` under the requested id, from one typed parse of the body.
+
+    Another entry that is no object voids that parse; such a body is read entry by entry.
     """
-    parsed = responses.withColumn("_v", whole_json(F.col("body")))
-    entry = F.try_element_at(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), F.col("appid").cast("string"))
-    return parsed.withColumn("_entry", entry)
+    entry_type = f"struct<success:boolean,data:{data_type}>"
+    body, key = in_brackets(F.col("body")), F.col("appid").cast("string")
+    typed = only_item(F.from_json(body, f"array<map<string,{entry_type}>>", _STRICT))
+    texts = only_item(F.from_json(body, "array<map<string,string>>", _STRICT))
+    return F.coalesce(F.try_element_at(typed, key), F.from_json(F.try_element_at(texts, key), entry_type, _STRICT))
+
+
+def _is_ok(entry: Column) -> Column:
+    return entry["success"] & entry["data"].isNotNull()
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` to every response row; repeats are kept."""
-    e = _with_entry(responses)
-    success = F.to_json(F.try_variant_get(F.col("_entry"), "$.success", "variant"))
-    data_is_object = is_object(F.try_variant_get(F.col("_entry"), "$.data", "variant"))
+    entry = F.col("_entry")
+    values = F.from_json(in_brackets(F.col("body")), "array<string>", _STRICT)
     outcome = (
         F.when(F.col("body").isNull(), F.lit(ERROR))
-        .when(F.col("_v").isNull(), F.lit(MALFORMED))
-        .when(F.is_variant_null(F.col("_v")), F.lit(THROTTLED))
-        .when((success == "true") & data_is_object, F.lit(OK))
-        .when(success == "false", F.lit(UNAVAILABLE))
+        .when(_is_ok(entry), F.lit(OK))
+        .when(~entry["success"], F.lit(UNAVAILABLE))
+        .when(entry.isNotNull(), F.lit(ERROR))
+        .when(F.coalesce(F.size(values), F.lit(0)) != 1, F.lit(MALFORMED))
+        .when(F.get(values, F.lit(0)).isNull(), F.lit(THROTTLED))
         .otherwise(F.lit(ERROR))
     )
-    return e.withColumn("outcome", outcome).drop("_v", "_entry")
+    return responses.withColumn("_entry", _entry("struct<>")).withColumn("outcome", outcome).drop("_entry")
+
+
+def _last_of_repeated(fields: Column) -> Column:
+    """A map of fields in which the last of repeated names counts, as JSON readers have it."""
+    names = F.map_keys(fields)
+    later = lambda place: F.slice(names, place + 2, F.size(names))
+    kept = F.filter(F.map_entries(fields), lambda e, place: ~F.array_contains(later(place), e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.map_from_entries(kept))
+
+
+def ok_payloads(responses: DataFrame, value_type: str = "variant") -> DataFrame:
+    """The ok responses with ``payload``, a map of top-level field to VARIANT, or to text.
+
+    As text (``value_type="string"``) a value is a string's content, else its JSON text. The parse
+    feeds an explode, which no later filter is pushed below, so each body is parsed once.
+    """
+    found = F.filter(F.array(_entry(f"map<string,{value_type}>")), _is_ok)
+    payloads = F.transform(found, lambda e: _last_of_repeated(e["data"]))
+    return responses.select("*", F.explode(payloads).alias("payload"))
 
 
-def with_payload(classified: DataFrame) -> DataFrame:
-    """Add ``payload`` (map of top-level field to VARIANT) to ok rows; NULL elsewhere."""
-    e = _with_entry(classified)
-    data = F.try_variant_get(F.col("_entry"), "$.data", "map<string,variant>")
-    return e.withColumn("payload", F.when(F.col("outcome") == OK, data)).drop("_v", "_entry")
+def with_payload(decided: DataFrame) -> DataFrame:
+    """Add ``payload`` (map of top-level field to VARIANT) to rows whose ``outcome`` is ok; NULL elsewhere."""
+    payload = F.transform(F.array(_entry("map<string,variant>")), lambda e: _last_of_repeated(e["data"]))
+    return decided.withColumn("payload", F.when(F.col("outcome") == OK, F.get(payload, F.lit(0))))
 
 
 def decision_rank(outcome: Column) -> Column:

@@ -49,6 +49,27 @@ def scan_landed(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+_WEEK_FOLDER_FILE = r"/(\d{4}-\d{2}-\d{2})/[^/]*_batch-(\d+)\.parquet$"
+
+
+def scan_week_folders(spark: SparkSession, archive: str) -> DataFrame:
+    """Declared columns, week and batch of an archive that names neither as a partition.
+
+    Its week folders are plain dates (``2026-11-16``), and the batch number ends the file name
+    (``..._batch-7.parquet``). Other files, such as saved key lists in subfolders, are left out.
+    """
+    files = spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true")
+    path = F.col("_metadata.file_path")
+    return (
+        files.option("pathGlobFilter", "*_batch-*.parquet").parquet(archive).where(path.rlike(_WEEK_FOLDER_FILE))
+        .select(
+            *CATALOG_COLUMNS,
+            F.regexp_extract(path, _WEEK_FOLDER_FILE, 1).cast("date").alias("snapshot_date"),
+            F.regexp_extract(path, _WEEK_FOLDER_FILE, 2).cast("int").alias("batch"),
+        )
+    )
+
+
 def scan_inferred(spark: SparkSession, *paths: str) -> DataFrame:
     """Every stored column of every row, with the schema merged from all files."""
     return spark.read.option("mergeSchema", "true").parquet(*paths)

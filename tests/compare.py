@@ -9,6 +9,8 @@ from collections import Counter
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, str) and v[:1] in "{[":
         try:
             return "json:" + json.dumps(json.loads(v), sort_keys=True)

@@ -694,6 +694,105 @@ def resume_rows(folder, week=WEEK):
     return out
 
 
+def start_week(folder, week=WEEK):
+    """Landed key rows of a week that starts from the whole key list of its Monday."""
+    keys = key_sort([r for r in kept_records(load(folder, "listing_pages")) if r["snapshot_date"] == week])
+    dec = decisions([r for r in load(folder, "detail_responses") if r["snapshot_date"] == week])
+    out = []
+    for i, k in enumerate(keys):
+        best = dec[(week, k["appid"])]["best"] if k["appid"] is not None and (week, k["appid"]) in dec else None
+        if best is None:
+            continue
+        o, sid, name = outcome(best["body"], best["appid"]), k["appid"], k["name"]
+        if o == "ok":
+            p = payload(best["body"], best["appid"])
+            sid = p.get("store_appid") if is_int(p.get("store_appid")) else None
+            name = p.get("name") if isinstance(p.get("name"), str) else None
+        out.append((k["appid"], o, sid, name, 1 + i // 100))
+    return out
+
+
+def _null_first(*values):
+    return tuple((v is not None, v.encode() if isinstance(v, str) else (v if v is not None else 0)) for v in values)
+
+
+def sale_effect(folder):
+    best = {}
+    for r in kept_records(load(folder, "listing_pages")):
+        k, rank = (r["appid"], r["snapshot_date"]), (r["page"], _null_first(_int_text(r["discount"]), r["ccu"]))
+        if r["appid"] is not None and (k not in best or rank < best[k][0]):
+            best[k] = (rank, _int_text(r["discount"]), r["ccu"])
+    by_app = defaultdict(list)
+    for (a, d), (_, discount, ccu) in sorted(best.items()):
+        by_app[a].append((d, discount, ccu))
+    mean = lambda xs: sum(xs) / len(xs) if xs else None
+    out = []
+    for a, days in by_app.items():
+        sales, running = [], False
+        for day in days:
+            on_sale = day[1] is not None and day[1] > 0
+            if on_sale and running:
+                sales[-1].append(day)
+            elif on_sale:
+                sales.append([day])
+            running = on_sale
+        for sale in sales:
+            first = sale[0][0]
+            before = mean([c for d, _, c in days if 1 <= (first - d).days <= 7 and c is not None])
+            during = mean([c for _, _, c in sale if c is not None])
+            lift = during / before if during is not None and before else None
+            out.append((a, first, sale[-1][0], max(x for _, x, _ in sale), before, during, lift))
+    return out
+
+
+def product_families(folder):
+    near = defaultdict(set)
+    for _, text, dlc in dlc_links(folder):
+        game = id_by_value(text)
+        if game is not None and dlc is not None:
+            near[game].add(dlc)
+            near[dlc].add(game)
+    out, seen = [], set()
+    for start in sorted(near):
+        if start in seen:
+            continue
+        family, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - family
+            family |= new
+            todo += new
+        seen |= family
+        out += [(a, start, len(family)) for a in family]
+    return out
+
+
+def app_overview(folder):
+    store, listed = {}, {}
+    for r in _cat(folder):
+        a = id_by_value(r["store_appid"])
+        rank = (is_stub(r["type"]), -r["snapshot_date"].toordinal(), -r["batch"],
+                _null_first(r["name"], r["type"], r["price_overview"], r["metacritic"], r["genres"]))
+        if a is not None and (a not in store or rank < store[a][0]):
+            store[a] = (rank, r)
+    for r in kept_records(load(folder, "listing_pages")):
+        rank = (-r["snapshot_date"].toordinal(), r["page"], _null_first(*[r[c] for c in ("name", "positive", "negative", "ccu", "owners")]))
+        if r["appid"] is not None and (r["appid"] not in listed or rank < listed[r["appid"]][0]):
+            listed[r["appid"]] = (rank, r)
+    out = []
+    for a in store.keys() | listed.keys():
+        s, l = store.get(a, (None, None))[1], listed.get(a, (None, None))[1]
+        left, right = (l and l["name"], *[None] * 6), [None] * 5
+        if s:
+            price, score = _lit_dict(s["price_overview"]) or {}, _lit_dict(s["metacritic"]) or {}
+            genres = sorted({d for _, d in _genres(s) if d is not None}, key=str.encode)
+            left = (s["name"], None if is_stub(s["type"]) else s["type"], s["snapshot_date"], _s(price.get("currency")),
+                    _i32(price.get("final")), _i32(score.get("score")), tuple(genres))
+        if l:
+            right = (l["snapshot_date"], l["positive"], l["negative"], l["ccu"], _owners(l["owners"])[0])
+        out.append((a, *left, *right))
+    return out
+
+
 def pending_after_resume(folder, week=WEEK):
     _, looked = _lookup(folder, week)
     return [(k["appid"], k["name"]) for k, o, _ in looked if o == "pending"]

@@ -5,17 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from catalogflow.functions.literals import reads_as_json
 from catalogflow.operators import unnest
+from catalogflow.operators.payloads import record_to_pairs
 from catalogflow.plans.daily import DailyStore, run_daily, stats_table_name
 from catalogflow.plans.ledger import Ledger
-from catalogflow.plans.weekly import NoKeyList, WeeklyStore, pending_after, resume_ingest
+from catalogflow.plans.weekly import NoKeyList, WeeklyStore, own_landed, pending_after, resume_ingest
 from catalogflow.schemas import DETAIL_RESPONSES_SCHEMA, LISTING_PAGES_SCHEMA
+from catalogflow.sources.landing import import_weeks
 from catalogflow.sources.listing import decode_records
 from catalogflow.sources.responses import classify_responses
+from catalogflow.sources.scans import scan_landed, scan_week_folders
 from catalogflow.sources.sinks import ParquetTableSink
 
 DAY = dt.date(2027, 1, 4)
@@ -57,16 +62,48 @@ def test_a_week_starts_from_its_key_list_and_logs_after_a_stop(spark, tmp_path):
         resume_ingest(spark, DAY, responses, store)
     keys = spark.createDataFrame([(5, "five")], "appid long, name string")
     log = store.ledger.append
-    store.ledger.append = lambda week, pending, batch: log(week, pending, batch) if batch == 1 else (_ for _ in ()).throw(OSError("stopped"))
+
+    def stopped(*entry):
+        raise OSError("stopped")
+
+    store.ledger.append = stopped
     with pytest.raises(OSError):
         resume_ingest(spark, DAY, responses, store, key_list=keys)
     store.ledger.append = log
-    assert pending_after(spark, DAY, store) == 1
-    assert resume_ingest(spark, DAY, responses, store).count() == 0
+    assert store.ledger.entries().count() == 0
+    assert resume_ingest(spark, DAY, responses, store, key_list=keys).count() == 0
     assert pending_after(spark, DAY, store) == 0
-    entries = store.ledger.entries().count()
+    assert own_landed(spark, store).count() == store.ledger.entries().count() == 1
     resume_ingest(spark, DAY, responses, store)
-    assert store.ledger.entries().count() == entries
+    assert store.ledger.entries().count() == 1
+
+
+def test_repeated_fields_and_number_text_of_a_payload(spark):
+    bodies = ['{"5": {"success": true, "data": {"a": 18.0, "b": "x", "b": "y"}}}', '{"5": {"success": true, "data": {"a": "1"}}, "6": 7}']
+    rows = spark.createDataFrame([(DAY, 5, NOW, b) for b in bodies], "snapshot_date date, appid long, requested_at timestamp, body string")
+    assert {r.outcome for r in classify_responses(rows).collect()} == {"ok"}
+    assert sorted(tuple(r)[3:] for r in record_to_pairs(rows).collect()) == [("a", "1"), ("a", "18.0"), ("b", "y")]
+
+
+def test_week_folders_named_by_date_alone_are_taken_over(spark, tmp_path):
+    archive, catalog = f"{tmp_path}/archive", f"{tmp_path}/catalog"
+
+    def store(table: dict, name: str):
+        path = tmp_path / "archive" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(table), path)
+
+    store({"name": ["a", "a"], "fullgame": ["x", "y"]}, "2027-01-04/apps_batch-1.parquet")
+    store({"type": ["game"], "name": ["b"]}, "2027-01-04/apps_batch-12.parquet")
+    store({"appid": [5], "name": ["key"]}, "2027-01-04/remaining_apps/left_batch-1.parquet")
+    store({"name": ["c"]}, "2027-01-11/apps_batch-1.parquet")
+    for _ in range(2):
+        import_weeks(scan_week_folders(spark, archive), catalog)
+        rows = scan_landed(spark, catalog).select("snapshot_date", "batch", "type", "name").collect()
+        later = DAY + dt.timedelta(7)
+        assert sorted(rows, key=str) == sorted([(DAY, 1, None, "a"), (DAY, 1, None, "a"), (DAY, 12, "game", "b"), (later, 1, None, "c")], key=str)
+    import_weeks(scan_week_folders(spark, archive).where("batch = 12"), catalog)
+    assert {(r.snapshot_date, r.batch) for r in scan_landed(spark, catalog).collect()} == {(DAY, 12), (later, 1)}
 
 
 def test_text_after_a_value_voids_the_cell(spark):
