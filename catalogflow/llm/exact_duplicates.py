@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.llm.inputs import documents, pick_rows, written
+from catalogflow.llm.inputs import documents, pick_rows
+from catalogflow.workspace import written
 
 # Two texts count as equal only if all three agree.
 _TEXT_KEY = ["digest", "check", "n_bytes"]

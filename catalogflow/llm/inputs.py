@@ -1,4 +1,4 @@
-"""Reading the corpus tables and cutting lineage, shared by the operators."""
+"""Reading the corpus tables, shared by the operators."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.tables import table_path
-from catalogflow.workspace import new_run_dir
 
 # Words are runs of anything but these: the space and the five ASCII control spaces.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -18,18 +17,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored once below the shared checkpoint folder and read back.
-
-    Later steps read the stored rows, so they agree with each other even when an executor is lost
-    and its tasks run again.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """A tokenizer's JSON file as text; the folder defaults to the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

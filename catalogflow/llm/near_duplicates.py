@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.llm.components import connected_components
 from catalogflow.llm.hashing import Words, gap_bytes, mix, runs
-from catalogflow.llm.inputs import documents, pick_rows, text_digest, written
+from catalogflow.llm.inputs import documents, pick_rows, text_digest
+from catalogflow.operators.components import connected_components
+from catalogflow.workspace import written
 
 _GAPS = gap_bytes(bytes(b for b in range(128) if not chr(b).isalnum()))
 _SEED = np.uint64(0xA0761D6478BD642F)
