@@ -8,8 +8,11 @@ order. Texts that share one of their sketches are candidates:
 2. In each group of texts with one sketch, all are compared with the most central one: the text whose
    sketches are shared most, which in a family of edited copies is the one with the fewest edits.
 3. Where a small group still holds several components, all pairs of texts from different components
-   are compared. In a large group, the texts outside its largest component are compared with the
-   most central of themselves. The work so grows with the texts, not with the pairs of a family.
+   are compared.
+4. For the texts of large groups that still hold several components, an exact filter finds the pairs:
+   two similar texts share one of their rarest runs. Texts with a rare run in common are compared with
+   their most central one first, then with all texts of other components. Pages that share no more
+   than a template have no rare run in common, so the work grows with the texts, not with their pairs.
 
 A pair is similar if its runs of five words have a Jaccard similarity of at least 0.8, and the words
 align in order to the same degree.
@@ -32,6 +35,10 @@ from catalogflow.workspace import written
 
 _GAPS = gap_bytes(bytes(b for b in range(128) if not chr(b).isalnum()))
 _SEED = np.uint64(0xA0761D6478BD642F)
+# Runs are counted by the first bits of their hash.
+_SLOT_BITS = 20
+# The smallest number of runs of each size level. Within a level, numbers differ by at most 5%.
+_LEVELS = np.unique((1.05 ** np.arange(570)).astype(np.int64))
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -105,6 +112,28 @@ def similar(a: np.ndarray, b: np.ndarray, size: int, similarity: float) -> bool:
     return shared >= similarity * (len(first) + len(second) - shared) and aligned(a, b, similarity)
 
 
+def run_slots(runs_of_words: np.ndarray) -> np.ndarray:
+    return (runs_of_words >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def rare_runs(distinct: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs by which a text meets all similar ones: runs, the text's level, the other text's level.
+
+    Similar texts of n and m runs share at least s = similarity / (1 + similarity) * (n + m) of them. With
+    all runs in one order, the first n - s + 1 of one text and m - s + 1 of the other then have one in
+    common. The order begins with the runs that the fewest texts hold.
+    """
+    n = len(distinct)
+    ordered = distinct[np.lexsort((distinct, counts[run_slots(distinct)]))]
+    least, most = int(np.ceil(similarity * n - 1e-9)), int(n / similarity + 1e-9)
+    own, first, last = np.searchsorted(_LEVELS, [n, max(least, 1), most], "right") - 1
+    levels = np.arange(first, last + 1)
+    shared = np.ceil(similarity / (1 + similarity) * (n + np.maximum(_LEVELS[levels], least)) - 1e-9).astype(np.int64)
+    taken = np.clip(n - shared + 1, 1, n)
+    places = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+    return ordered[places], np.full(len(places), own), np.repeat(levels, taken)
+
+
 def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int, sketches: int, runs_each: int) -> DataFrame:
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -143,13 +172,60 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, similarity: fl
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            read = lambda value: np.frombuffer(value.as_py(), "<u4").astype(np.uint64)
-            found = [similar(read(x), read(y), size, similarity) for x, y in zip(batch.column("words_a"), batch.column("words_b"), strict=True)]
+            found = [similar(_read_words(x), _read_words(y), size, similarity) for x, y in zip(batch.column("words_a"), batch.column("words_b"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     return pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b").mapInArrow(verify, "a long, b long")
 
 
+def _read_words(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_py(), "<u4").astype(np.uint64)
+
+
+def _open_groups(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """The groups that hold several components, with each text's ``component`` and the largest, ``main``."""
+    members = groups.join(joined.withColumnRenamed("node", "text"), "text", "left")
+    members = members.withColumn("component", F.coalesce("component", "text"))
+    sizes = members.groupBy("place", "sketch", "component").agg(F.count(F.lit(1)).alias("size"))
+    found = sizes.groupBy("place", "sketch").agg(F.max(F.struct("size", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
+    found = found.where("components > 1").select("place", "sketch", F.col("most.component").alias("main"))
+    return members.join(found, ["place", "sketch"])
+
+
+def _rare_run_entries(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """For each text (text, central, outside, words) the keys of its rare runs that others may hold.
+
+    Two similar texts have an entry each where ``key`` of one is ``other_key`` of the other. ``pieces``
+    grows with the number of texts that hold the run.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        for batch in batches:
+            for value in batch.column("words"):
+                np.add.at(total, run_slots(np.unique(shingles(_read_words(value), size))), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+    held = texts.select("words").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _SLOT_BITS, np.int64)
+    counts[held.column("slot").to_numpy()] = held.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                found, own, other = rare_runs(np.unique(shingles(_read_words(batch.column("words")[i]), size)), shared.value, similarity)
+                n = shared.value[run_slots(found)]
+                found, own, other, n = (x[n > 1] for x in (found, own.astype(np.uint64), other.astype(np.uint64), n))
+                key, other_key = (mix(found ^ mix(a << np.uint64(32) | b)).view(np.int64) for a, b in ((own, other), (other, own)))
+                same = batch.slice(i, 1).select(["text", "central", "outside"]).take(pa.array(np.zeros(len(n), np.int64)))
+                columns = [*same.columns, pa.array(key), pa.array(other_key), pa.array(1 + n // 1000)]
+                yield pa.RecordBatch.from_arrays(columns, ["text", "central", "outside", "key", "other_key", "pieces"])
+
+    return texts.mapInArrow(read, "text long, central long, outside boolean, key long, other_key long, pieces long")
+
+
 def mark_near_copies(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -166,8 +242,8 @@ def mark_near_copies(
     kept; of repeated rows with one id and text exactly one. Words are compared without case and
     ASCII punctuation. A text without words is alone in its class. Rows without id are kept only if
     their whole class has none. A pair at the limit shares no sketch, and is missed, about three
-    times in 100,000. In groups of more than ``small_group`` texts, one that is similar only to texts
-    far from the centre can be missed.
+    times in 100,000. In groups of up to ``small_group`` texts, all pairs that are not yet connected
+    are compared; in larger ones, those that share a rare run, as all similar ones do.
     """
     rows = written(_profiles(docs, id_col, text_col, size, sketches, runs_each), "text-profiles")
     best = F.struct(F.col("id").isNull().alias("unknown"), "id", "row")
@@ -193,23 +269,34 @@ def mark_near_copies(
     joined = connected_components(links)
 
     # What the centres did not join.
-    members = groups.join(joined.withColumnRenamed("node", "text"), "text", "left")
-    members = members.withColumn("component", F.coalesce("component", "text"))
-    sizes = members.groupBy("place", "sketch", "component").agg(F.count(F.lit(1)).alias("size"))
-    open_groups = sizes.groupBy("place", "sketch").agg(F.max(F.struct("size", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
-    open_groups = open_groups.where("components > 1").select("place", "sketch", F.col("most.component").alias("main"))
-    members = written(members.join(open_groups, ["place", "sketch"]), "open-groups")
+    members = written(_open_groups(groups, joined), "open-groups")
     small = members.where(F.col("n") <= small_group)
     one = small.where("component != main").select("place", "sketch", F.col("text").alias("a"), F.col("component").alias("component_a"))
     other = small.select("place", "sketch", F.col("text").alias("b"), F.col("component").alias("component_b"), "main")
     differ = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
     rest = one.join(other, ["place", "sketch"]).where(differ).select("a", "b")
-    outside = members.where((F.col("n") > small_group) & (F.col("component") != F.col("main")))
-    centres = outside.groupBy("place", "sketch").agg(by_centre.alias("leader"))
-    rest = rest.unionAll(outside.join(centres, ["place", "sketch"]).where("text != leader.text").select(F.col("text").alias("a"), F.col("leader.text").alias("b")))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    # Pairs that were compared with a leader before were not similar.
-    more = written(_similar_pairs(rest.join(pairs, ["a", "b"], "left_anti"), words, size, similarity), "similar-texts")
+
+    large = members.where(F.col("n") > small_group).groupBy("text").agg(F.first("central").alias("central"), F.max(F.col("component") != F.col("main")).alias("outside"))
+    large = large.join(words.withColumnRenamed("row", "text"), "text")
+    entries = written(_rare_run_entries(large, size, similarity), "rare-runs")
+    alike = entries.where("key = other_key")
+    centres = alike.groupBy("key").agg(by_centre.alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.col("leader.text").alias("b"))
+    rest = rest.unionAll(alike.join(centres, "key").where("text != b").select(F.col("text").alias("a"), "b"))
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    rest = written(rest.select(ordered).distinct().join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    # Pairs that were compared before were not similar, or are connected.
+    more = written(_similar_pairs(rest, words, size, similarity), "similar-texts")
+    if not more.isEmpty():
+        links = links.unionAll(more)
+        joined = connected_components(links)
+
+    # Entries of a run that many texts hold are spread over pieces, and each outside text visits all.
+    entries = entries.join(joined.withColumnRenamed("node", "text"), "text", "left").withColumn("component", F.coalesce("component", "text"))
+    one = entries.where("outside").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"), F.col("text").alias("a"), F.col("component").alias("component_a"))
+    other = entries.select(F.col("other_key").alias("key"), F.pmod(F.xxhash64("text"), "pieces").alias("piece"), F.col("text").alias("b"), F.col("component").alias("component_b"))
+    last = one.join(other, ["key", "piece"]).where("component_a != component_b").select(ordered).distinct()
+    last = last.join(pairs.unionAll(rest), ["a", "b"], "left_anti")
+    more = written(_similar_pairs(last, words, size, similarity), "similar-texts")
     if not more.isEmpty():
         joined = connected_components(links.unionAll(more))
 

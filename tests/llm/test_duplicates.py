@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from catalogflow.llm import exact_duplicates, near_duplicates, repeated_passages
+from catalogflow.llm.hashing import Words
 from catalogflow.llm.inputs import WORD_GAP
 from catalogflow.operators.components import connected_components
 from tests.compare import assert_same_bag
@@ -74,6 +75,34 @@ def test_a_family_of_edited_copies_is_one_class(spark):
     assert sum(r.kept for r in got) == 41
 
 
+def test_all_families_of_one_template_are_found(spark):
+    """Pages of one template share their only sketch, but only pages with the same passage are similar."""
+    template, rows = prose(28, 120), []
+    for family in range(5):
+        passage = prose(300 + family, 30)
+        rows += [(100 * family + i, f"{template} {passage} page{i}", "en", "a", 0, "") for i in range(9)]
+    sketches = {near_duplicates.order_sketches(near_duplicates.shingles(Words([r[1].encode()]).hashes, 5), 1, 1)[0] for r in rows}
+    assert len(sketches) == 1
+    got = near_duplicates.mark_near_copies(spark.createDataFrame(rows, SCHEMA), sketches=1, runs_each=1).collect()
+    assert {r.doc_id: r.class_id for r in got} == {r[0]: r[0] // 100 * 100 for r in rows}
+
+
+def test_similar_texts_meet_by_a_rare_run():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 50, 1 << 20)
+    similar = 0
+    for _ in range(600):
+        n = int(rng.integers(1, 120))
+        runs = rng.integers(0, 2**64, n + 30, np.uint64)
+        a, b = np.unique(runs[int(rng.integers(0, 1 + n // 6)) : n]), np.unique(runs[: n + int(rng.integers(0, 1 + n // 6))])
+        shared = len(np.intersect1d(a, b))
+        if shared >= 0.8 * (len(a) + len(b) - shared):
+            similar += 1
+            one, other = (near_duplicates.rare_runs(x, counts, 0.8) for x in (a, b))
+            assert set(zip(*map(np.ndarray.tolist, one), strict=True)) & set(zip(*map(np.ndarray.tolist, (other[0], other[2], other[1])), strict=True))
+    assert similar > 200
+
+
 def test_alignment_agrees_with_the_longest_common_subsequence():
     def common(a, b):
         row = [0] * (len(b) + 1)
