@@ -2,7 +2,8 @@
 
 A text's sketch takes its lowest-hashed runs of five words, each labelled with its occurrence, and
 keeps them in the order of the text. Two texts share a sketch only where they agree in words and
-order. Texts that share one of their sketches are candidates:
+order. Short texts have more sketches, of fewer runs, so that texts with different numbers of runs can
+meet. Texts that share one of their sketches are candidates:
 
 1. Copies of one text are handled once, by a representative.
 2. In each group of texts with one sketch, all are compared with the most central one: the text whose
@@ -73,6 +74,14 @@ def order_sketches(runs_of_words: np.ndarray, sketches: int, runs_each: int) ->
     return sketch.view(np.int64)
 
 
+def text_sketches(runs_of_words: np.ndarray, sketches: int, runs_each: int) -> np.ndarray:
+    """The sketches of a text: for one of up to 40 runs also twelve of two runs each."""
+    found = order_sketches(runs_of_words, sketches, runs_each)
+    if len(runs_of_words) > 40:
+        return found
+    return np.concatenate([found, order_sketches(runs_of_words, 12, 2)])
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether the longest common subsequence makes up that share of both texts.
 
@@ -155,7 +164,7 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int, sketches:
                         part.column("digest"),
                         pa.array([int(runs(w, len(w)).view(np.int64)[0]) if len(w) else None for w in words], pa.int64()),
                         pa.array([len(w) for w in words], pa.int64()),
-                        pa.array([order_sketches(shingles(w, size), sketches, runs_each) for w in words], pa.list_(pa.int64())),
+                        pa.array([text_sketches(shingles(w, size), sketches, runs_each) for w in words], pa.list_(pa.int64())),
                         pa.array([(w >> np.uint64(32)).astype("<u4").tobytes() for w in words], pa.binary()),
                     ],
                     ["id", "row", "digest", "whole", "n_words", "sketches", "words"],
@@ -241,8 +250,8 @@ def mark_near_copies(
     ``class_id`` is the lowest id of all documents that similar ones connect, and that document is
     kept; of repeated rows with one id and text exactly one. Words are compared without case and
     ASCII punctuation. A text without words is alone in its class. Rows without id are kept only if
-    their whole class has none. A pair at the limit shares no sketch, and is missed, about three
-    times in 100,000. In groups of up to ``small_group`` texts, all pairs that are not yet connected
+    their whole class has none. A pair at the limit shares no sketch, and is missed, less than
+    eight times in 100,000, and about three times if it is long. In groups of up to ``small_group`` texts, all pairs that are not yet connected
     are compared; in larger ones, those that share a rare run, as all similar ones do.
     """
     rows = written(_profiles(docs, id_col, text_col, size, sketches, runs_each), "text-profiles")

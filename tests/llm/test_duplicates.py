@@ -87,6 +87,15 @@ def test_all_families_of_one_template_are_found(spark):
     assert {r.doc_id: r.class_id for r in got} == {r[0]: r[0] // 100 * 100 for r in rows}
 
 
+def test_short_texts_with_one_word_more_are_found(spark):
+    rows = []
+    for i in range(40):
+        words = prose(500 + i, 10).split()
+        rows += [(10 * i + k, " ".join(words[:n]), "en", "a", 0, "") for k, n in enumerate((8, 9))]
+    got = near_duplicates.mark_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {r[0]: r[0] // 10 * 10 for r in rows}
+
+
 def test_similar_texts_meet_by_a_rare_run():
     rng = np.random.default_rng(3)
     counts = rng.integers(0, 50, 1 << 20)
