@@ -15,6 +15,7 @@ cover it. Blocks are rows of Parquet files: Spark commits and recovers them like
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,26 +39,33 @@ class Grammar(NamedTuple):
 _SLOTS = 1 << 18
 
 
-def compress(ids: np.ndarray, base: int, least: int = 16, most_pairs: int = 4096, rounds: int = 5) -> Grammar:
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
+
+
+def compress(ids: np.ndarray, base: int, least: int = 16, most_pairs: int = 4096, rounds: int | None = None) -> Grammar:
     """Re-Pair with many pairs replaced in each round. Ids must be below ``base``.
 
-    Pairs are counted by hash slot, and each slot stands for one of its pairs. Where replaceable
-    pairs overlap, the leftmost is taken. Pairs rarer than ``least`` stay.
+    All pairs that occur ``least`` times are found by sorting; rarer ones stay. Each hash slot then stands
+    for one of the frequent pairs, and others of that slot wait for a later round. Where replaceable
+    pairs overlap, the leftmost is taken. ``rounds`` can end the work earlier.
     """
     symbols = ids.astype(np.uint32)
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2 * least:
+    for _ in count() if rounds is None else range(rounds):
+        if len(symbols) <= least:
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
+        ordered = np.sort(pairs)
+        frequent = ordered[least - 1 :][ordered[least - 1 :] == ordered[: len(ordered) - least + 1]]
+        if not len(frequent):
+            break
         pair_of = np.zeros(_SLOTS, np.uint64)
-        pair_of[slots] = pairs
+        pair_of[_slots(frequent)] = frequent
+        slots = _slots(pairs)
         own = pair_of[slots] == pairs
         counts = np.bincount(slots[own], minlength=_SLOTS)
         chosen = np.flatnonzero(counts >= least)
-        if not len(chosen):
-            break
         chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most_pairs]]
         rule_of = np.full(_SLOTS, -1, np.int32)
         rule_of[chosen] = np.arange(len(chosen))

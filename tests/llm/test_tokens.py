@@ -91,3 +91,14 @@ def test_grammar_expands_to_what_it_compressed():
         assert token_files.expand(grammar, start, 40).tolist() == ids[start : start + 40].tolist()
     repeated = np.tile(np.arange(50, dtype=np.uint32), 200)
     assert len(token_files.compress(repeated, base=50).symbols) < len(repeated) / 8
+
+
+def test_no_frequent_pair_stays():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 5000, 900)
+    ids = np.concatenate([np.concatenate([passage, rng.zipf(1.3, 700) % 5000]) for _ in range(40)]).astype(np.uint32)
+    grammar = token_files.compress(ids, base=5000)
+    assert token_files.expand(grammar).tolist() == ids.tolist()
+    pairs = np.stack([grammar.symbols[:-1], grammar.symbols[1:]], axis=1)
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < 16
+    assert grammar.rule_lengths.max() > 32
