@@ -42,3 +42,17 @@ def pick_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     found = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")))
     again = Window.partitionBy("id", "digest").orderBy(F.lit(1))
     return found.withColumn("place", F.row_number().over(again)).where("place = 1").select("doc.*")
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, copies: str, most_hot: int = 1000) -> DataFrame:
+    """``rows`` left-joined with ``table`` on ``key``, which is unique there and stands ``copies`` times in ``rows``.
+
+    Keys of more than one in ``most_hot`` rows are fewer than ``most_hot``, so they are broadcast. All other
+    keys are too rare to burden a task. Rows without key have nothing to join.
+    """
+    total = table.agg(F.sum(copies)).first()[0] or 0
+    hot = F.col(copies) * most_hot > total
+    first = rows.join(F.broadcast(table.where(hot).withColumn("_hot", F.lit(True))), key, "left")
+    done = F.col("_hot").isNotNull() | F.col(key).isNull()
+    rest = first.where(~done).select(*rows.columns).join(table.where(~hot), key, "left")
+    return first.where(done).drop("_hot").unionByName(rest)

@@ -106,8 +106,8 @@ _RUNS = regex.compile(r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+")
 _RUNS_AND_DIGITS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
 
-def library_encoder(tokenizer_json: str, keeps_spaces: bool) -> UnitEncoder:
-    """A unit encoder on the tokenizers library.
+def library_encoder(tokenizer_json: str, keeps_spaces: bool, plain_specials: bool = False) -> UnitEncoder:
+    """A unit encoder on the tokenizers library. ``plain_specials`` reads the special tokens' names as text.
 
     Most time in the library goes into splitting texts into words. Units of letters, digits and plain
     signs are split here, and the library's model encodes each distinct word once. All other units go
@@ -119,6 +119,7 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool) -> UnitEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain_specials
     model, characters = tokenizer.model, dict(enumerate(byte_characters()))
     words: dict[str, list[int]] = {}
 
