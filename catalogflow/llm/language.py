@@ -8,19 +8,20 @@ letters. A text's language is the one with the highest sum.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.inputs import documents
 
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _LONGEST = 5  # characters of the longest n-grams; words are marked with a space at both ends
 
 
@@ -93,47 +94,57 @@ def fit(
 
 
 class _WordScores(dict):
-    """Row of each word in a growing score table; unseen words are scored when first met."""
+    """The row of each word in ``table``, which grows by the unseen words as they are met."""
 
     def __init__(self, model: LanguageModel):
         super().__init__(model.words)
-        self.model, self.unseen = model, []
+        self.model, self.table = model, model.word_scores.copy()
 
     def __missing__(self, word: str) -> int:
-        marked, i, score = f" {word} ", 0, np.zeros(len(self.model.languages))
+        marked, i, place = f" {word} ", 0, len(self)
+        if place >= len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((len(self.table) // 2 + 1024, self.table.shape[1]))])
+        score = self.table[place]
         while i < len(marked):
             for n in range(_LONGEST, 0, -1):
                 row = self.model.ngrams.get(marked[i : i + n])
                 if row is not None:
-                    score = score + self.model.ngram_scores[row]
+                    score += self.model.ngram_scores[row]
                     break
             i += n
-        self[word] = place = len(self)
-        self.unseen.append(score)
+        self[word] = place
         return place
 
 
-def _predict(texts: Sequence[str | None], scores: _WordScores) -> Iterator[tuple[str, float]]:
+def _predict(text: str | None, scores: _WordScores) -> tuple[str, float]:
     languages = scores.model.languages
-    if not languages:
-        yield from [(UNDETERMINED, 0.0)] * len(texts)
-        return
-    known = scores.model.word_scores
-    rows = [list(map(scores.__getitem__, _LETTERS.findall((t or "").lower()))) for t in texts]
-    unseen = np.array(scores.unseen).reshape(-1, len(languages))
-    for found in rows:
-        if not found:
-            yield UNDETERMINED, 0.0
-            continue
-        at = np.array(found)
-        old = at < len(known)
-        mean = (known[at[old]].sum(axis=0) + unseen[at[~old] - len(known)].sum(axis=0)) / len(at)
-        # Words of one text are no independent evidence: it counts as 20 words at most.
-        odds = np.exp((mean - mean.max()) * min(len(at), 20))
-        yield languages[int(odds.argmax())], float(odds.max() / odds.sum())
-
-
-def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", limit: int = 500_000) -> DataFrame:
+    at = list(map(scores.__getitem__, _LETTERS.findall((text or "").lower()))) if languages else []
+    if not at:
+        return UNDETERMINED, 0.0
+    mean = scores.table[at].mean(axis=0)
+    # Words of one text are no independent evidence: it counts as 20 words at most.
+    odds = np.exp((mean - mean.max()) * min(len(at), 20))
+    return languages[int(odds.argmax())], float(odds.max() / odds.sum())
+
+
+def _predictions(shared: Broadcast, limit: int) -> Callable[[pa.Array], list[tuple[str, float]]]:
+    """A function that predicts a column of texts, and remembers about ``limit`` unseen words."""
+    known = LanguageModel(*shared.value)
+    scores = _WordScores(known)
+
+    def predict_texts(texts: pa.Array) -> list[tuple[str, float]]:
+        nonlocal scores
+        found = []
+        for text in texts:
+            if len(scores) > len(known.words) + limit:
+                scores = _WordScores(known)
+            found.append(_predict(text.as_py(), scores))
+        return found
+
+    return predict_texts
+
+
+def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", limit: int = 200_000) -> DataFrame:
     """One row per row: id, ``lang_pred`` and ``score``, the share of belief in that language.
 
     The whole text is read and nothing else. A text that is null or has no letter, or a model
@@ -144,18 +155,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def predict_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LanguageModel(*shared.value)
-        scores = _WordScores(known)
+        predict_texts = _predictions(shared, limit)
         for batch in batches:
-            texts = batch.column("text")
-            for i in range(0, batch.num_rows, 500):
-                if len(scores.unseen) > limit:
-                    scores = _WordScores(known)
-                found = list(_predict(texts[i : i + 500].to_pylist(), scores))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id")[i : i + 500], pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    ["id", "lang_pred", "score"],
-                )
+            found = predict_texts(batch.column("text"))
+            columns = [batch.column("id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score"])
 
     schema = f"id {dict(rows.dtypes)['id']}, lang_pred string, score double"
     return rows.mapInArrow(predict_task, schema).withColumnRenamed("id", id_col)
@@ -173,8 +177,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language the model can tell with at least ``min_score``."""
-    names = docs.columns
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), F.col(text_col).alias("text"))
-    return predict(packed, model, "doc", "text").where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text", limit: int = 200_000) -> DataFrame:
+    """The rows of ``docs`` whose language the model can tell with at least ``min_score``.
+
+    A model without languages, fitted on unlabelled texts, can tell none apart: every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict_texts = _predictions(shared, limit)
+        for batch in batches:
+            found = predict_texts(batch.column(place))
+            yield batch.filter(pa.array([x != UNDETERMINED and score >= min_score for x, score in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,12 @@ def order_sketches(runs_of_words: np.ndarray, sketches: int, runs_each: int) ->
     labelled = label_occurrences(runs_of_words)
     seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64) * _SEED)[:, None]
     n = min(runs_each, len(labelled))
-    hashed = (labelled[None, :] ^ seeds) * (seeds | np.uint64(1))
-    lowest = np.sort(np.argpartition(hashed, n - 1, axis=1)[:, :n], axis=1)
+    lowest = np.empty((sketches, n), np.int64)
+    step = max(1, 200_000 // len(labelled))  # so many hash functions fit into little memory
+    for i in range(0, sketches, step):
+        part = seeds[i : i + step]
+        hashed = (labelled[None, :] ^ part) * (part | np.uint64(1))
+        lowest[i : i + step] = np.sort(np.argpartition(hashed, n - 1, axis=1)[:, :n], axis=1)
     chosen = runs_of_words[lowest]
     sketch = seeds[:, 0].copy()
     for i in range(n):
@@ -143,6 +148,13 @@ def rare_runs(distinct: np.ndarray, counts: np.ndarray, similarity: float) -> tu
     return ordered[places], np.full(len(places), own), np.repeat(levels, taken)
 
 
+def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Neighbours of about ``most`` bytes together; a longer text is alone."""
+    block = np.cumsum(sizes) // most
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    yield from map(slice, starts.tolist(), [*starts[1:].tolist(), len(sizes)])
+
+
 def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int, sketches: int, runs_each: int) -> DataFrame:
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -153,8 +165,9 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, size: int, sketches:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            for part in _slices(sizes, 500_000):
+                part = batch.slice(part.start, part.stop - part.start)
                 found = Words(part.column("text").cast(pa.binary()).to_pylist(), _GAPS)
                 words = np.split(found.hashes, found.firsts[1:])
                 yield pa.RecordBatch.from_arrays(

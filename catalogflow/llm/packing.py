@@ -1,16 +1,20 @@
 """Packing token sequences by harmonic classes.
 
-A sequence has room for ``capacity`` tokens. A class holds pieces of one length, the capacity
-divided by k, and fills each of its sequences with exactly k pieces; k runs over the powers of two,
-so every length can be written with the classes' lengths and full sequences have no padding. A
-document is cut into whole sequences and, for the rest, one piece for each class in its binary
-form. Each task packs its own documents. Pieces left over in a class at the end of a task go into
-sequences of a power of two pieces, whose length is a power of two and needs no padding either.
+A sequence has room for ``capacity`` tokens. Documents are put into classes by their length: class k holds
+those of which k, but not k + 1, fit into one sequence. Each of its sequences takes exactly k whole documents. The gap that
+is left is shorter than any document of the class, and the beginning of the next one fills it. The rest of
+that one goes on as a document of its own length. So sequences have no padding, and most documents stay
+whole or are cut once.
+
+Each task packs its own documents. What waits in its classes at the end is joined into full sequences, and
+the last tokens into sequences whose lengths are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +26,64 @@ from catalogflow.llm.inputs import documents, tokenizer_json
 from catalogflow.llm.token_units import batches_by_size, library_encoder
 
 
+class Piece(NamedTuple):
+    key: object
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
+
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
+
+
 class HarmonicPacker:
-    """Gives each piece its sequence and its offset there, for the pieces of one task."""
+    """Gives each piece its sequence and its offset there, for the documents of one task."""
 
     def __init__(self, capacity: int, task: int):
         if capacity < 1 or capacity & (capacity - 1):
             raise ValueError(f"capacity must be a power of two, not {capacity}")
         self.capacity = capacity
         self.next_sequence = task << 40  # tasks number their sequences independently
-        self.waiting: dict[int, list[tuple]] = {capacity >> i: [] for i in range(1, capacity.bit_length())}
-
-    def cut(self, length: int) -> list[int]:
-        """Piece lengths of a document, in order."""
-        whole, rest = divmod(length, self.capacity)
-        return [self.capacity] * whole + [1 << i for i in range(rest.bit_length() - 1, -1, -1) if rest >> i & 1]
-
-    def _close(self, size: int, pieces: list[tuple]) -> Iterator[tuple]:
-        for place, piece in enumerate(pieces):
-            yield (*piece, self.next_sequence, place * size)
+        self.waiting: defaultdict[int, list[Piece]] = defaultdict(list)
+        self.filled: defaultdict[int, int] = defaultdict(int)
+
+    def _close(self, pieces: list[Piece]) -> Iterator[tuple]:
+        offset = 0
+        for key, start, ids, doc_tokens in pieces:
+            yield key, start, len(ids), ids.tobytes(), doc_tokens, self.next_sequence, offset
+            offset += len(ids)
         self.next_sequence += 1
 
-    def add(self, size: int, piece: tuple) -> Iterator[tuple]:
-        if size == self.capacity:
-            yield from self._close(size, [piece])
-            return
-        pieces = self.waiting[size]
-        pieces.append(piece)
-        if len(pieces) * size == self.capacity:
-            yield from self._close(size, pieces)
-            pieces.clear()
+    def add(self, piece: Piece) -> Iterator[tuple]:
+        while len(piece.ids) > self.capacity:
+            whole, piece = piece.cut(self.capacity)
+            yield from self._close([whole])
+        while len(piece.ids):
+            most = self.capacity // len(piece.ids)
+            pieces, gap = self.waiting[most], self.capacity - self.filled[most]
+            if len(pieces) < most:
+                head, piece = piece, piece.cut(len(piece.ids))[1]
+            else:
+                head, piece = piece.cut(gap)
+            pieces.append(head)
+            self.filled[most] += len(head.ids)
+            if self.filled[most] == self.capacity:
+                yield from self._close(pieces)
+                del self.waiting[most], self.filled[most]
 
     def finish(self) -> Iterator[tuple]:
-        for size, pieces in self.waiting.items():
-            while pieces:
-                n = 1 << (len(pieces).bit_length() - 1)
-                yield from self._close(size, pieces[:n])
-                del pieces[:n]
+        left = [p for most in sorted(self.waiting) for p in reversed(self.waiting[most])][::-1]
+        whole, rest = divmod(sum(self.filled.values()), self.capacity)
+        for room in [self.capacity] * whole + [1 << i for i in range(rest.bit_length() - 1, -1, -1) if rest >> i & 1]:
+            pieces = []
+            while room:
+                piece = left.pop()
+                if len(piece.ids) > room:
+                    piece, after = piece.cut(room)
+                    left.append(after)
+                pieces.append(piece)
+                room -= len(piece.ids)
+            yield from self._close(pieces)
 
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -102,11 +128,8 @@ def pack(
                 packed, at = [], 0
                 for key, n in zip(keys[part], counts.tolist(), strict=True):
                     doc = np.append(ids[at : at + n], np.uint32(end_id)).astype("<u4")
-                    at, start = at + n, 0
-                    for size in packer.cut(n + 1):
-                        piece = (key, start, size, doc[start : start + size].tobytes(), n + 1)
-                        packed.extend(packer.add(size, piece))
-                        start += size
+                    packed.extend(packer.add(Piece(key, 0, doc, n + 1)))
+                    at += n
                 yield table(packed, id_type)
         if id_type is not None:
             yield table(list(packer.finish()), id_type)

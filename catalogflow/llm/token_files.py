@@ -48,36 +48,47 @@ def compress(ids: np.ndarray, base: int, least: int = 16, most_pairs: int = 4096
 
     All pairs that occur ``least`` times are found by sorting; rarer ones stay. Each hash slot then stands
     for one of the frequent pairs, and others of that slot wait for a later round. Where replaceable
-    pairs overlap, the leftmost is taken. ``rounds`` can end the work earlier.
+    pairs overlap, the leftmost is taken. A pair that is rare once stays rare, so later rounds look only at
+    frequent pairs and at those beside a new symbol. ``rounds`` can end the work earlier.
     """
     symbols = ids.astype(np.uint32)
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
+    watched = np.ones(len(symbols), bool)  # whether the pair that begins here can be frequent
     for _ in count() if rounds is None else range(rounds):
-        if len(symbols) <= least:
+        places = np.flatnonzero(watched[:-1])
+        if len(places) < least:
             break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         ordered = np.sort(pairs)
         frequent = ordered[least - 1 :][ordered[least - 1 :] == ordered[: len(ordered) - least + 1]]
         if not len(frequent):
             break
-        pair_of = np.zeros(_SLOTS, np.uint64)
-        pair_of[_slots(frequent)] = frequent
+        frequent = frequent[np.concatenate([[True], frequent[1:] != frequent[:-1]])]
+        pair_of, taken = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, bool)
+        pair_of[_slots(frequent)], taken[_slots(frequent)] = frequent, True
         slots = _slots(pairs)
+        # A rare pair in the slot of a frequent one is looked at once more.
+        watched[places] = taken[slots]
         own = pair_of[slots] == pairs
-        counts = np.bincount(slots[own], minlength=_SLOTS)
+        places, slots = places[own], slots[own]
+        counts = np.bincount(slots, minlength=_SLOTS)
         chosen = np.flatnonzero(counts >= least)
         chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most_pairs]]
         rule_of = np.full(_SLOTS, -1, np.int32)
         rule_of[chosen] = np.arange(len(chosen))
-        at = np.flatnonzero(own & (rule_of[slots] >= 0))
+        ruled = rule_of[slots]
+        at, ruled = places[ruled >= 0], ruled[ruled >= 0]
         # In a run of overlapping pairs, every other one is replaced.
         place = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
-        at = at[(place - run) % 2 == 0]
-        symbols[at] = base + len(rules) + rule_of[slots[at]]
+        first = (place - run) % 2 == 0
+        at, ruled = at[first], ruled[first]
+        symbols[at] = base + len(rules) + ruled
+        watched[at] = True
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols = symbols[kept]
+        symbols, watched = symbols[kept], watched[kept]
+        watched[np.maximum(np.flatnonzero(symbols >= base + len(rules)) - 1, 0)] = True
         left, right = (pair_of[chosen] >> np.uint64(32)).astype(np.uint32), pair_of[chosen].astype(np.uint32)
         size = lambda s: np.where(s < base, 1, lengths[np.maximum(s, base) - base] if len(lengths) else 1)
         lengths = np.concatenate([lengths, size(left) + size(right)]).astype(np.uint32)
@@ -130,7 +141,9 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(tokenizer)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(shards, F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first())
+    # The hash spreads rows with one id, or without, over several shards.
+    order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
+    rows = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(shared.value, keeps_spaces=True)
@@ -164,9 +177,11 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     """One row per stored document: id, ``start`` (ids of all documents before it), ``n_tokens`` and
     ``tokens``, its ids as little-endian unsigned 32-bit integers."""
     blocks = spark.read.parquet(path)
-    # One short row for each block of some million ids.
-    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("block_start"))
+    before = lambda window: F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each shard.
+    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens")).select("shard", before(Window.orderBy("shard")).alias("shard_start"))
+    starts = blocks.select("shard", "block", before(Window.partitionBy("shard").orderBy("block")).alias("in_shard")).join(shards, "shard")
+    starts = starts.select("shard", "block", (F.col("shard_start") + F.col("in_shard")).alias("block_start"))
     id_type = dict(blocks.dtypes)["ids"].removeprefix("array<").removesuffix(">")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

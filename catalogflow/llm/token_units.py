@@ -11,6 +11,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Hashable, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -106,12 +107,13 @@ _RUNS = regex.compile(r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+")
 _RUNS_AND_DIGITS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
 
+@lru_cache(maxsize=1)
 def library_encoder(tokenizer_json: str, keeps_spaces: bool, plain_specials: bool = False) -> UnitEncoder:
     """A unit encoder on the tokenizers library. ``plain_specials`` reads the special tokens' names as text.
 
     Most time in the library goes into splitting texts into words. Units of letters, digits and plain
     signs are split here, and the library's model encodes each distinct word once. All other units go
-    through the whole library.
+    through the whole library. The encoder stays in the worker, so that its next task knows the words.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer

@@ -30,12 +30,12 @@ RULES = (
 # Invented addresses that teach the model what unwanted sites call themselves.
 BLOCKED_URLS = (
     "http://casino-royal.example/win", "http://www.online-casino.example/slots", "http://big-casino.example/en/12",
-    "http://free-bets.example/today", "http://best-bets.example/odds", "http://sport-bets.example/fr/7",
-    "http://cheap-pills.example/buy", "http://pills-shop.example/order", "http://diet-pills.example/en/3",
-    "http://spam-farm.example/list", "http://mail-spam.example/send", "http://spam-links.example/de/90",
-    "http://ads-track.example/click", "http://click-ads.example/go", "http://ads-server.example/en/44",
-    "http://adult-x.example/video", "http://www.adult-chat.example/cam", "http://adult-films.example/es/5",
-    "http://win-money.example/now", "http://casino-win.example/jackpot", "http://track-clicks.example/pixel",
+    "http://free-spins.example/today", "http://best-bets.example/odds", "http://sport-bets.example/fr/7",
+    "http://pills-online.example/buy", "http://pills-shop.example/order", "http://diet-pills.example/en/3",
+    "http://spam-lists.example/list", "http://mail-spam.example/send", "http://spam-links.example/de/90",
+    "http://ads-banner.example/click", "http://click-ads.example/go", "http://ads-server.example/en/44",
+    "http://adult-dating.example/video", "http://www.adult-chat.example/cam", "http://adult-films.example/es/5",
+    "http://win-money.example/now", "http://casino-jackpot.example/spin", "http://track-clicks.example/pixel",
     "http://cheap-loans.example/apply", "http://free-money.example/claim", "http://link-farm.example/page/8",
 )
 ALLOWED_URLS = (

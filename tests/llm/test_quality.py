@@ -29,6 +29,10 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert all(0 <= r.score <= 1 and r.lang_pred in ("en", "de", "und") for r in got)
     assert {r.lang_pred for r in language.predict(odd_docs, language.fit(no_docs)).collect()} == {"und"}
     assert language.keep_identified(odd_docs, model).columns == odd_docs.columns
+    unlabelled = language.keep_identified(odd_docs, language.fit(no_docs))
+    assert {r.doc_id for r in odd_docs.collect()} - {r.doc_id for r in unlabelled.collect()} == {4, 5, 9}
+    signs = odd_docs.sparkSession.createDataFrame([(1, "½ ²"), (2, "Ⅷ 一")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.predict(signs, model).orderBy("doc_id").collect()] == [True, False]
 
 
 def base_statistics(text: str | None) -> tuple:
@@ -80,6 +84,33 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     assert site_quality.judge_documents(no_docs, weights, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_pages_that_are_mostly_boilerplate_are_rejected(spark):
+    footer = "all rights reserved by the makers of this page " * 6
+    rows = [(i, f"{prose(i, 20 if i % 3 else 90)}\n{footer}", "site") for i in range(40)]
+    rows += [(100 + i, f"{prose(100 + i, 60)}\n{footer}", f"site {i}") for i in range(9)] + [(200, footer, None)]
+    found = line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeat_percent=100).collect()
+    texts: dict = {}
+    for _, text, host in rows:
+        texts.setdefault(host, set()).add(text)
+    for (key, text, host), r in zip(rows, sorted(found, key=lambda r: r["doc_id"]), strict=True):
+        lines = [x for x in text.split("\n") if x.strip()]
+        often = [x for x in lines if (n := sum(x in t.split("\n") for t in texts[host])) >= 10 and n > 0.01 * len(texts[host])]
+        left = sum(len(x.split()) for x in lines if x not in often)
+        assert (r["doc_id"], r["kept"]) == (key, len(text.split()) >= 50 and left >= 0.5 * len(text.split()))
+    assert 0 < sum(r["kept"] for r in found) < len(rows)
+
+
+def test_unwanted_hosts_that_training_has_not_seen(spark):
+    known = {u.split("/")[2] for u in url_filter.BLOCKED_URLS}
+    unseen = ["casino-night", "lucky-casino", "bets-today", "cheap-pills", "spam-farm", "adult-videos", "ads-click", "free-money-win"]
+    good = ["thistle-garden", "northern-art", "river-notes", "library-news", "the-orchard", "string-quartet", "maps-and-tides", "bread-oven"]
+    assert not known & {f"{h}.example" for h in unseen}
+    rows = [(i, f"http://{h}.example.org/en/{i}") for i, h in enumerate(unseen + good)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_filter.fit(url_filter.labelled_urls(spark)))
+    blocked = {r["page_id"] for r in found.where("verdict = 'block'").collect()}
+    assert len(blocked & set(range(8))) >= 7 and len(blocked - set(range(8))) <= 1
+
+
 def test_url_parts_rules_and_learned_verdicts(spark):
     cases = [  # invented addresses
         (1, "http://a.com/x?q", "a.com", "/x", "com/", "allow"),

@@ -64,6 +64,18 @@ def test_packed_pieces_hold_every_token_once_without_padding(odd_docs, odd_rows,
     assert packing.pack(no_docs, word_tokenizer, end_id=1).count() == 0
 
 
+def test_most_documents_are_packed_whole_or_cut_once():
+    lengths = np.random.default_rng(3).lognormal(6, 1, 3000).astype(int).clip(1, 2048)
+    packer, pieces = packing.HarmonicPacker(2048, 0), defaultdict(int)
+    for key, n in enumerate(lengths):
+        for found in packer.add(packing.Piece(key, 0, np.zeros(n, "<u4"), n)):
+            pieces[found[0]] += 1
+    for found in packer.finish():
+        pieces[found[0]] += 1
+    counts = np.array(list(pieces.values()))
+    assert len(counts) == 3000 and (counts <= 2).mean() > 0.95 and counts.mean() < 1.5
+
+
 def test_token_files_give_back_all_ids_in_order(odd_docs, odd_rows, no_docs, byte_tokenizer, tmp_path, spark):
     library = Tokenizer.from_str(byte_tokenizer)
     token_files.write_token_files(odd_docs, f"{tmp_path}/odd", byte_tokenizer, end_id=0)
