@@ -185,12 +185,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    place = docs.columns.index(text_col)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the texts go to Python, and only the verdicts come back.
+    @F.arrow_udf("boolean")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict_texts = _predictions(shared, limit)
-        for batch in batches:
-            found = predict_texts(batch.column(place))
-            yield batch.filter(pa.array([x != UNDETERMINED and score >= min_score for x, score in found], pa.bool_()))
+        for texts in batches:
+            yield pa.array([x != UNDETERMINED and score >= min_score for x, score in predict_texts(texts)], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(identified(text_col))

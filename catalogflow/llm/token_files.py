@@ -7,6 +7,7 @@ again, until no pair is frequent enough. A block stores
 * ``symbols``: the ids and new symbols that remain,
 * ``rules``: the two symbols each new symbol stands for; the first rule makes symbol ``base``,
 * ``rule_lengths``: how many ids each rule expands to,
+* ``before``: the number of ids that stand before it in its shard,
 
 so a reader finds any stretch of ids from the expansion lengths and expands only the symbols that
 cover it. Blocks are rows of Parquet files: Spark commits and recovers them like any other table.
@@ -119,7 +120,7 @@ def expand(grammar: Grammar, start: int = 0, length: int | None = None) -> np.nd
     return symbols[skipped : skipped + stop - start]
 
 
-_BLOCK = "shard int, block int, ids array<{id}>, lengths array<long>, n_tokens long, base long, symbols binary, rules binary, rule_lengths binary"
+_BLOCK = "shard int, before long, ids array<{id}>, lengths array<long>, n_tokens long, base long, symbols binary, rules binary, rule_lengths binary"
 
 
 def write_token_files(
@@ -147,7 +148,7 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(shared.value, keeps_spaces=True)
-        shard, block = TaskContext.get().partitionId(), 0
+        shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in batches_by_size(texts):
@@ -158,7 +159,7 @@ def write_token_files(
                 yield pa.RecordBatch.from_pydict(
                     {
                         "shard": pa.array([shard], pa.int32()),
-                        "block": pa.array([block], pa.int32()),
+                        "before": pa.array([before], pa.int64()),
                         "ids": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
                         "lengths": pa.array([counts + 1], pa.list_(pa.int64())),
                         "n_tokens": pa.array([len(all_ids)], pa.int64()),
@@ -168,7 +169,7 @@ def write_token_files(
                         "rule_lengths": pa.array([g.rule_lengths.astype("<u4").tobytes()], pa.binary()),
                     }
                 )
-                block += 1
+                before += len(all_ids)
 
     rows.mapInArrow(encode_shard, _BLOCK.format(id=dict(rows.dtypes)["id"])).write.parquet(path)
 
@@ -177,11 +178,10 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     """One row per stored document: id, ``start`` (ids of all documents before it), ``n_tokens`` and
     ``tokens``, its ids as little-endian unsigned 32-bit integers."""
     blocks = spark.read.parquet(path)
-    before = lambda window: F.coalesce(F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row for each shard.
-    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens")).select("shard", before(Window.orderBy("shard")).alias("shard_start"))
-    starts = blocks.select("shard", "block", before(Window.partitionBy("shard").orderBy("block")).alias("in_shard")).join(shards, "shard")
-    starts = starts.select("shard", "block", (F.col("shard_start") + F.col("in_shard")).alias("block_start"))
+    # One row for each shard, so at most as many as the writing job had tasks.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    shards = shards.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shard_start"))
     id_type = dict(blocks.dtypes)["ids"].removeprefix("array<").removesuffix(">")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,17 +197,16 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                     [
                         at["ids"].values,
                         pa.array([at["shard"].as_py()] * len(lengths), pa.int32()),
-                        pa.array([at["block"].as_py()] * len(lengths), pa.int32()),
-                        pa.array(ends - lengths, pa.int64()),
+                        pa.array(at["before"].as_py() + ends - lengths, pa.int64()),
                         pa.array(lengths, pa.int64()),
                         pa.array([ids[e - n : e].tobytes() for n, e in zip(lengths, ends, strict=True)], pa.binary()),
                     ],
-                    ["id", "shard", "block", "offset", "n_tokens", "tokens"],
+                    ["id", "shard", "offset", "n_tokens", "tokens"],
                 )
 
-    found = blocks.mapInArrow(decode, f"id {id_type}, shard int, block int, offset long, n_tokens long, tokens binary")
-    return found.join(starts, ["shard", "block"]).select(
-        F.col("id").alias(id_col), (F.col("block_start") + F.col("offset")).alias("start"), "n_tokens", "tokens"
+    found = blocks.mapInArrow(decode, f"id {id_type}, shard int, offset long, n_tokens long, tokens binary")
+    return found.join(F.broadcast(shards), "shard").select(
+        F.col("id").alias(id_col), (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "tokens"
     )
 
 

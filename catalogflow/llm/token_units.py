@@ -46,7 +46,7 @@ class UnitEncoder:
         self,
         cut: Callable[[str], list[Hashable]],
         encode_new: Callable[[list[Hashable]], list[Sequence[int]]],
-        limit: int = 500_000,
+        limit: int = 300_000,
     ):
         self.cut, self.encode_new, self.limit = cut, encode_new, limit
         self._forget()
@@ -128,7 +128,7 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool, plain_specials: boo
     def encode_word(word: str) -> list[int]:
         ids = words.get(word)
         if ids is None:
-            if len(words) >= 500_000:
+            if len(words) >= 100_000:
                 words.clear()
             plain = word.isascii() and word.isalpha()  # letters stand for themselves
             in_bytes = word if plain else word.encode().decode("latin-1").translate(characters)
