@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catalogflow import tables
 from catalogflow.functions.labels import day_label, table_suffix, utc_date, week_start
-from catalogflow.operators import catalog_stats, incremental, listing_stats, payloads, unnest
+from catalogflow.operators import catalog_stats, incremental, listing_stats, payloads, publishers, similarity, tags, timelines, unnest
 from catalogflow.operators.ordering import number_rows
 from catalogflow.plans import weekly
 from catalogflow.plans.current import CurrentTable
@@ -27,7 +27,7 @@ from catalogflow.sources import landing, listing, scans, sinks
 from catalogflow.sources.responses import classify_responses, ok_payloads
 from catalogflow.sources.sinks import JdbcTableSink, ParquetTableSink
 from catalogflow.streaming import jobs as streams
-from catalogflow.workspace import new_run_dir
+from catalogflow.workspace import new_run_dir, written
 
 # The week the weekly lookup was interrupted in, as the tables describe it.
 RESUME_WEEK = dt.date(2026, 12, 7)
@@ -183,6 +183,32 @@ def sale_effect(spark: SparkSession, folder: str) -> DataFrame:
     return listing_stats.sale_effect(daily_records(spark, folder))
 
 
+def overlapping_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the other sales of its publisher that ran at the same time."""
+    return timelines.overlapping_sales(listing_stats.sales(daily_records(spark, folder)))
+
+
+def player_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which an app's concurrent players moved to a lasting new level."""
+    return timelines.player_shifts(daily_records(spark, folder))
+
+
+def audience_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two listing dates, estimates of the apps with players between them and on both.
+
+    Each date's sketch is stored, and all spans are answered from the stored sketches.
+    """
+    kept = listing.kept_pages(tables.listing_pages(spark, folder))
+    records = listing.decode_records(kept, ["snapshot_date"])
+    stored = written(timelines.audience_summaries(records, kept.select("snapshot_date").distinct()), "audience_summaries")
+    return timelines.audience_spans(stored)
+
+
+def publisher_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publisher name with the entity that its similar spellings make up."""
+    return publishers.publisher_entities(daily_records(spark, folder))
+
+
 def app_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """A slowly changing history of each app's name, developer and publisher, one row per version."""
     return listing_stats.app_dimension_history(_app_days(spark, folder))
@@ -406,6 +432,29 @@ def app_overview(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_stats.app_overview(_landed(spark, folder), daily_records(spark, folder))
 
 
+def catalog_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every app's listing day with the store record in force on that day."""
+    return timelines.catalog_as_of(_landed(spark, folder), daily_records(spark, folder))
+
+
+def similar_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """For every app of the current catalogue, the ten others with the most similar descriptions."""
+    text = ("short_description",)
+    state = catalog_stats.merge_current_state(catalog_stats.current_state_candidates(_landed(spark, folder), text), text)
+    missing = F.col("short_description").isin("nan", "None")
+    return similarity.similar_apps(state.where("NOT is_stub").select("appid", F.when(~missing, F.col("short_description")).alias("text")))
+
+
+def tag_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of genres and categories that apps carry together, with their support and lift."""
+    return tags.tag_rules(_landed(spark, folder))
+
+
+def catalog_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct and free apps by week, type and genre, with every subtotal."""
+    return tags.catalog_cube(_landed(spark, folder))
+
+
 def catalog_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, week and tracked field: a row when the field changed since the app's previous week."""
     return catalog_stats.catalog_field_changes(_landed(spark, folder))
@@ -601,6 +650,11 @@ def latest_catalog_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming ------------------------------------------------------------------------------------
 
+def lookup_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Store responses read as a stream; each key's decision, or when to ask for it again."""
+    return streams.stream_lookup_state(spark, folder, new_run_dir(spark, "lookup_state"), "detail_responses.parquet")
+
+
 def stream_land_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The listing read as a stream and landed page by page; returns the landed records."""
     return streams.stream_land_pages(spark, folder, new_run_dir(spark, "stream_land_pages"), "listing_pages.parquet")

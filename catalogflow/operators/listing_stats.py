@@ -91,33 +91,39 @@ def price_change_events(records: DataFrame) -> DataFrame:
     )
 
 
-def sale_effect(records: DataFrame, days_before: int = 7) -> DataFrame:
-    """Each app's discount periods and the concurrent players before and during them.
+def sales(records: DataFrame, days_before: int = 7) -> DataFrame:
+    """Each app's discount periods, their publisher and the concurrent players before and during them.
 
     ``records`` are those of kept pages. An app's record of a day is its copy on the lowest page,
-    of several there the one with the smallest discount, then ccu. A sale is a run of the app's
+    of several there the one with the smallest discount, then ccu, then publisher. A sale is a run of the app's
     successive records with a discount above 0; days without a record do not end it. ``ccu_before``
     is the mean over the ``days_before`` days before the sale, and ``lift`` the ratio of both means.
     """
-    first = F.min(F.struct("page", _int_text("discount").alias("discount"), "ccu")).alias("_r")
+    first = F.min(F.struct("page", _int_text("discount").alias("discount"), "ccu", "publisher")).alias("_r")
     daily = records.where(F.col("appid").isNotNull()).groupBy("appid", "snapshot_date").agg(first)
     by_day = Window.partitionBy("appid").orderBy(F.unix_date("snapshot_date"))
     discount, on_sale = F.col("_r.discount"), F.coalesce(F.col("_r.discount") > 0, F.lit(False))
     runs = daily.select(
-        "appid", "snapshot_date", discount.alias("discount"), F.col("_r.ccu").alias("ccu"), on_sale.alias("_on_sale"),
+        "appid", "snapshot_date", discount.alias("discount"), F.col("_r.ccu").alias("ccu"), on_sale.alias("_on_sale"), "_r.publisher",
         # Constant during a sale.
         F.count_if(~on_sale).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
         F.avg("_r.ccu").over(by_day.rangeBetween(-days_before, -1)).alias("_before"),
     )
-    sales = runs.where("_on_sale").groupBy("appid", "_run").agg(
+    found = runs.where("_on_sale").groupBy("appid", "_run").agg(
         F.min("snapshot_date").alias("first_date"),
         F.max("snapshot_date").alias("last_date"),
         F.max("discount").alias("max_discount"),
         F.min_by("_before", "snapshot_date").alias("ccu_before"),
         F.avg("ccu").alias("ccu_during"),
+        F.min_by("publisher", "snapshot_date").alias("publisher"),
     )
     lift = F.when(F.col("ccu_before") != 0, F.col("ccu_during") / F.col("ccu_before"))
-    return sales.drop("_run").withColumn("lift", lift)
+    return found.drop("_run").withColumn("lift", lift)
+
+
+def sale_effect(records: DataFrame) -> DataFrame:
+    """The :func:`sales` of all apps, without their publisher."""
+    return sales(records).drop("publisher")
 
 
 def latest_app_records(records: DataFrame) -> DataFrame:

@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import accumulate, pairwise, product
 
 from tests.brute import (
     CATALOG, EXTRA, INT32, INT64, PRICE_FIELDS, STATS_ORDER, app_days, decisions, failed, id_by_value, is_int,
@@ -832,3 +836,215 @@ def land_batch_rows(folder, week=WEEK):
 def stringify_columns(folder):
     return [(r["snapshot_date"], r["appid"], r["requested_at"], *[legacy_text(payload(r["body"], r["appid"]), c) for c in CATALOG])
             for r in _ok(folder)]
+
+
+# ---- apps over time and across the catalogue -----------------------------------------------------------
+
+def _words(text):
+    return Counter(re.findall(r"[^\W_]+", text.lower())) if text not in (None, "nan", "None") else Counter()
+
+
+def similar_apps(folder):
+    """Every pair of apps compared."""
+    best = {}
+    for r in _cat(folder):
+        a = id_by_value(r["store_appid"])
+        if a is not None and not is_stub(r["type"]):
+            key = (-r["snapshot_date"].toordinal(), -r["batch"], *_null_first(r["name"], r["type"], r["short_description"]))
+            if a not in best or key < best[a][0]:
+                best[a] = (key, r["short_description"])
+    counts = {a: _words(text) for a, (_, text) in best.items()}
+    apps = Counter(w for c in counts.values() for w in c)
+    vectors = {a: {w: n * math.log(len(counts) / apps[w]) for w, n in c.items() if apps[w] < len(counts)} for a, c in counts.items()}
+    norms = {a: math.sqrt(sum(x * x for x in v.values())) for a, v in vectors.items()}
+    out = []
+    for a, v in vectors.items():
+        found = []
+        for b, w in vectors.items():
+            if a != b and (shared := sum(x * w[t] for t, x in v.items() if t in w)) > 0:
+                found.append((-round(shared / norms[a] / norms[b], 12), b))
+        out += [(a, rank, b, -s) for rank, (s, b) in enumerate(sorted(found)[:10], 1)]
+    return out
+
+
+def _daily_players(folder):
+    players = {}
+    for r in kept_records(load(folder, "listing_pages")):
+        if r["appid"] is not None:
+            players.setdefault((r["appid"], r["snapshot_date"]), []).append(r["ccu"])
+    return {k: max((c for c in v if c is not None), default=None) for k, v in players.items()}
+
+
+def catalog_as_of(folder):
+    records = defaultdict(dict)
+    for r in _cat(folder):
+        a = id_by_value(r["store_appid"])
+        if a is not None and not is_stub(r["type"]):
+            key = (-r["batch"], *_null_first(r["type"], r["is_free"], r["price_overview"]))
+            week = records[a].get(r["snapshot_date"])
+            if week is None or key < week[0]:
+                records[a][r["snapshot_date"]] = (key, r)
+    out = []
+    for (a, day), ccu in _daily_players(folder).items():
+        weeks = [w for w in records[a] if w <= day]
+        if not weeks:
+            out.append((a, day, ccu, None, None, None, None, None))
+            continue
+        r = records[a][max(weeks)][1]
+        price = _lit_dict(r["price_overview"]) or {}
+        out.append((a, day, ccu, max(weeks), r["type"], r["is_free"], _s(price.get("currency")), _i32(price.get("final"))))
+    return out
+
+
+def overlapping_sales(folder):
+    """Every pair of a publisher's sales compared, and every day of each sale counted."""
+    first = {}
+    for r in kept_records(load(folder, "listing_pages")):
+        key = (r["page"], *_null_first(_int_text(r["discount"]), r["ccu"], r["publisher"]))
+        k = (r["appid"], r["snapshot_date"])
+        if k not in first or key < first[k][0]:
+            first[k] = (key, r["publisher"])
+    sales = [(a, s, e, _strip(p)) for a, s, e, *_ in sale_effect(folder) if (p := first[a, s][1]) is not None and _strip(p)]
+    out = []
+    for i, (a, s, e, p) in enumerate(sales):
+        own = [(s2, e2) for j, (_, s2, e2, p2) in enumerate(sales) if p2 == p]
+        days = [s + dt.timedelta(n) for n in range((e - s).days + 1)]
+        out.append((a, s, e, p, sum(s2 <= e and e2 >= s for s2, e2 in own) - 1, max(sum(s2 <= d <= e2 for s2, e2 in own) for d in days)))
+    return out
+
+
+def _cuttings(n, start=0):
+    yield []
+    for cut in range(start + 7, n - 6):
+        for rest in _cuttings(n, cut):
+            yield [cut, *rest]
+
+
+def player_shifts(folder):
+    """Every way to cut each series."""
+    series = defaultdict(list)
+    for (a, day), ccu in sorted(_daily_players(folder).items()):
+        if ccu is not None:
+            series[a].append((day, ccu))
+    out = []
+    for a, days in series.items():
+        x, n = [Fraction(c) for _, c in days], len(days)
+        if n < 14:
+            continue
+        per_cut = 3 * math.log(n) * float(sum((b - c) ** 2 for b, c in pairwise(x)) / (n - 1) / 2)
+        sums, squares = [0, *accumulate(x)], [0, *accumulate(v * v for v in x)]
+        spread = {(i, j): float(squares[j] - squares[i] - (sums[j] - sums[i]) ** 2 / (j - i)) for i in range(n) for j in range(i + 7, n + 1)}
+        found = [(sum(spread[i, j] for i, j in pairwise([0, *cuts, n])) + per_cut * len(cuts), cuts) for cuts in _cuttings(n)]
+        lowest = min(c for c, _ in found)
+        cuts = min((len(c), c) for cost, c in found if cost <= lowest + 1e-9 * max(1, lowest))[1]
+        edges = [0, *cuts, n]
+        means = [float((sums[j] - sums[i]) / (j - i)) for i, j in pairwise(edges)]
+        out += [(a, days[c][0], means[i], means[i + 1]) for i, c in enumerate(cuts)]
+    return out
+
+
+def audience_sketches(folder):
+    attempts = load(folder, "listing_pages")
+    active = {d: set() for d, _ in kept_page_keys(attempts)[1]}
+    for r in kept_records(attempts):
+        if r["appid"] is not None and (r["ccu"] or 0) > 0:
+            active[r["snapshot_date"]].add(r["appid"])
+    return [
+        (a, b, len(set().union(*[active[d] for d in active if a <= d <= b])), len(active[a] & active[b]))
+        for a in active for b in active if a <= b
+    ]
+
+
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def entities(names):
+    """``names`` maps each publisher name to its apps. All pairs of names are compared."""
+    cores = {n: "".join(c for c in n if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd").lower() for n in names}
+    group = {n: {n} for n in names}
+    for a in names:
+        for b in names:
+            x, y = cores[a], cores[b]
+            most = max(len(x), len(y)) // 10
+            if group[a] is not group[b] and x and y and abs(len(x) - len(y)) <= most and (x == y or most and _distance(x, y) <= most):
+                joined = group[a] | group[b]
+                group.update(dict.fromkeys(joined, joined))
+    return [(n, min(g, key=str.encode), len(g), len(set().union(*[names[m] for m in g]))) for n, g in group.items()]
+
+
+def publisher_entities(folder):
+    names = defaultdict(set)
+    for r in kept_records(load(folder, "listing_pages")):
+        if r["publisher"] is not None and _strip(r["publisher"]):
+            names[_strip(r["publisher"])].update({r["appid"]} - {None})
+    return entities(names)
+
+
+def _app_tags(folder):
+    rows = defaultdict(list)
+    for r in _cat(folder):
+        a = id_by_value(r["store_appid"])
+        if a is not None and not is_stub(r["type"]):
+            rows[a].append(r)
+    tags = {}
+    for a, own in rows.items():
+        tags[a], week = set(), max(r["snapshot_date"] for r in own)
+        for r in own:
+            if r["snapshot_date"] == week:
+                ok, cell = py_literal(r["categories"])
+                cell = [cell] if isinstance(cell, dict) else cell if ok and isinstance(cell, list) else []
+                found = [("category", _s(e.get("description"), False)) for e in cell if isinstance(e, dict)]
+                found += [("genre", d) for _, d in _genres(r)]
+                tags[a] |= {f"{kind}: {d}" for kind, d in found if d is not None}
+    return tags
+
+
+def tag_rules(folder):
+    """Grow sets tag by tag and count each one's apps."""
+    tags = _app_tags(folder)
+    n, holders = len(tags), defaultdict(set)
+    for a, own in tags.items():
+        for t in own:
+            holders[t].add(a)
+    common = {t: apps for t, apps in holders.items() if len(apps) >= max(10, n / 100)}
+    out, grown = [], [((t,), apps) for t, apps in common.items()]
+    while grown:
+        grown = [((*s, t), apps & common[t]) for s, apps in grown for t in common if t.encode() > s[-1].encode()]
+        grown = [(s, apps) for s, apps in grown if len(apps) >= max(10, n / 100)]
+        out += [(list(s), len(apps), len(apps) / n, len(apps) / n / math.prod(len(common[t]) / n for t in s)) for s, apps in grown]
+    return out
+
+
+def catalog_cube(folder):
+    groups = defaultdict(lambda: (set(), set()))
+    for r in _cat(folder):
+        a = id_by_value(r["store_appid"])
+        if a is None or is_stub(r["type"]):
+            continue
+        for genre, all_genres in [(None, True), *[(d, False) for _, d in _genres(r)]]:
+            for all_dates, all_types in product((False, True), repeat=2):
+                key = (None if all_dates else r["snapshot_date"], None if all_types else r["type"], genre, all_dates, all_types, all_genres)
+                groups[key][0].add(a)
+                if r["is_free"] == "True":
+                    groups[key][1].add(a)
+    return [(*key, len(apps), len(free)) for key, (apps, free) in groups.items()]
+
+
+def lookup_state(folder):
+    latest = {}
+    for r in load(folder, "detail_responses"):
+        kind = outcome(r["body"], r["appid"])
+        wait = 600 if kind == "error" else 10
+        key = (r["snapshot_date"], r["appid"])
+        latest[key] = max(latest.get(key, (r["requested_at"], 0)), (r["requested_at"], wait))
+    out = []
+    for d, a, _, _, kind, decided in decisive_responses(folder):
+        at, wait = latest[d, a]
+        out.append((d, a, kind, decided, at, at + dt.timedelta(seconds=wait) if kind == "pending" else None))
+    return out
