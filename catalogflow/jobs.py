@@ -557,7 +557,7 @@ def jdbc_overwrite(spark: SparkSession, folder: str, day: dt.date = STATS_PUBLIS
     sink = JdbcTableSink(spark, url)
     name = f"stats_all_{day.strftime('%Y_%m_%d')}"
     sink.write(rows, name)
-    return sink.read(name).select(*STATS_COLUMNS)
+    return sink.read(name, split_by="appid").select(*STATS_COLUMNS)
 
 
 def publish_tables(spark: SparkSession, folder: str, week: dt.date = CATALOG_PUBLISH_WEEK) -> DataFrame:

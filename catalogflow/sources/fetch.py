@@ -121,13 +121,13 @@ def fetch_listing_pages(
     day in ``days`` (one date or several) that is still running: one Spark job per wave. Each wave
     is appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts; a day
     stops once ``max_failures`` of its pages have failed in total, as the cutoff then keeps no later
-    page. Returns the attempts landed for ``days``.
+    page, or after a wave of pages that were answered but hold no record. Returns the attempts landed for ``days``.
     """
     days = [days] if isinstance(days, dt.date) else sorted(set(days))
-    failures = dict.fromkeys(days, 0)
+    failures, ended = dict.fromkeys(days, 0), set()
     page = page_start
     while page_end is None or page <= page_end:
-        active = [d for d in days if failures[d] < max_failures]
+        active = [d for d in days if failures[d] < max_failures and d not in ended]
         if not active:
             break
         stop = page + wave_pages if page_end is None else min(page + wave_pages, page_end + 1)
@@ -135,11 +135,16 @@ def fetch_listing_pages(
         rows = fetch_pages(spark, transport, url, [(d, p) for d in active for p in wave], **fetch_options)
         rows.write.mode("append").partitionBy("snapshot_date").parquet(out_path)
         landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(active) & F.col("page").isin(wave))
-        failed_pages = landed.groupBy("snapshot_date", "page").agg(
-            F.count_if(~listing.attempt_failed(F.col("status"))).alias("good")
-        ).where("good = 0").groupBy("snapshot_date").count().collect()
-        for r in failed_pages:
-            failures[r["snapshot_date"]] += r["count"]
+        good = ~listing.attempt_failed(F.col("status"))
+        records = F.when(good, F.size(F.map_keys(F.from_json("body", "map<string,string>"))))
+        pages = landed.groupBy("snapshot_date", "page").agg(F.count_if(good).alias("good"), F.max(records).alias("records"))
+        outcomes = pages.groupBy("snapshot_date").agg(
+            F.count_if(F.col("good") == 0).alias("failed"), F.count_if(F.col("good") > 0).alias("answered"), F.count_if(F.col("records") > 0).alias("filled")
+        )
+        for r in outcomes.collect():
+            failures[r["snapshot_date"]] += r["failed"]
+            if r["answered"] and not r["filled"]:
+                ended.add(r["snapshot_date"])
         page = wave[-1] + 1
     return spark.read.parquet(out_path).where(F.col("snapshot_date").isin(days))
 

@@ -55,6 +55,20 @@ def test_listing_fetch_stops_after_the_wave_reaching_the_cutoff(spark):
     assert {r["page"] for r in rows if r["status"] == 500} == {2, 5, 6, 8, 9, 10}
 
 
+class EndlessListing:
+    """Answers every page, but pages from 9 on hold nothing."""
+
+    def __call__(self, url, params):
+        page = int(params["page"])
+        return 200, '{"%d": {"appid": %d}}' % (page, page) if page < 9 else "{}" if page % 2 else "null"
+
+
+def test_listing_fetch_ends_after_a_wave_of_empty_pages(spark):
+    out = tempfile.mkdtemp(prefix="fetch-endless-")
+    rows = fetch.fetch_listing_pages(spark, EndlessListing(), "fake://listing", DAY, out, wave_pages=4).collect()
+    assert sorted(r["page"] for r in rows) == list(range(16))
+
+
 class FakeDays:
     """Day 1 fails from page 0 on; day 2 answers pages 0-9 and then 404."""
 
