@@ -110,6 +110,24 @@ def expand(grammar: Grammar, start: int = 0, length: int | None = None) -> np.nd
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
     symbols = grammar.symbols[first : last + 1]
     skipped = start - int(ends[first] - sizes[first])
+    # Each distinct new symbol is expanded once, and its ids are copied to all its places.
+    used = np.zeros(len(grammar.rules), bool)
+    used[symbols[symbols >= grammar.base] - grammar.base] = True
+    rules = np.flatnonzero(used)
+    table = np.concatenate([_expand_all(grammar, (rules + grammar.base).astype(np.uint32)), symbols])
+    widths = grammar.rule_lengths[rules].astype(np.int64)
+    starts = np.zeros(len(used), np.int64)
+    starts[rules] = np.cumsum(widths) - widths
+    made, lengths = symbols >= grammar.base, sizes[first : last + 1]
+    begins = np.arange(len(symbols)) + (len(table) - len(symbols))  # an id stands for itself
+    begins[made] = starts[symbols[made] - grammar.base]
+    before = np.cumsum(lengths) - lengths
+    ids = table[np.arange(int(lengths.sum())) + np.repeat(begins - before, lengths)]
+    return ids[skipped : skipped + stop - start]
+
+
+def _expand_all(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
+    """The ids of ``symbols``, by replacing all new symbols with their pairs until none is left."""
     while (made := symbols >= grammar.base).any():
         width = 1 + made.astype(np.int64)
         wide = np.repeat(symbols, width)
@@ -117,7 +135,7 @@ def expand(grammar: Grammar, start: int = 0, length: int | None = None) -> np.nd
         pair = grammar.rules[symbols[made] - grammar.base]
         wide[left], wide[left + 1] = pair[:, 0], pair[:, 1]
         symbols = wide
-    return symbols[skipped : skipped + stop - start]
+    return symbols
 
 
 _BLOCK = "shard int, before long, ids array<{id}>, lengths array<long>, n_tokens long, base long, symbols binary, rules binary, rule_lengths binary"

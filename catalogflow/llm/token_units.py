@@ -123,16 +123,17 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool, plain_specials: boo
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = plain_specials
     model, characters = tokenizer.model, dict(enumerate(byte_characters()))
-    words: dict[str, list[int]] = {}
+    # Tuples of numbers, unlike lists, cost the garbage collector nothing.
+    words: dict[str, tuple[int, ...]] = {}
 
-    def encode_word(word: str) -> list[int]:
+    def encode_word(word: str) -> tuple[int, ...]:
         ids = words.get(word)
         if ids is None:
             if len(words) >= 500_000:
                 words.clear()
             plain = word.isascii() and word.isalpha()  # letters stand for themselves
             in_bytes = word if plain else word.encode().decode("latin-1").translate(characters)
-            ids = words[word] = [t.id for t in model.tokenize(in_bytes)]
+            ids = words[word] = tuple([t.id for t in model.tokenize(in_bytes)])
         return ids
 
     def encode_new(units: list[Hashable]) -> list[Sequence[int]]:
