@@ -186,14 +186,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    place = docs.columns.index(text_col)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python and only flags come back, so whole documents take no memory there.
+    @F.arrow_udf("boolean")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict_texts = _predictions(shared, limit)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                found = predict_texts(part.column(place))
-                yield part.filter(pa.array([x != UNDETERMINED and score >= min_score for x, score in found], pa.bool_()))
+        for texts in batches:
+            yield pa.array([x != UNDETERMINED and score >= min_score for x, score in predict_texts(texts)], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(identified(F.col(text_col)))

@@ -28,7 +28,11 @@ def test_language_of_odd_texts(odd_docs, no_docs):
     assert all((by_id[i].lang_pred, by_id[i].score) == ("und", 0.0) for i in (4, 5, 9))
     assert all(0 <= r.score <= 1 and r.lang_pred in ("en", "de", "und") for r in got)
     assert {r.lang_pred for r in language.predict(odd_docs, language.fit(no_docs)).collect()} == {"und"}
-    assert language.keep_identified(odd_docs, model).columns == odd_docs.columns
+    kept = language.keep_identified(odd_docs, model)
+    assert kept.columns == odd_docs.columns
+    told = language.predict(odd_docs, model).where("lang_pred != 'und' AND score >= 0.5")
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in told.collect())
+    assert language.keep_identified(no_docs, model).count() == 0
     unlabelled = language.keep_identified(odd_docs, language.fit(no_docs))
     assert {r.doc_id for r in odd_docs.collect()} - {r.doc_id for r in unlabelled.collect()} == {4, 5, 9}
     signs = odd_docs.sparkSession.createDataFrame([(1, "½ ²"), (2, "Ⅷ 一")], "doc_id long, text string")
