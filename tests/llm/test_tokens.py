@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from catalogflow.llm import bpe, packing, token_files
 from catalogflow.llm.inputs import tokenizer_json
+from catalogflow.llm.token_units import library_encoder
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,13 @@ def test_bpe_on_unusual_characters(text, word_tokenizer):
     assert [i for ids in bpe.WordBpe(word_tokenizer).encode_units(units) for i in ids] == want
 
 
+@pytest.mark.parametrize("text", ["a.\nB c,\n\nd e\n f\n", "\na\nb", "x,\n<|endoftext|>\ny", "a\n1\n2b, İ. \nσΣ, é\n", "ß, ΑΣ, İ, (a) b's", "", " ", "  a ", "12,5\n,\n."])
+def test_words_split_here_get_the_ids_of_the_library(text, word_tokenizer, byte_tokenizer):
+    for tokenizer, keeps_spaces in ((word_tokenizer, False), (byte_tokenizer, True)):
+        want = Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+        assert library_encoder(tokenizer, keeps_spaces).encode([text])[0].tolist() == want
+
+
 def test_packed_pieces_hold_every_token_once_without_padding(odd_docs, odd_rows, no_docs, word_tokenizer):
     library = Tokenizer.from_str(word_tokenizer)
     pieces = packing.pack(odd_docs, word_tokenizer, end_id=1).collect()
