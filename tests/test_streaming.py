@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from catalogflow import jobs
 from catalogflow.streaming import jobs as sj
 from tests import expected
 from tests.compare import assert_same_bag
@@ -46,3 +47,13 @@ def test_stream_in_any_order_with_a_restart_equals_the_batch_result(spark, name,
     _feed(source, pieces[3:], 3)
     got = run(spark, source, out).collect()
     assert_same_bag(got, want(folder))
+
+
+@pytest.mark.parametrize("job, table, want", [
+    (jobs.stream_explode_genres, "catalog_batches", expected.stream_explode_genres),
+])
+def test_a_table_of_several_files_is_streamed_whole(spark, job, table, want):
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    os.mkdir(f"{folder}/{table}.parquet")
+    _feed(f"{folder}/{table}.parquet", _pieces(f"{data_folder('odd')}/{table}.parquet", 3, seed=7), 0)
+    assert_same_bag(job(spark, folder).collect(), want(data_folder("odd")))
