@@ -53,6 +53,7 @@ def test_stream_in_any_order_with_a_restart_equals_the_batch_result(spark, name,
     (jobs.stream_explode_genres, "catalog_batches", expected.stream_explode_genres),
     (jobs.lookup_state, "detail_responses", expected.lookup_state),
     (jobs.stream_response_outcomes, "detail_responses", expected.stream_response_outcomes),
+    (jobs.stream_throttle_windows, "detail_responses", expected.throttle_report),
 ])
 def test_a_table_of_several_files_is_streamed_whole(spark, job, table, want):
     folder = tempfile.mkdtemp(prefix="stream-parts-")
