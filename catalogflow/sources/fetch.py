@@ -38,6 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[str, dict], "tuple[int | None, str | None]"]
 
+# Responses that a task holds before it hands them to Spark.
+_HELD = 200
+
 PAGE_ROWS = "snapshot_date date, page int, status int, fetched_at timestamp, body string"
 DETAIL_ROWS = "appid bigint, requested_at timestamp, status int, body string"
 
@@ -74,6 +77,12 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), _HELD):
+            yield batch.iloc[start:start + _HELD]
+
+
 def _page_fetcher(transport: Transport, url: str, params: dict, interval_s: float, day_param: str | None):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
@@ -156,7 +165,7 @@ def _is_throttled(body: str | None) -> bool:
 def _detail_fetcher(transport: Transport, url: str, interval_s: float, max_retries: int, backoff_s: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
-        for batch in batches:
+        for batch in _in_parts(batches):
             out = []
             for appid in batch["appid"].tolist():
                 if appid is None or pd.isna(appid):
@@ -185,7 +194,7 @@ def fetch_store_details(
     Keys are spread over ``partitions`` tasks; together the tasks keep to ``requests_per_window``
     requests per ``window_s`` seconds. Land the result before using it: a rerun fetches again.
     """
-    spread = keys.select("appid").repartition(partitions)
+    spread = keys.select("appid").where("appid IS NOT NULL").repartitionByRange(partitions, "appid").sortWithinPartitions("appid")
     fetcher = _detail_fetcher(transport, url, _min_interval(requests_per_window, window_s, partitions), max_retries, backoff_s)
     fetched = spread.mapInPandas(fetcher, DETAIL_ROWS)
     return fetched.select(F.lit(week).alias("snapshot_date"), "appid", "requested_at", "status", "body")
