@@ -115,7 +115,8 @@ def fetch_pages(
     """
     params = {"request": "all", **(params or {})}
     tasks = max(1, min(partitions, len(requests)))
-    ids = spark.createDataFrame(requests, "snapshot_date date, page int").repartition(tasks)
+    ids = spark.createDataFrame(requests, "snapshot_date date, page int")
+    ids = ids.repartitionByRange(tasks, "snapshot_date", "page").sortWithinPartitions("snapshot_date", "page")
     interval = _min_interval(requests_per_window, window_s, tasks)
     return ids.mapInPandas(_page_fetcher(transport, url, params, interval, day_param), PAGE_ROWS)
 
@@ -124,38 +125,48 @@ def fetch_listing_pages(
     spark: SparkSession, transport: Transport, url: str, days, out_path: str,
     page_start: int = 0, page_end: int | None = None, wave_pages: int = 64, max_failures: int = 5, **fetch_options,
 ) -> DataFrame:
-    """Fetch listing days in waves of pages, landing each wave, until each day's failure cutoff.
-
-    Pages from ``page_start`` on, up to ``page_end`` (inclusive) if it is given, are fetched in order, a wave at a time, for every
-    day in ``days`` (one date or several) that is still running: one Spark job per wave. Each wave
-    is appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts; a day
-    stops once ``max_failures`` of its pages have failed in total, as the cutoff then keeps no later
-    page, or after a wave of pages that were answered but hold no record. Returns the attempts landed for ``days``.
+    """Fetch listing days in waves of pages, landing them, until each day's failure cutoff.
+
+    Pages from ``page_start`` on, up to ``page_end`` (inclusive) if it is given, are fetched in order for every
+    day in ``days`` (one date or several) that is still running. A day ends with the wave in which ``max_failures``
+    of its pages have failed in total, as the cutoff then keeps no later page, or with a wave of pages that were
+    answered but hold no record. One Spark job fetches a wave or, once many pages are landed, a quarter as many
+    pages again, so a long listing takes few jobs. What a job fetches after a day's end is left out of the result.
+    Each job's pages are appended to ``out_path`` (partitioned by ``snapshot_date``) before the next starts.
+    Returns the attempts landed for ``days``.
     """
     days = [days] if isinstance(days, dt.date) else sorted(set(days))
-    failures, ended = dict.fromkeys(days, 0), set()
+    failures, ends = dict.fromkeys(days, 0), {}
     page = page_start
     while page_end is None or page <= page_end:
-        active = [d for d in days if failures[d] < max_failures and d not in ended]
+        active = [d for d in days if d not in ends]
         if not active:
             break
-        stop = page + wave_pages if page_end is None else min(page + wave_pages, page_end + 1)
-        wave = list(range(page, stop))
-        rows = fetch_pages(spark, transport, url, [(d, p) for d in active for p in wave], **fetch_options)
+        stop = page + wave_pages * max(1, (page - page_start) // wave_pages // 4)
+        stop = stop if page_end is None else min(stop, page_end + 1)
+        rows = fetch_pages(spark, transport, url, [(d, p) for d in active for p in range(page, stop)], **fetch_options)
         rows.write.mode("append").partitionBy("snapshot_date").parquet(out_path)
-        landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(active) & F.col("page").isin(wave))
+        landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(active) & F.col("page").between(page, stop - 1))
         good = ~listing.attempt_failed(F.col("status"))
         records = F.when(good, F.size(F.map_keys(F.from_json("body", "map<string,string>"))))
         pages = landed.groupBy("snapshot_date", "page").agg(F.count_if(good).alias("good"), F.max(records).alias("records"))
-        outcomes = pages.groupBy("snapshot_date").agg(
+        wave = F.floor((F.col("page") - page_start) / wave_pages).alias("wave")
+        outcomes = pages.groupBy("snapshot_date", wave).agg(
             F.count_if(F.col("good") == 0).alias("failed"), F.count_if(F.col("good") > 0).alias("answered"), F.count_if(F.col("records") > 0).alias("filled")
         )
-        for r in outcomes.collect():
-            failures[r["snapshot_date"]] += r["failed"]
-            if r["answered"] and not r["filled"]:
-                ended.add(r["snapshot_date"])
-        page = wave[-1] + 1
-    return spark.read.parquet(out_path).where(F.col("snapshot_date").isin(days))
+        for r in sorted(outcomes.collect(), key=lambda r: r["wave"]):
+            day = r["snapshot_date"]
+            if day in ends:
+                continue
+            failures[day] += r["failed"]
+            if failures[day] >= max_failures or (r["answered"] and not r["filled"]):
+                ends[day] = page_start + (r["wave"] + 1) * wave_pages
+        page = stop
+    landed = spark.read.parquet(out_path).where(F.col("snapshot_date").isin(days))
+    if not ends:
+        return landed
+    end = F.create_map(*[F.lit(x) for item in ends.items() for x in item])
+    return landed.where(F.col("page") < F.coalesce(F.try_element_at(end, F.col("snapshot_date")), F.col("page") + 1))
 
 
 def _is_throttled(body: str | None) -> bool:

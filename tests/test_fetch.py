@@ -101,3 +101,22 @@ def test_store_fetch_retries_rate_limits_a_bounded_number_of_times(spark):
         calls[r["appid"]] = calls.get(r["appid"], 0) + 1
     assert calls == {1: 1, 2: 1, 3: 3, 4: 4}
     assert all(r["snapshot_date"] == DAY for r in rows)
+
+
+class LongListing:
+    """Pages 0-59 exist; later pages answer 404."""
+
+    def __call__(self, url, params):
+        page = int(params["page"])
+        return (200, '{"%d": {"appid": %d}}' % (page, page)) if page < 60 else (404, "")
+
+
+def test_a_long_listing_takes_few_jobs_and_ends_with_the_same_wave(spark, monkeypatch):
+    jobs = []
+    fetch_pages = fetch.fetch_pages
+    monkeypatch.setattr(fetch, "fetch_pages", lambda *args, **options: jobs.append(1) or fetch_pages(*args, **options))
+    out = tempfile.mkdtemp(prefix="fetch-long-")
+    rows = fetch.fetch_listing_pages(spark, LongListing(), "fake://listing", DAY, out, 0, 1000, wave_pages=2).collect()
+    # The fifth failure (page 64) falls in the wave 64-65.
+    assert sorted(r["page"] for r in rows) == list(range(66))
+    assert len(jobs) < 20
