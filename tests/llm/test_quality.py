@@ -104,6 +104,21 @@ def test_pages_that_are_mostly_boilerplate_are_rejected(spark):
     assert 0 < sum(r["kept"] for r in found) < len(rows)
 
 
+def test_boilerplate_is_taken_out_and_the_rest_is_judged(spark):
+    menu = "Home  News About this shop and its makers"
+    texts = {i: f"{menu.upper() if i % 2 else menu}\n\n{prose(i, 80)}" for i in range(20)}
+    texts |= {20: f"{prose(20, 45)}\n{menu}", 21: f"{prose(21, 40)}\n{menu}\n" + "same old words " * 12, 22: prose(22, 80)}
+    texts[23] = f"{' '.join(['a b c'] * 13)}\n{prose(23, 34)}\n{menu}"
+    rows = spark.createDataFrame([(i, t, "shop") for i, t in texts.items()], "doc_id long, text string, source string")
+    left = {r.doc_id: r.text for r in line_rules.take_out_boilerplate(rows).collect()}
+    found = {r.doc_id: r for r in line_rules.apply_line_rules(rows).collect()}
+    for i, t in texts.items():
+        assert left[i] == "\n".join(x for x in t.split("\n") if x.lower() != menu.lower())
+        assert found[i].n_boilerplate_words == (0 if i == 22 else 8)
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == {20, 23}
+
+
 def test_unwanted_hosts_that_training_has_not_seen(spark):
     known = {u.split("/")[2] for u in url_filter.BLOCKED_URLS}
     unseen = ["casino-night", "lucky-casino", "bets-today", "cheap-pills", "spam-farm", "adult-videos", "ads-click", "free-money-win"]
