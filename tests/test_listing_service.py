@@ -61,3 +61,16 @@ def test_a_day_ends_at_its_last_allowed_failure(spark, tmp_path):
     (tmp_path / "2026-01-02").touch()
     spark.dataSource.register(listing_service(FakeService(str(tmp_path)), "fake://listing", "strict_listing", max_failures=2))
     assert [p for _, p, _ in found(spark.read.format("strict_listing").load())] == [0, 6]
+
+
+def test_many_days_share_few_tasks(spark, tmp_path):
+    for day in range(1, 8):
+        (tmp_path / f"2026-01-0{day}").touch()
+    source = listing_service(FakeService(str(tmp_path)), "fake://listing", "shared_listing", most_tasks=3)
+    spark.dataSource.register(source)
+    table = spark.read.format("shared_listing").load()
+    assert table.rdd.getNumPartitions() == 3
+    assert found(table) == sorted(set().union(*[rows_of(day) for day in range(1, 8)]), key=str)
+    stream = source({}).streamReader(None)
+    shares = [p.days for p in stream.partitions({"last_day": "2026-01-02"}, {"last_day": "2026-01-07"})]
+    assert shares == [["2026-01-03"], ["2026-01-04", "2026-01-05"], ["2026-01-06", "2026-01-07"]]
