@@ -121,6 +121,14 @@ def test_daily_flow_refuses_a_date_without_kept_pages(spark):
         run_daily(spark, tables.listing_pages(spark, path), [dt.date(2030, 1, 1)], jobs._daily_store(run), sink)
 
 
+def test_published_rows_are_not_read_from_the_landed_pages_again(spark):
+    path, run = data_folder("sf0.001"), new_run_dir(spark, "test")
+    store, day = jobs._daily_store(run), dt.date(2026, 12, 13)
+    published = run_daily(spark, tables.listing_pages(spark, path), [day], store, sinks.ParquetTableSink(spark, f"{run}/out"))
+    assert published.count() == spark.read.parquet(store.pages_path).where("has_record").count() > 0
+    assert published.inputFiles() and not any("/landing/pages/" in file for file in published.inputFiles())
+
+
 def test_daily_rerun_leaves_one_copy(spark):
     path = data_folder("sf0.001")
     run = new_run_dir(spark, "test-daily")
