@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalogflow import jobs, tables
-from catalogflow.plans.daily import NoKeptPages, run_daily
+from catalogflow.plans.daily import NoKeptPages, read_landed_pages, run_daily
 from catalogflow.plans.weekly import resume_ingest
 from catalogflow.schemas import CATALOG_COLUMNS
-from catalogflow.sources import sinks
+from catalogflow.sources import landing, listing, sinks
 from catalogflow.workspace import new_run_dir
 from tests import expected
 from tests.compare import assert_same_bag, bag
@@ -129,6 +131,27 @@ def test_published_rows_are_not_read_from_the_landed_pages_again(spark):
     assert published.inputFiles() and not any("/landing/pages/" in file for file in published.inputFiles())
 
 
+def test_many_pages_are_landed_by_all_tasks_and_listed_in_one_job(spark):
+    days, pages = 3, 33
+    attempts = spark.range(days * pages).select(
+        F.date_add(F.lit(dt.date(2026, 12, 1)), (F.col("id") / pages).cast("int")).alias("snapshot_date"),
+        (F.col("id") % pages).cast("int").alias("page"), F.lit(200).alias("status"),
+        F.lit(dt.datetime(2026, 12, 9)).alias("fetched_at"), F.lit('{"7": {"appid": 7}}').alias("body"),
+    )
+    path = f"{new_run_dir(spark, 'test-pages')}/pages"
+    landing.land_pages(listing.page_landing_rows(listing.select_pages(attempts)), path)
+    files = [name for _, _, names in os.walk(path.removeprefix("file:")) for name in names if "part-" in name]
+    assert len(files) == days * pages  # and no checksum file beside them
+    assert len({re.search(r"part-(\d+)", name)[1] for name in files}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sparkContext.setJobGroup("listing", "reading the landed pages")
+    try:
+        landed = read_landed_pages(spark, path)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert landed.select("snapshot_date", "page").distinct().count() == landed.where("appid = 7").count() == days * pages
+
+
 def test_daily_rerun_leaves_one_copy(spark):
     path = data_folder("sf0.001")
     run = new_run_dir(spark, "test-daily")
